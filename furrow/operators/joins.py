@@ -1,0 +1,24 @@
+"""Join helpers that look at the size of their inputs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, going by the files behind them, are within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not `wanted`, if that can be done right at the scan, without a shuffle.
+
+    This only saves work: when `wanted` is too large to broadcast, all rows stay. The caller aggregates them and
+    joins afterwards, so that a crowded key is combined on the map side instead of meeting in one join task.
+    """
+    keys = wanted.select(*key)
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), list(key), "left_semi")

@@ -1,0 +1,49 @@
+"""Exact medians of groups of any size, without gathering a group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.sources.workspace import stage
+
+MAX_VALUES_PER_TASK = 100_000
+_BUCKETS = 4096
+
+# The ends of the range get buckets of their own, so every pass makes progress, also on infinite values.
+_BUCKET_OF_VALUE = f"""
+    CASE value WHEN low THEN -1 WHEN high THEN -2 ELSE width_bucket(value, low, high, {_BUCKETS}) END"""
+
+
+def weighted_medians(values: DataFrame, by: Sequence[str], max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
+    """The `median` of each group's non-null `value`, where a row counts `weight` times.
+
+    For an even count it is the mean of the middle two. Each of the two is found by histogram: a pass keeps only
+    the bucket that holds the wanted rank, until so few values are left that one task can sort them. `values` is
+    read once per pass, and so should be staged. The `by` columns must not be null.
+    """
+    search = stage(
+        _describe(values, by).selectExpr(
+            *by, "low", "high", "n_rows", "posexplode(array((total + 1) div 2, total div 2 + 1)) AS (middle, rank)"
+        )
+    )
+    while not search.where(f"n_rows > {max_values} AND low < high").isEmpty():
+        search = stage(_narrow(values, search, by, _BUCKET_OF_VALUE))
+    return _narrow(values, search, by, "value").groupBy(*by).agg(F.expr("(min(low) + max(low)) / 2 AS median"))
+
+
+def _describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    figures = ["sum(weight) AS total", "count(*) AS n_rows", "min(value) AS low", "max(value) AS high"]
+    return values.groupBy(*by).agg(*map(F.expr, figures))
+
+
+def _narrow(values: DataFrame, search: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+    """Shrink each search range to the bucket that holds its rank, and count the rank from that bucket's start."""
+    in_range = values.join(search, list(by)).where("value BETWEEN low AND high").withColumn("bucket", F.expr(bucket))
+    so_far = Window.partitionBy(*by, "middle").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _describe(in_range, [*by, "middle", "rank", "bucket"])
+        .withColumn("running_total", F.sum("total").over(so_far))
+        .where("rank > running_total - total AND rank <= running_total")
+        .selectExpr(*by, "low", "high", "n_rows", "middle", "rank - (running_total - total) AS rank")
+    )

@@ -1,0 +1,31 @@
+"""From stored pixels to observations: one row per scene and cell, with a column per layer.
+
+Observations still hold the copies of the pixel tables. A maximum or a mosaic is not affected by copies, so only
+the steps that count, average or rank pay for removing them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.spectral import index_columns, is_cloud_free, reflectance
+from furrow.operators.chips import unpack_chips
+from furrow.settings import BANDS, INDICES, RAW_BANDS, RAW_INDICES, REFLECTANCE_SCALE
+
+
+def clear_observations(pixels: DataFrame, scenes: DataFrame, indices: Sequence[str] = INDICES) -> DataFrame:
+    """The cloud-free surface pixels of `scenes`, as reflectances and indices, with all columns of their scene."""
+    layers = {band: reflectance(band) for band in BANDS} | index_columns(indices, REFLECTANCE_SCALE)
+    return (
+        pixels.where(is_cloud_free())
+        .drop("tile_id")
+        .join(scenes, "scene_id")
+        .withColumns(layers)
+        .selectExpr(*scenes.columns, "gx", "gy", *layers)
+    )
+
+
+def raw_observations(chips: DataFrame, scenes: DataFrame, indices: Sequence[str] = RAW_INDICES) -> DataFrame:
+    """All pixels in the chips of `scenes`, unmasked and unscaled, with indices and all columns of their scene."""
+    pixels = unpack_chips(chips.join(scenes, "scene_id"), RAW_BANDS, keep=scenes.columns)
+    return pixels.withColumns(index_columns(indices, scale=1))
