@@ -20,9 +20,8 @@ def with_known_target(points: DataFrame) -> DataFrame:
 
 
 def sample_image(points: DataFrame, image: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The points whose cell has all `layers` in the image, with those values. The `by` columns must match too."""
-    key = [*by, "gx", "gy"]
-    return points.join(image.selectExpr(*key, *layers).dropna(subset=list(layers)), key)
+    """The points whose cell has all `layers` in the image, with the image's columns. Those in `by` must match too."""
+    return points.join(image.dropna(subset=list(layers)), [*by, "gx", "gy"])
 
 
 def sample_terrain(points: DataFrame, terrain: DataFrame) -> DataFrame:

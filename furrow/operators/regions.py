@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELLS, Grid, is_located
+from furrow.functions.grid import CELLS, is_located
 from furrow.functions.literals import literal, literal_table
 from furrow.functions.periods import in_season
 from furrow.operators.polygons import AreaIndex
@@ -88,10 +88,14 @@ class RegionSet:
         in_order = F.array_intersect(self.name_array(), "areas")
         return placed.withColumns({"n_regions": F.size("areas"), "region": F.get(in_order, 0)}).drop("areas")
 
-    def clip(self, cells: DataFrame, grid: Grid = CELLS) -> DataFrame:
+    def with_is_inside(self, cells: DataFrame) -> DataFrame:
+        """Add `is_inside`: whether the centre of the cell (`gx`, `gy`) lies in the row's own `region`."""
+        placed = self.index.with_areas(cells, CELLS.centre_lon(), CELLS.centre_lat())
+        return placed.selectExpr(*cells.columns, "array_contains(areas, region) AS is_inside")
+
+    def clip(self, cells: DataFrame) -> DataFrame:
         """Keep the cells whose centre lies in the row's own `region`."""
-        placed = self.index.with_areas(cells, grid.centre_lon(), grid.centre_lat())
-        return placed.where("array_contains(areas, region)").drop("areas")
+        return self.with_is_inside(cells).where("is_inside").drop("is_inside")
 
     def join_scenes(self, scenes: DataFrame) -> DataFrame:
         """One row per scene and region that it touches during the region's season, with that season."""

@@ -10,7 +10,6 @@ from furrow.operators.chips import pack_chips
 from furrow.operators.neighbourhoods import pyramid, window_statistics
 from furrow.operators.observations import clear_observations
 from furrow.operators.polygons import AreaIndex
-from furrow.operators.scenes import with_scene_order
 from furrow.plans.study import Study, archive_observations, clear_scenes
 from furrow.settings import LAYERS, PATCH_RADIUS
 from furrow.sources.archive import Archive
@@ -42,17 +41,8 @@ def approx_median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool all regions' observations into one image, with each layer's latest unmasked value on top."""
-    return pooled_mosaic(Study.open(spark, data_dir))
-
-
-def pooled_mosaic(study: Study) -> DataFrame:
-    """Each cell's last non-null value of every layer over all regions, by time and then scene id."""
-    return composites.mosaic(study.observations(with_scene_order(pooled_scenes(study))), LAYERS, "scene_order")
-
-
-def pooled_scenes(study: Study) -> DataFrame:
-    """The scenes that are usable for any region, once each."""
-    return study.usable_scenes.select("scene_id", "acq_ts").distinct()
+    study = Study.open(spark, data_dir)
+    return composites.mosaic(study.observations(study.pooled_scenes), LAYERS, "scene_order")
 
 
 def region_mean_index_map(spark: SparkSession, data_dir: str) -> DataFrame:

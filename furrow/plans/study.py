@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.operators.observations import clear_observations
 from furrow.operators.points import with_cell, with_known_target
 from furrow.operators.regions import RegionSet
-from furrow.operators.scenes import in_collection, low_cloud
+from furrow.operators.scenes import in_collection, low_cloud, with_scene_order
 from furrow.region import Region
 from furrow.settings import INDICES
 from furrow.sources.archive import Archive
@@ -65,6 +65,12 @@ class Study:
         """
         return stage(self.regions.join_scenes(clear_scenes(self.archive)))
 
+    @cached_property
+    def pooled_scenes(self) -> DataFrame:
+        """The scenes that are usable for any region, once each, with the `scene_order` that mosaics go by."""
+        scenes = self.regions.join_scenes(clear_scenes(self.archive))
+        return with_scene_order(scenes.select("scene_id", "acq_ts").distinct())
+
     @cached_property
     def labelled_points(self) -> DataFrame:
         """The points with a target of 0 or 1 that lie in a region, once each, with that region and their cell."""
