@@ -16,6 +16,23 @@ WHERE code IS NOT NULL AND day >= start_date AND day < end_date
 GROUP BY region, x, y, cover_source, crop_class
 """
 
+SAMPLE_CANDIDATES_SQL = f"""{STUDY_SQL},
+cover AS (
+    SELECT 'cover_yearly' AS cover_source, map_date AS day, cx, cy, 0 AS gx, 0 AS gy, lc_type1 AS code FROM cover_yearly
+    UNION ALL
+    SELECT 'cover_scenes', acq_ts::DATE, floor(gx / 50)::BIGINT, floor(gy / 50)::BIGINT, gx, gy, label FROM cover_scenes
+),
+votes AS (
+    SELECT region, crop_class, cx, cy, {COARSE_CENTRE}, code, count(*) AS n
+    FROM (SELECT region, crop_class, cx, cy, gx, gy, max(code) AS code
+          FROM cover JOIN study_regions USING (cover_source)
+          WHERE code IS NOT NULL AND day >= start_date AND day < end_date GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT region, cx, cy, first(code = crop_class ORDER BY n DESC, code)::INT AS cropland
+FROM votes JOIN {regions_holding("votes")} USING (region, lon, lat) GROUP BY ALL
+"""
+
 COVER_MODE_COMPOSITE_SQL = """
 SELECT acq_year, gx, gy, n_obs, label, n_votes, mean_crops, (label = 4)::INT AS cropland
 FROM (SELECT year(acq_ts)::INT AS acq_year, gx, gy, label,

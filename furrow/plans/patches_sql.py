@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from furrow.plans.points_sql import PARSED_LINES_SQL
 from furrow.plans.study_sql import STUDY_SQL, for_each, placed
 from furrow.settings import LAYERS, RAW_LAYERS
 
@@ -31,3 +32,15 @@ RAW_LABELED_PATCHES_SQL = f"""{STUDY_SQL}, country_points AS {placed("label_poin
 SELECT id, region, target AS is_crop_or_land, n_values, b1, ndvi
 FROM country_points JOIN {patches_around("country_points", "raw_composites", RAW_LAYERS)} USING (region, gx, gy)
 """
+
+REQUEST_PATCHES_SQL = f"""{STUDY_SQL}
+SELECT id, region, coalesce(n_values, 0) AS n_values, {for_each("{0}", LAYERS)}
+FROM requests LEFT JOIN {patches_around("requests", "composites", LAYERS)} USING (region, gx, gy)
+"""
+
+LINE_PATCHES_SQL = f"""{STUDY_SQL}, parsed AS ({PARSED_LINES_SQL}), lines AS {placed("parsed")}
+SELECT file_name, line_no, target, {for_each("{0}", LAYERS)},
+       CASE WHEN lines.status != 'ok' THEN 'bad_line' WHEN region IS NULL THEN 'no_region'
+            WHEN n_values = 7 * 1089 THEN 'written' ELSE 'incomplete' END AS status
+FROM lines LEFT JOIN {patches_around("lines", "composites", LAYERS)} USING (region, gx, gy)
+"""

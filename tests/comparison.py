@@ -1,9 +1,13 @@
 """Comparing results, whatever their row order."""
 
+from collections.abc import Iterable, Sequence
+
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from furrow.sources.schemas import TABLE_SCHEMAS
 
@@ -42,3 +46,15 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
         np.testing.assert_allclose(left, right, rtol=tolerance, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(left, right, err_msg=name)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a DataFrame. They go through Arrow, so that reading them needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls last."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is None, value) for value in row])
