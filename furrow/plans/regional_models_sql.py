@@ -1,7 +1,7 @@
 """What the regional classifiers with a closed form return, and the features of requested points, in DuckDB SQL."""
 
 from furrow.plans.features_sql import classified_by_distance
-from furrow.plans.study_sql import STUDY_SQL, for_each
+from furrow.plans.study_sql import CELL_CENTRE, STUDY_SQL, for_each, regions_holding
 from furrow.settings import MODEL_FEATURES
 
 MAHALANOBIS_CLASSIFIER_SQL = f"""{STUDY_SQL}
@@ -38,3 +38,8 @@ first_scenes AS (
 SELECT id, region, {for_each("{0}", MODEL_FEATURES)}
 FROM requests LEFT JOIN first_scenes USING (id) LEFT JOIN clear USING (scene_id, gx, gy)
 """
+
+CLIPPED_FEATURES_SQL = f"""{STUDY_SQL}, centres AS (SELECT *, {CELL_CENTRE} FROM features)
+SELECT region, gx, gy, {for_each("{0}", MODEL_FEATURES)}
+FROM centres JOIN {regions_holding("centres")} USING (region, lon, lat)
+"""
