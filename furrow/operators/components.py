@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, not with its length, and the num
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.joins import lookup
 from furrow.sources.workspace import stage
 
 
@@ -32,7 +33,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest")), "node")
+    return lookup(edges, edges.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest")), ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Join helpers that look at the size of their inputs."""
+"""Joins that broadcast a side only after checking its size, and otherwise keep crowded keys out of single tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LANES = 1024
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, going by the files behind them, are within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -18,7 +20,23 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     This only saves work: when `wanted` is too large to broadcast, all rows stay. The caller aggregates them and
     joins afterwards, so that a crowded key is combined on the map side instead of meeting in one join task.
     """
-    keys = wanted.select(*key)
-    if not fits_broadcast(keys):
+    if not fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(keys), list(key), "left_semi")
+    return rows.join(F.broadcast(wanted.selectExpr(*key)), list(key), "left_semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, of which any number may share a key, with a `table` that has only a few rows per key.
+
+    Spark cannot split a skewed join whose other side comes straight out of an aggregation, as most tables here do.
+    So unless one side is small, the rows of each key are dealt to lanes, and the table's rows are copied to just
+    those lanes that their key uses. `how` is 'inner' or 'left'.
+    """
+    key = list(key)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if fits_broadcast(rows):
+        return rows.join(table, key, how)
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*rows.columns), _LANES))
+    copies = table.join(dealt.select(*key, "lane").distinct(), key)
+    return dealt.join(copies, [*key, "lane"], how).drop("lane")

@@ -1,67 +1,29 @@
 """Point-in-polygon and box-touches-polygon tests as equi-joins.
 
-The plane is cut into flat bins. Each bin lists, per polygon, the few edges that a ray going east from the bin could
-cross. A place then needs one lookup and a handful of comparisons, and is never paired with far-away polygons.
+Polygons are cut into thin slices of latitude, which have only a few edges each, and the slices are filed in the bins
+of a grid. A place then needs one lookup and a handful of comparisons, and never meets a far-away polygon.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.joins import lookup
+
 BIN_WIDTH = 4.0
 BIN_HEIGHT = 0.25
+_BIN = ["bin_x", "bin_y"]
 
-# Edges run from south (x1, y1) to north (x2, y2), so neighbours do the same arithmetic on their common border and a
-# place on it belongs to exactly one of them: the one to its east or, on a level edge, to its north.
-
-
-def _west_of_edge(lon: str, lat: str) -> str:
-    return f"(({lat} - e.y1) * (e.x2 - e.x1) - ({lon} - e.x1) * (e.y2 - e.y1))"
-
-
-def _shape_holds(lon: str, lat: str) -> str:
-    return f"size(filter(s.edges, e -> e.y1 <= {lat} AND {lat} < e.y2 AND {_west_of_edge(lon, lat)} > 0)) % 2 = 1"
-
-
-def _shape_border_meets_box() -> str:
-    corners = ", ".join(_west_of_edge(lon, lat) for lon in ("west", "east") for lat in ("south", "north"))
-    return f"""exists(s.edges, e ->
-        e.y1 <= north AND e.y2 >= south AND least(e.x1, e.x2) <= east AND greatest(e.x1, e.x2) >= west
-        AND least({corners}) <= 0 AND greatest({corners}) >= 0)"""
-
-
-def _bin_x(lon: str) -> str:
-    return f"floor({lon} / {BIN_WIDTH}D)"
-
-
-def _bin_y(lat: str) -> str:
-    return f"floor({lat} / {BIN_HEIGHT}D)"
-
-
-def _spread_over_bins(rows: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
-    in_rows = rows.selectExpr("*", f"explode(sequence({_bin_y(south)}, {_bin_y(north)})) AS bin_y")
-    return in_rows.selectExpr("*", f"explode(sequence({_bin_x(west)}, {_bin_x(east)})) AS bin_x")
-
-
-def ring_edges(units: DataFrame, *keep: str) -> DataFrame:
-    """One row per edge in `rings`: its different ends `a` and `b`, and the western limit `ring_west` of its ring."""
-    return (
-        units.selectExpr(*keep, "explode(rings) AS ring")
-        .where("size(ring) > 1")
-        .selectExpr("*", "array_min(ring.lon) AS ring_west")
-        .selectExpr(
-            *keep,
-            "ring_west",
-            "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)",
-        )
-        .where("a != b")
-    )
+# An edge runs from south (x1, y1) to north (x2, y2). Neighbours thus do the same arithmetic on their common border,
+# and a place on it belongs to exactly one of them: the one to its east or, on a level edge, to its north.
+_NORTHWARD_EDGE = """IF(a.lat <= b.lat, struct(a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2),
+                                       struct(b.lon AS x1, b.lat AS y1, a.lon AS x2, a.lat AS y2))"""
 
 
 def dissolve(units: DataFrame, area: str) -> DataFrame:
     """The outline of each area: the edges that its units use an odd number of times, western end first."""
     return (
-        ring_edges(units, area)
-        .selectExpr(area, "least(a, b) AS a", "greatest(a, b) AS b")
+        units.selectExpr(area, f"inline({_edges_of_rings('struct(least(a, b) AS a, greatest(a, b) AS b)')})")
+        .where("a != b")
         .selectExpr(area, "a.lon AS lon1", "a.lat AS lat1", "b.lon AS lon2", "b.lat AS lat2")
         .groupBy(area, "lon1", "lat1", "lon2", "lat2")
         .count()
@@ -73,41 +35,33 @@ def dissolve(units: DataFrame, area: str) -> DataFrame:
 class AreaIndex:
     """Finds the areas that hold a place or touch a box.
 
-    `units` has one polygon per row: `unit_id`, `rings` and the column `area`, which says what the polygon is a part
-    of. A place lies in a polygon if it is inside an odd number of its rings.
-
-    The joins carry no broadcast hint. Spark broadcasts the bins while the polygons are small, and otherwise joins
-    by shuffle and splits crowded bins.
+    `units` has one polygon per row: its `rings`, and in the column `area` what it is a part of. A place lies in a
+    polygon if it is inside an odd number of its rings.
     """
 
     def __init__(self, units: DataFrame, area: str) -> None:
         self._area = area
-        edges = ring_edges(units.selectExpr(f"{area} AS area", "unit_id", "rings"), "area", "unit_id").selectExpr(
-            "area",
-            "unit_id",
-            "ring_west",
-            """IF(a.lat <= b.lat,
-                  struct(a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2),
-                  struct(b.lon AS x1, b.lat AS y1, a.lon AS x2, a.lat AS y2)) AS edge""",
+        in_slice = f"{_bin_y('e.y1')} <= bin_y AND bin_y <= {_bin_y('e.y2')}"
+        slices = (
+            units.selectExpr(f"{area} AS area", f"{_edges_of_rings(_NORTHWARD_EDGE)} AS edges")
+            .selectExpr("*", _each_bin_y("array_min(edges.y1)", "array_max(edges.y2)"))
+            .selectExpr("area", "bin_y", f"filter(edges, e -> {in_slice}) AS edges")
+            .selectExpr("*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east")
         )
         self._bins = (
-            _spread_over_bins(edges, "ring_west", "edge.y1", "greatest(edge.x1, edge.x2)", "edge.y2")
-            .repartition("bin_x", "bin_y")
-            .groupBy("bin_x", "bin_y", "area", "unit_id")
-            .agg(F.expr("collect_list(edge) AS edges"))
-            .groupBy("bin_x", "bin_y")
-            .agg(F.expr("collect_list(struct(area, edges)) AS shapes"))
+            slices.selectExpr("*", _each_bin_x("west", "east"))
+            .groupBy(*_BIN)
+            .agg(F.expr("collect_list(struct(area, west, east, edges)) AS slices"))
         )
 
     def with_areas(self, places: DataFrame, lon: Column, lat: Column) -> DataFrame:
         """Add `areas`, the array of the different areas that hold each place. It is empty for null coordinates."""
-        holders = f"array_distinct(filter(shapes, s -> {_shape_holds('place_lon', 'place_lat')}).area)"
-        return (
-            places.withColumns({"place_lon": lon, "place_lat": lat})
-            .selectExpr("*", f"{_bin_x('place_lon')} AS bin_x", f"{_bin_y('place_lat')} AS bin_y")
-            .join(self._bins, ["bin_x", "bin_y"], "left")
-            .selectExpr(*places.columns, f"coalesce({holders}, array()) AS areas")
+        holders = f"array_distinct(filter(slices, s -> {_slice_holds('place_lon', 'place_lat')}).area)"
+        binned = places.withColumns({"place_lon": lon, "place_lat": lat}).selectExpr(
+            "*", f"{_bin_x('place_lon')} AS bin_x", f"{_bin_y('place_lat')} AS bin_y"
         )
+        with_slices = lookup(binned, self._bins, _BIN, "left")
+        return with_slices.selectExpr(*places.columns, f"coalesce({holders}, array()) AS areas")
 
     def join_places(self, places: DataFrame, lon: Column, lat: Column) -> DataFrame:
         """One row per place and area that holds it."""
@@ -120,11 +74,54 @@ class AreaIndex:
 
         A box that no border runs through lies wholly inside or outside, so its south-west corner decides.
         """
-        holds_corner = f"bin_x = {_bin_x('west')} AND bin_y = {_bin_y('south')} AND {_shape_holds('west', 'south')}"
-        touching = f"filter(shapes, s -> ({holds_corner}) OR {_shape_border_meets_box()}).area"
+        holds_corner = f"bin_y = {_bin_y('south')} AND {_slice_holds('west', 'south')}"
+        touches = f"s.west <= east AND west <= s.east AND ({holds_corner} OR {_slice_border_meets_box()})"
+        binned = boxes.selectExpr("*", _each_bin_y("south", "north")).selectExpr("*", _each_bin_x("west", "east"))
         return (
-            _spread_over_bins(boxes, "west", "south", "east", "north")
-            .join(self._bins, ["bin_x", "bin_y"])
-            .selectExpr(*boxes.columns, f"explode({touching}) AS {self._area}")
+            lookup(binned, self._bins, _BIN)
+            .selectExpr(*boxes.columns, f"explode(filter(slices, s -> {touches}).area) AS {self._area}")
             .distinct()
         )
+
+
+# SQL fragments. `a` and `b` are consecutive vertices, `s` is a slice and `e` one of its edges.
+
+
+def _edges_of_rings(edge: str) -> str:
+    edges = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {edge})"
+    return f"flatten(transform(filter(rings, ring -> size(ring) > 1), ring -> {edges}))"
+
+
+def _bin_x(lon: str) -> str:
+    return f"floor({lon} / {BIN_WIDTH}D)"
+
+
+def _bin_y(lat: str) -> str:
+    return f"floor({lat} / {BIN_HEIGHT}D)"
+
+
+def _each_bin_x(west: str, east: str) -> str:
+    return f"explode(sequence({_bin_x(west)}, {_bin_x(east)})) AS bin_x"
+
+
+def _each_bin_y(south: str, north: str) -> str:
+    return f"explode(sequence({_bin_y(south)}, {_bin_y(north)})) AS bin_y"
+
+
+def _side_of_edge(lon: str, lat: str) -> str:
+    """Positive to the west of the edge's line, zero on it."""
+    return f"(({lat} - e.y1) * (e.x2 - e.x1) - ({lon} - e.x1) * (e.y2 - e.y1))"
+
+
+def _slice_holds(lon: str, lat: str) -> str:
+    """Whether a ray going east from the place crosses an odd number of edges."""
+    crossed = f"filter(s.edges, e -> e.y1 <= {lat} AND {lat} < e.y2 AND {_side_of_edge(lon, lat)} > 0)"
+    return f"s.west <= {lon} AND {lon} < s.east AND size({crossed}) % 2 = 1"
+
+
+def _slice_border_meets_box() -> str:
+    """Whether an edge's extent overlaps the box, and its line does not leave all four corners on one side."""
+    corners = ", ".join(_side_of_edge(lon, lat) for lon in ("west", "east") for lat in ("south", "north"))
+    return f"""exists(s.edges, e ->
+        e.y1 <= north AND e.y2 >= south AND least(e.x1, e.x2) <= east AND greatest(e.x1, e.x2) >= west
+        AND least({corners}) <= 0 AND greatest({corners}) >= 0)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.periods import Intervals
+from furrow.operators.joins import lookup
 from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.workspace import stage
 
@@ -62,19 +63,21 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
     sized = scenes.withColumn("side", F.expr(f"pow(2, floor(log2({longest} / {_BINS_PER_FOOTPRINT})))"))
     sides_in_use = sized.agg(F.collect_set("side")).scalar()
     place = ["region", "lon", "lat"]
-    first = (
+    binned = (
         points.where("region IS NOT NULL")
         .select(*place)
         .distinct()
         .withColumn("sides", sides_in_use)
         .selectExpr(*place, "explode(sides) AS side")
         .selectExpr("*", "floor(lon / side) AS bin_x", "floor(lat / side) AS bin_y")
-        .join(_uncovered_pieces(sized), ["region", "side", "bin_x", "bin_y"])
+    )
+    first = (
+        lookup(binned, _uncovered_pieces(sized), ["region", "side", "bin_x", "bin_y"])
         .where("west <= lon AND lon < east AND south <= lat AND lat < north")
         .groupBy(*place)
         .agg(F.expr("min(scene).scene_id AS scene_id"))
     )
-    return points.join(first, place, "left")
+    return lookup(points, first, place, "left")
 
 
 def _spread_over_bins(scenes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.periods import Intervals
+from furrow.operators.joins import lookup
 
 _SERIES = ["region", "gx", "gy"]
 _OVER_SERIES = f"OVER (PARTITION BY {', '.join(_SERIES)} ORDER BY interval_start)"
@@ -16,7 +17,7 @@ def with_series(points: DataFrame, composites: DataFrame, layers: Sequence[str],
     entry = f"struct(interval_start, struct({', '.join(layers)}))"
     series = composites.groupBy(*_SERIES).agg(F.expr(f"map_from_entries(collect_list({entry})) AS by_start"))
     return (
-        points.join(series, _SERIES, "left")
+        lookup(points, series, _SERIES, "left")
         .withColumn("series", F.transform(intervals.starts(), lambda start: F.try_element_at("by_start", start)))
         .selectExpr(*points.columns, *(f"series.{layer} AS {layer}" for layer in layers))
     )

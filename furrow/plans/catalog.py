@@ -9,8 +9,6 @@ from furrow.plans.study import Study, clear_scenes
 from furrow.settings import INTERVAL_DAYS, MAX_CLOUD_PCT
 from furrow.sources.archive import Archive
 
-_FIRST_SCENE = "min(struct(acq_ts, scene_id)).scene_id"
-
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each image collection holds per month: scenes, tiles, cloudiness and the month's first scene."""
@@ -21,7 +19,7 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"count_if(cloud_pct < {MAX_CLOUD_PCT}) AS n_low_cloud"),
         F.expr("count_if(cloud_pct IS NULL) AS n_cloud_unknown"),
         F.expr("avg(cloud_pct) AS mean_cloud_pct"),
-        F.expr(f"{_FIRST_SCENE} AS first_scene_id"),
+        F.expr("min_by(scene_id, struct(acq_ts, scene_id)) AS first_scene_id"),
     )
 
 
@@ -31,15 +29,13 @@ def scene_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
     `in_first_scene` tells whether someone who only inspected the collection's earliest scene would have seen the name.
     """
     scenes = Archive(spark, data_dir).table("scenes")
-    properties = scenes.selectExpr("collection", "scene_id", "acq_ts", "inline(props)").where("name IS NOT NULL")
+    properties = scenes.selectExpr("collection", "scene_id", "inline(props)").where("name IS NOT NULL")
     names = properties.groupBy("collection", "name").agg(
-        F.expr("count(DISTINCT scene_id) AS n_scenes"),
-        F.expr("count(DISTINCT value) AS n_values"),
-        F.expr(f"{_FIRST_SCENE} AS first_with_name"),
+        F.expr("count(DISTINCT scene_id) AS n_scenes"), F.expr("count(DISTINCT value) AS n_values")
     )
-    first_scenes = scenes.groupBy("collection").agg(F.expr(f"{_FIRST_SCENE} AS first_scene"))
+    first_scenes = scenes.groupBy("collection").agg(F.expr("min_by(props.name, struct(acq_ts, scene_id)) AS names"))
     return names.join(first_scenes, "collection").selectExpr(
-        "collection", "name", "n_scenes", "n_values", "first_with_name = first_scene AS in_first_scene"
+        *names.columns, "coalesce(array_contains(names, name), false) AS in_first_scene"
     )
 
 

@@ -12,7 +12,7 @@ from furrow.functions.periods import in_season
 from furrow.operators import cover
 from furrow.operators.accuracy import FIGURES, error_matrices, matrix_entries, with_accuracy, with_best
 from furrow.operators.fields import connected_fields
-from furrow.operators.joins import prefilter
+from furrow.operators.joins import lookup, prefilter
 from furrow.operators.polygons import AreaIndex
 from furrow.operators.sampling import sample_per_stratum
 from furrow.parallel import map_concurrently
@@ -199,9 +199,7 @@ def _existing_map_matrices(study: Study) -> DataFrame:
         .agg(F.expr("max(label) AS label"), F.expr("max(crops) AS crops"))
     )
     verdicts = ", ".join(f"'{name}', int({says_cropland})" for name, says_cropland in EXISTING_MAPS.items())
-    classified = (
-        points.join(coarse, coarse_key, "left")
-        .join(fine, fine_key, "left")
-        .selectExpr("region", "target", f"stack({len(EXISTING_MAPS)}, {verdicts}) AS (map_name, classification)")
+    classified = lookup(lookup(points, coarse, coarse_key, "left"), fine, fine_key, "left").selectExpr(
+        "region", "target", f"stack({len(EXISTING_MAPS)}, {verdicts}) AS (map_name, classification)"
     )
     return error_matrices(classified, regions.table().withColumn("map_name", F.explode(F.lit(list(EXISTING_MAPS)))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.grid import is_located
 from furrow.operators.composites import CELL, first_observation
-from furrow.operators.joins import prefilter
+from furrow.operators.joins import lookup, prefilter
 from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
 from furrow.plans.study import Study, archive_observations
@@ -39,7 +39,7 @@ def first_scene_values(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     points = with_cell(archive.table("label_points")).select("id", *CELL).distinct()
     first = first_observation(prefilter(archive_observations(archive), points, CELL), LAYERS)
-    return points.join(first, list(CELL), "left").drop(*CELL)
+    return lookup(points, first, CELL, "left").drop(*CELL)
 
 
 def point_elevation(spark: SparkSession, data_dir: str) -> DataFrame:

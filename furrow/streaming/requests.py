@@ -8,7 +8,7 @@ from furrow.models.prediction import classify_by_region
 from furrow.models.selection import fit_regions
 from furrow.models.store import ModelStore
 from furrow.models.training import LabelledRows
-from furrow.operators.joins import prefilter
+from furrow.operators.joins import lookup, prefilter
 from furrow.operators.points import sample_image
 from furrow.plans.features import REGION_CELL, seasonal_features
 from furrow.plans.study import Study
@@ -45,7 +45,7 @@ def stream_point_predictions(
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         points = study.place(requests.distinct())
-        sampled = stage(points.join(prefilter(features.read(), points, REGION_CELL), list(REGION_CELL), "left"))
+        sampled = stage(lookup(points, prefilter(features.read(), points, REGION_CELL), REGION_CELL, "left"))
         predicted = classify_by_region(sampled, models).withColumnRenamed("classification", "prediction")
         answers.add(predicted.withColumn("request_day", F.to_date("request_ts")), batch_id)
 
