@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CELL = ("gx", "gy")
+REGION_CELL = ("region", *CELL)
+
 CELLS_PER_COARSE_CELL = 50
 CELLS_PER_TERRAIN_BLOCK = 3
 COARSE_CELL_SIDE_KM = 0.5566

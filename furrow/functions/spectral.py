@@ -1,11 +1,14 @@
-"""Cloud flags, reflectance and spectral indices. Bands are passed by column name and hold digital numbers."""
+"""Cloud flags, and the layers that follow from a pixel's digital numbers: reflectances and spectral indices."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from types import MappingProxyType
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.settings import REFLECTANCE_SCALE
+from furrow.settings import BANDS, RAW_BANDS, REFLECTANCE_SCALE
 
 # Flags of the quality band `qa60`.
 THICK_CLOUD = 1 << 10
@@ -14,50 +17,64 @@ THIN_CLOUD = 1 << 11
 
 def is_cloud_free() -> Column:
     """Whether neither cloud flag is set; null where the flags are unknown."""
-    return F.expr(f"(qa60 & {THICK_CLOUD | THIN_CLOUD}) = 0")
+    return ~_has_flag(THICK_CLOUD | THIN_CLOUD)
 
 
 def cloud_state() -> Column:
     """What the flags say about a pixel: 'unknown', 'thick', 'thin' or 'unmasked'. Thick cloud wins over thin."""
-    return F.expr(
-        f"""CASE WHEN qa60 IS NULL THEN 'unknown'
-                 WHEN (qa60 & {THICK_CLOUD}) != 0 THEN 'thick'
-                 WHEN (qa60 & {THIN_CLOUD}) != 0 THEN 'thin'
-                 ELSE 'unmasked' END"""
+    return (
+        F.when(F.isnull("qa60"), "unknown")
+        .when(_has_flag(THICK_CLOUD), "thick")
+        .when(_has_flag(THIN_CLOUD), "thin")
+        .otherwise("unmasked")
     )
 
 
-def reflectance(band: str) -> Column:
-    """A surface band as reflectance."""
-    return F.expr(f"{band} / {REFLECTANCE_SCALE}D")
+def reflectance(digital_number: Column) -> Column:
+    """A surface band as the share of light that the ground reflects."""
+    return digital_number / REFLECTANCE_SCALE
 
 
-def normalized_difference(first: str, second: str) -> Column:
+def normalized_difference(first: Column, second: Column) -> Column:
     """The difference of two bands over their sum; null if either is null or the sum is zero."""
-    return F.expr(f"try_divide(double({first}) - {second}, double({first}) + {second})")
+    return F.try_divide(first - second, first + second)
 
 
-def ndvi() -> Column:
-    """Vegetation index: near infrared against red."""
-    return normalized_difference("b8", "b4")
+def enhanced_vegetation_index(near_infrared: Column, red: Column, blue: Column, scale: int = 1) -> Column:
+    """EVI of bands in which `scale` stands for 1; null for a null band or a zero denominator.
 
+    Working on digital numbers keeps the denominator exact, so that a zero is not mistaken for a tiny number.
+    """
+    return F.try_divide(2.5 * (near_infrared - red), near_infrared + 6 * red - 7.5 * blue + scale)
 
-def ndwi() -> Column:
-    """Water index: near infrared against short-wave infrared."""
-    return normalized_difference("b8", "b11")
 
+@dataclass(frozen=True)
+class Layer:
+    """One value per pixel: `formula` applied to the named bands, or without a formula one band as it is stored."""
 
-def evi(scale: int) -> Column:
-    """Enhanced vegetation index for bands in which `scale` stands for 1; null for a zero denominator.
+    bands: tuple[str, ...]
+    formula: Callable[..., Column] | None = None
 
-    Working on digital numbers keeps the denominator exact, so that a zero is not mistaken for a tiny number.
-    """
-    return F.expr(f"try_divide(2.5D * (double(b8) - b4), b8 + 6D * b4 - 7.5D * b2 + {scale})")
+    def of(self, pixel: DataFrame | Column) -> Column:
+        """The value, as a double, for the rows of a table or for a struct that holds the bands."""
+        numbers = [pixel[band].cast("double") for band in self.bands]
+        return self.formula(*numbers) if self.formula else numbers[0]
+
+
+# The vegetation index sets near infrared against red, and the water index against short-wave infrared.
+_DIFFERENCES = {"ndvi": Layer(("b8", "b4"), normalized_difference), "ndwi": Layer(("b8", "b11"), normalized_difference)}
+
+SURFACE_DEFINITIONS = MappingProxyType(
+    {band: Layer((band,), reflectance) for band in BANDS}
+    | _DIFFERENCES
+    | {"evi": Layer(("b8", "b4", "b2"), partial(enhanced_vegetation_index, scale=REFLECTANCE_SCALE))}
+)
+RAW_DEFINITIONS = MappingProxyType(
+    {band: Layer((band,)) for band in RAW_BANDS}
+    | _DIFFERENCES
+    | {"evi": Layer(("b8", "b4", "b2"), enhanced_vegetation_index)}
+)
 
 
-def index_columns(names: Sequence[str], scale: int) -> dict[str, Column]:
-    """The named indices as new columns."""
-    builders = {"ndvi": ndvi, "ndwi": ndwi, "evi": lambda: evi(scale)}
-    if unknown := [name for name in names if name not in builders]:
-        raise ValueError(f"unknown indices {unknown}; choose from {list(builders)}")
-    return {name: builders[name]() for name in names}
+def _has_flag(flags: int) -> Column:
+    return F.col("qa60").bitwiseAND(flags) != 0

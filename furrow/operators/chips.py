@@ -36,29 +36,24 @@ def evaluate_formulas(chips: DataFrame, formulas: Mapping[str, str], bands: Sequ
     return chips.select(*CHIP_KEY, F.inline(F.array(*results)))
 
 
-def collect_dense(rows: DataFrame, by: Sequence[str], position: str, value: str, length: int) -> DataFrame:
-    """Per group, the array `dense` of `length` elements with each row's value at its position and nulls between.
-
-    Positions count from 0 and are unique in a group, so a group never holds more than `length` rows.
-    """
-    # A closing entry one past the end pads the tail in the same way as every other gap.
-    entries = f"concat(entries, array(named_struct('position', {length}, 'value', NULL)))"
-    gap = "e.position - coalesce(get(entries, i - 1).position, -1) - 1"
-    padded = f"flatten(transform({entries}, (e, i) -> concat(array_repeat(NULL, {gap}), array(e.value))))"
-    return (
-        rows.groupBy(*by)
-        .agg(F.expr(f"sort_array(collect_list(struct(int({position}) AS position, {value} AS value))) AS entries"))
-        .selectExpr(*by, "size(entries) AS n_values", f"slice({padded}, 1, {length}) AS dense")
-    )
-
-
 def pack_chips(image: DataFrame, layer: str, size: int) -> DataFrame:
     """One layer of an image as aligned square chips; `n_values` counts a chip's non-null cells, at least one."""
-    cells = image.where(f"{layer} IS NOT NULL").selectExpr(
-        "*", f"gx - pmod(gx, {size}) AS gx0", f"gy - pmod(gy, {size}) AS gy0"
+
+    def after_its_gap(cell: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("cells", index - 1)["position"], F.lit(-1))
+        return F.array_append(_nulls(cell["position"] - previous - 1), cell[layer])
+
+    x, y = F.pmod("gx", size), F.pmod("gy", size)
+    cell = F.struct((y * size + x).cast("int").alias("position"), layer)
+    tail = _nulls(size * size - 1 - F.element_at("cells", -1)["position"])
+    return (
+        image.where(F.isnotnull(layer))
+        .groupBy((F.col("gx") - x).alias("gx0"), (F.col("gy") - y).alias("gy0"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .withColumn("n_values", F.size("cells"))
+        .withColumn(layer, F.concat(F.flatten(F.transform("cells", after_its_gap)), tail))
+        .drop("cells")
     )
-    chips = collect_dense(cells, ["gx0", "gy0"], f"(gy - gy0) * {size} + gx - gx0", layer, size * size)
-    return chips.withColumnRenamed("dense", layer)
 
 
 def spread_over_blocks(cells: DataFrame, size: int, margin: int) -> DataFrame:
@@ -67,3 +62,7 @@ def spread_over_blocks(cells: DataFrame, size: int, margin: int) -> DataFrame:
         first, last = block_number(f"g{axis} - {margin}", size), block_number(f"g{axis} + {margin}", size)
         cells = cells.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
     return cells
+
+
+def _nulls(count: Column) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), count)

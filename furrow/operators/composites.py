@@ -1,118 +1,148 @@
 """Reducing the observations of each cell to one image.
 
-Every function returns one row per cell and value of the `by` columns. Each layer is reduced on its own, over its
-non-null values, and is null if it has none.
+Every function returns one row per value of the scene columns `by` and cell. Each layer is reduced on its own, over
+its non-null values, and is null if it has none. Where there is a column `n_obs`, it counts the cell's observations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.medians import MAX_VALUES_PER_TASK, weighted_medians
-from furrow.operators.scenes import stacks_are_within
+from furrow.functions.grid import CELL
+from furrow.functions.spectral import Layer
+from furrow.operators.collection import Collection
+from furrow.operators.medians import weighted_medians
+from furrow.operators.scenes import scenes_in_deep_stacks
 from furrow.sources.workspace import stage
 
-CELL = ("gx", "gy")
+# The most observations of one cell that are ever gathered in memory.
+MAX_STACK = 10_000
 _SKETCH_ACCURACY = 500
 
 
-def maximum(observations: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def maximum(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
     """The largest value of each layer."""
-    return _reduce(observations, by, [f"max({layer}) AS {layer}" for layer in layers])
+    return _reduce(collection.observations(by), by, [f"max({layer}) AS {layer}" for layer in collection.layers])
 
 
-def mosaic(observations: DataFrame, layers: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
-    """The last value of each layer by the column `order`, so older rows show through where newer ones are masked."""
-    latest = [f"max_by({layer}, IF({layer} IS NULL, NULL, {order})) AS {layer}" for layer in layers]
-    return _reduce(observations, by, latest)
+def counted_maximum(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
+    """The largest value of each layer, and `n_obs`."""
+    return _reduce_once_each(collection, by, "max({})")
 
 
-def counted_maximum(observations: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The largest value of each layer, and the number of observations in `n_obs`."""
-    return _reduce_once_each(observations, layers, by, "max({})")
+def mean(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
+    """The mean of each layer, and `n_obs`."""
+    return _reduce_once_each(collection, by, "avg({})")
 
 
-def mean(observations: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The mean of each layer, and the number of observations in `n_obs`."""
-    return _reduce_once_each(observations, layers, by, "avg({})")
-
+def median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
+    """The exact median of each layer (the mean of the middle two for an even count), and `n_obs`.
 
-def approximate_median(observations: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A value of each layer within 0.2% of the middle rank, from a sketch of bounded size, and `n_obs`."""
-    return _reduce_once_each(observations, layers, by, f"approx_percentile({{}}, 0.5, {_SKETCH_ACCURACY})")
+    The medians of a cell with more than `max_stack` observations are found by a distributed search.
+    """
+    return _median_by_depth(collection, by, max_stack, _searched_median)
 
 
-def median(
-    observations: DataFrame,
-    layers: Sequence[str],
-    scenes: DataFrame,
-    by: Sequence[str] = (),
-    max_stack: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
-    """The exact median of each layer (the mean of the middle two for an even count), and `n_obs`.
+def approximate_median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
+    """A value of each layer within 0.2% of the middle rank, and `n_obs`.
 
-    A cell's stack of observations is sorted in memory if it holds at most `max_stack`. Usually the footprints of
-    `scenes`, the catalog rows behind the observations, prove that for all cells, and one shuffle does the work.
-    Otherwise the stacks are counted, and the deep ones take a distributed search.
+    A cell with more than `max_stack` observations is summarised in one pass, in sketches of bounded size. For any
+    other cell, sorting the values is cheaper than a sketch.
     """
-    if stacks_are_within(scenes, by, max_stack):
-        return _median_of_stacks(observations, layers, by)
-    key = [*by, *CELL]
-    unique = stage(_once_each(observations, layers, by))
-    deep = stage(_reduce(unique, by, ["count(*) AS n_obs"]).where(f"n_obs > {max_stack}"))
-    shallow = _median_of_stacks(unique.join(deep, key, "left_anti"), layers, by)
-    if deep.isEmpty():
-        return shallow
-    values = layer_values(unique.join(deep, key, "left_semi"), layers, key).withColumn("weight", F.lit(1))
-    medians = weighted_medians(stage(values), [*key, "layer"], max_stack)
-    by_layer = medians.groupBy(*key).pivot("layer", list(layers)).max("median")
-    return shallow.unionByName(deep.join(by_layer, key, "left"))
-
-
-def first_observation(observations: DataFrame, layers: Sequence[str]) -> DataFrame:
+    return _median_by_depth(collection, by, max_stack, _sketched_median)
+
+
+def mosaic(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
+    """The latest value of each layer, by the `scene_order` of the collection's scenes."""
+    return last_values(collection.observations([*by, "scene_order"]), list(collection.layers), "scene_order", by)
+
+
+def last_values(images: DataFrame, layers: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
+    """The last value of each layer by the column `order`, so older images show through where newer ones are masked."""
+    latest = [f"max_by({layer}, {order}) FILTER (WHERE {layer} IS NOT NULL) AS {layer}" for layer in layers]
+    return _reduce(images, by, latest)
+
+
+def first_observation(collection: Collection) -> DataFrame:
     """Each cell's earliest observation as a whole, nulls included; the lowest scene id wins ties."""
-    return _whole_observation(observations, layers, "min")
+    return _whole_observation(collection, F.min)
 
 
-def latest_observation(observations: DataFrame, layers: Sequence[str]) -> DataFrame:
+def latest_observation(collection: Collection) -> DataFrame:
     """Each cell's latest observation as a whole, nulls included; the highest scene id wins ties."""
-    return _whole_observation(observations, layers, "max")
+    return _whole_observation(collection, F.max)
 
 
 def layer_values(rows: DataFrame, layers: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per row and non-null layer, with the layer's name in `layer` and its value in `value`."""
-    pairs = ", ".join(f"'{layer}', double({layer})" for layer in layers)
-    return rows.selectExpr(*keep, f"stack({len(layers)}, {pairs}) AS (layer, value)").where("value IS NOT NULL")
+    return rows.unpivot(list(keep), list(layers), "layer", "value").where("value IS NOT NULL")
 
 
 def _reduce(rows: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by, *CELL).agg(*map(F.expr, aggregates))
+    # When an aggregation falls back to sorting, Spark compares the first key fastest; so the most varied one leads.
+    reduced = rows.groupBy(*CELL, *by).agg(*map(F.expr, aggregates))
+    return reduced.selectExpr(*by, *(column for column in reduced.columns if column not in by))
 
 
-def _once_each(observations: DataFrame, layers: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return observations.selectExpr(*by, *CELL, "scene_id", *layers).distinct()
+def _reduce_once_each(collection: Collection, by: Sequence[str], reducer: str) -> DataFrame:
+    reduced = [f"{reducer.format(layer)} AS {layer}" for layer in collection.layers]
+    return _reduce(collection.distinct_observations(by), by, ["count(*) AS n_obs", *reduced])
 
 
-def _reduce_once_each(observations: DataFrame, layers: Sequence[str], by: Sequence[str], reducer: str) -> DataFrame:
-    reduced = [f"{reducer.format(layer)} AS {layer}" for layer in layers]
-    return _reduce(_once_each(observations, layers, by), by, ["count(*) AS n_obs", *reduced])
+def _whole_observation(collection: Collection, pick: Callable[[Column], Column]) -> DataFrame:
+    picked = pick(F.struct("acq_ts", "scene_id", *collection.bands)).alias("picked")
+    cells = collection.pixels.groupBy(*CELL).agg(picked).select(*CELL, "picked.*")
+    return collection.to_layers(cells.select(*CELL, "scene_id", "acq_ts", *collection.bands))
 
 
-def _whole_observation(observations: DataFrame, layers: Sequence[str], pick: str) -> DataFrame:
-    picked = _reduce(observations, (), [f"{pick}(struct(acq_ts, scene_id, {', '.join(layers)})) AS picked"])
-    return picked.selectExpr(*CELL, *(f"picked.{column}" for column in ("scene_id", "acq_ts", *layers)))
+def _median_by_depth(
+    collection: Collection,
+    by: Sequence[str],
+    max_stack: int,
+    median_of_deep_cells: Callable[[Collection, Sequence[str]], DataFrame],
+) -> DataFrame:
+    deep, key = _deep_cells(collection, by, max_stack), [*by, *CELL]
+    if deep is None:
+        return _sorted_median(collection, by)
+    shallow_part, deep_part = (collection.transform(DataFrame.join, deep, key, how) for how in ("anti", "semi"))
+    return _sorted_median(shallow_part, by).unionByName(median_of_deep_cells(deep_part, by))
+
+
+def _deep_cells(collection: Collection, by: Sequence[str], max_stack: int) -> DataFrame | None:
+    """The cells with more than `max_stack` pixels; None if there are none. Mostly the catalog alone proves that."""
+    suspects = scenes_in_deep_stacks(collection.scenes, by, max_stack)
+    if suspects is None:
+        return None
+    depths = collection.under(suspects, ["scene_id"]).pixels.groupBy(*CELL, *by).count()
+    deep = stage(depths.where(F.col("count") > max_stack).drop("count"))
+    return None if deep.isEmpty() else deep
+
+
+def _sorted_median(collection: Collection, by: Sequence[str]) -> DataFrame:
+    """Gathering each cell's stack as a set removes copies on both sides of the one shuffle."""
 
+    def in_order(layer: Layer) -> Column:
+        return F.sort_array(F.array_compact(F.transform("stack", layer.of)))
+
+    def middle(values: str) -> str:
+        return f"(get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))) / 2"
 
-def _median_of_stacks(observations: DataFrame, layers: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Gathering each stack as a set removes copies on both sides of the one shuffle."""
-    in_order = [f"sort_array(array_compact(stack.{layer})) AS {layer}" for layer in layers]
-    middles = [
-        f"(double(get({layer}, int((size({layer}) - 1) / 2))) + get({layer}, int(size({layer}) / 2))) / 2 AS {layer}"
-        for layer in layers
-    ]
     return (
-        _reduce(observations, by, [f"collect_set(struct(scene_id, {', '.join(layers)})) AS stack"])
-        .selectExpr(*by, *CELL, "bigint(size(stack)) AS n_obs", *in_order)
-        .selectExpr(*by, *CELL, "n_obs", *middles)
+        _reduce(collection.pixels, by, [f"collect_set(struct(scene_id, {', '.join(collection.bands)})) AS stack"])
+        .withColumns({name: in_order(layer) for name, layer in collection.layers.items()})
+        .withColumn("n_obs", F.size("stack").cast("bigint"))
+        .selectExpr(*by, *CELL, "n_obs", *(f"{middle(name)} AS {name}" for name in collection.layers))
     )
+
+
+def _sketched_median(collection: Collection, by: Sequence[str]) -> DataFrame:
+    return _reduce_once_each(collection, by, f"approx_percentile({{}}, 0.5, {_SKETCH_ACCURACY})")
+
+
+def _searched_median(collection: Collection, by: Sequence[str]) -> DataFrame:
+    key, layers = [*by, *CELL], list(collection.layers)
+    observations = stage(collection.distinct_observations(by).drop("scene_id"))
+    medians = weighted_medians(layer_values(observations, layers, key).withColumn("weight", F.lit(1)), [*key, "layer"])
+    by_layer = medians.groupBy(*key).pivot("layer", layers).max("median")
+    return _reduce(observations, by, ["count(*) AS n_obs"]).join(by_layer, key, "left")

@@ -44,12 +44,17 @@ def with_scene_order(scenes: DataFrame) -> DataFrame:
     return stage(scenes.orderBy("acq_ts", "scene_id").withColumn("scene_order", F.monotonically_increasing_id()))
 
 
-def stacks_are_within(scenes: DataFrame, by: Sequence[str], limit: int) -> bool:
-    """Whether the footprints prove that no cell is covered by more than `limit` scenes of one group."""
+def scenes_in_deep_stacks(scenes: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
+    """The `scene_id` of all scenes over places that more than `limit` scenes of one group may cover.
+
+    None means that the footprints prove that there is no such place.
+    """
     if scenes.count() <= limit:
-        return True
+        return None
+    bin_key = ["bin_x", "bin_y", *by]
     binned = _spread_over_bins(scenes.withColumn("side", F.lit(_DEPTH_BIN_DEGREES)))
-    return binned.groupBy(*by, "bin_x", "bin_y").count().where(f"count > {limit}").isEmpty()
+    crowded = stage(binned.groupBy(*bin_key).count().where(F.col("count") > limit))
+    return None if crowded.isEmpty() else stage(binned.join(crowded, bin_key, "semi").select("scene_id").distinct())
 
 
 def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame:

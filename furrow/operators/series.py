@@ -2,43 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import CELL, REGION_CELL
 from furrow.functions.periods import Intervals
 from furrow.operators.joins import lookup
 
-_SERIES = ["region", "gx", "gy"]
-_OVER_SERIES = f"OVER (PARTITION BY {', '.join(_SERIES)} ORDER BY interval_start)"
-
 
 def with_series(points: DataFrame, composites: DataFrame, layers: Sequence[str], intervals: Intervals) -> DataFrame:
     """Add an array per layer to points that carry their season: a value per interval, null where there is none."""
-    entry = f"struct(interval_start, struct({', '.join(layers)}))"
-    series = composites.groupBy(*_SERIES).agg(F.expr(f"map_from_entries(collect_list({entry})) AS by_start"))
+    entries = F.collect_list(F.struct("interval_start", F.struct(*layers)))
+    series = composites.groupBy(*CELL, "region").agg(F.map_from_entries(entries).alias("by_start"))
     return (
-        lookup(points, series, _SERIES, "left")
+        lookup(points, series, REGION_CELL, "left")
         .withColumn("series", F.transform(intervals.starts(), lambda start: F.try_element_at("by_start", start)))
-        .selectExpr(*points.columns, *(f"series.{layer} AS {layer}" for layer in layers))
+        .select(*points.columns, *(f"series.{layer}" for layer in layers))
     )
 
 
 def growth_cycles(composites: DataFrame, layer: str) -> DataFrame:
     """Per region and cell: the layer's peak and low, the earliest interval of the peak and the steepest daily rise."""
-    rise = f"{layer} - lag({layer}) {_OVER_SERIES}"
-    days = f"datediff(interval_start, lag(interval_start) {_OVER_SERIES})"
-    figures = [
-        "int(count(*)) AS n_intervals",
-        f"max({layer}) AS peak_{layer}",
-        f"min({layer}) AS low_{layer}",
-        f"min(struct(-{layer}, interval_start)).interval_start AS peak_start",
-        "max(slope) AS max_slope",
-    ]
+    series, value = _series_window(), F.col(layer)
+    rise = value - F.lag(value).over(series)
+    days = F.datediff("interval_start", F.lag("interval_start").over(series))
+    peak = F.max(value).over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        composites.where(f"{layer} IS NOT NULL")
-        .withColumn("slope", F.expr(f"({rise}) / {days}"))
-        .groupBy(*_SERIES)
-        .agg(*map(F.expr, figures))
+        composites.where(value.isNotNull())
+        .withColumns({"slope": rise / days, "is_peak": value == peak})
+        .groupBy(*REGION_CELL)
+        .agg(
+            F.count("*").cast("int").alias("n_intervals"),
+            F.max(value).alias(f"peak_{layer}"),
+            F.min(value).alias(f"low_{layer}"),
+            F.min(F.when(F.col("is_peak"), F.col("interval_start"))).alias("peak_start"),
+            F.max("slope").alias("max_slope"),
+        )
     )
 
 
@@ -47,10 +46,14 @@ def carry_forward(composites: DataFrame, layer: str, intervals: Intervals) -> Da
 
     `source_start` is the interval that a value was observed in.
     """
-    valid_until = f"coalesce(lead(interval_start) {_OVER_SERIES}, end_date)"
+    valid_until = F.coalesce(F.lead("interval_start").over(_series_window()), "end_date")
     return (
-        composites.where(f"{layer} IS NOT NULL")
-        .selectExpr(*_SERIES, layer, "interval_start AS source_start", f"{valid_until} AS valid_until")
-        .selectExpr("*", f"explode(sequence(0, datediff(valid_until, source_start) - 1, {intervals.step})) AS age")
-        .selectExpr("region", "date_add(source_start, age) AS interval_start", "gx", "gy", layer, "source_start")
+        composites.where(F.isnotnull(layer))
+        .withColumns({"source_start": F.col("interval_start"), "n_days": F.datediff(valid_until, "interval_start")})
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1, F.lit(intervals.step))))
+        .select("region", F.date_add("source_start", "age").alias("interval_start"), *CELL, layer, "source_start")
     )
+
+
+def _series_window() -> WindowSpec:
+    return Window.partitionBy(*CELL, "region").orderBy("interval_start")

@@ -1,17 +1,17 @@
 """Jobs that reduce many surface scenes to one image."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.grid import CELLS
 from furrow.functions.periods import month_start
 from furrow.operators import composites
 from furrow.operators.chips import pack_chips
+from furrow.operators.collection import Collection
 from furrow.operators.neighbourhoods import pyramid, window_statistics
-from furrow.operators.observations import clear_observations
 from furrow.operators.polygons import AreaIndex
-from furrow.plans.study import Study, archive_observations, clear_scenes
-from furrow.settings import LAYERS, PATCH_RADIUS
+from furrow.plans.study import Study, clear_scenes, surface_archive
+from furrow.settings import PATCH_RADIUS
 from furrow.sources.archive import Archive
 from furrow.sources.tables import store
 from furrow.sources.workspace import output_folder
@@ -19,36 +19,33 @@ from furrow.sources.workspace import output_folder
 
 def max_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the surface archive to each cell's largest value of every layer; they may stem from different scenes."""
-    return composites.counted_maximum(archive_observations(Archive(spark, data_dir)), LAYERS)
+    return composites.counted_maximum(surface_archive(Archive(spark, data_dir)))
 
 
 def mean_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the surface archive to each cell's mean of every layer."""
-    return composites.mean(archive_observations(Archive(spark, data_dir)), LAYERS)
+    return composites.mean(surface_archive(Archive(spark, data_dir)))
 
 
 def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an exact median image of the surface archive for each calendar year."""
-    archive = Archive(spark, data_dir)
-    scenes = clear_scenes(archive).withColumn("acq_year", F.year("acq_ts"))
-    return composites.median(clear_observations(archive.table("pixel_obs"), scenes), LAYERS, scenes, ["acq_year"])
+    return composites.median(_archive_by(Archive(spark, data_dir), acq_year=F.year("acq_ts")), ["acq_year"])
 
 
 def approx_median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median image of all years together, with bounded memory per cell however deep the archive is."""
-    return composites.approximate_median(archive_observations(Archive(spark, data_dir)), LAYERS)
+    return composites.approximate_median(surface_archive(Archive(spark, data_dir)))
 
 
 def merged_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool all regions' observations into one image, with each layer's latest unmasked value on top."""
-    study = Study.open(spark, data_dir)
-    return composites.mosaic(study.observations(study.pooled_scenes), LAYERS, "scene_order")
+    return composites.mosaic(Study.open(spark, data_dir).merged_collection())
 
 
 def region_mean_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each region's mean vegetation and water index over its season, clipped to the region."""
     study = Study.open(spark, data_dir)
-    return study.regions.clip(composites.mean(study.observations(), ["ndvi", "ndwi"], ["region"]))
+    return study.regions.clip(composites.mean(study.collection().select(["ndvi", "ndwi"]), ["region"]))
 
 
 def composite_chip_export(
@@ -66,14 +63,13 @@ def neighbourhood_statistics(spark: SparkSession, data_dir: str, *, radius: int
 
 def ndvi_pyramid(spark: SparkSession, data_dir: str, *, top_level: int = 10) -> DataFrame:
     """Resample the mean NDVI image to ever coarser levels, for maps at any zoom. Every cell weighs the same."""
-    return pyramid(composites.mean(_ndvi_observations(Archive(spark, data_dir)), ["ndvi"]), "ndvi", top_level)
+    return pyramid(composites.mean(surface_archive(Archive(spark, data_dir)).known("ndvi")), "ndvi", top_level)
 
 
 def district_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each district's mean NDVI by month. Every cell weighs the same, however often it was seen."""
     archive = Archive(spark, data_dir)
-    observations = _ndvi_observations(archive).withColumn("month_start", month_start("acq_ts"))
-    monthly = composites.mean(observations, ["ndvi"], ["month_start"])
+    monthly = composites.mean(_archive_by(archive, month_start=month_start("acq_ts")).known("ndvi"), ["month_start"])
     districts = AreaIndex(archive.table("admin_units"), "unit_id")
     return (
         districts.join_places(monthly, CELLS.centre_lon(), CELLS.centre_lat())
@@ -82,9 +78,10 @@ def district_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ndvi_observations(archive: Archive) -> DataFrame:
-    return archive_observations(archive, ["ndvi"]).where("ndvi IS NOT NULL")
+def _archive_by(archive: Archive, **periods: Column) -> Collection:
+    """The whole surface archive, with `periods` as further columns of its scenes."""
+    return Collection.surface(archive.table("pixel_obs"), clear_scenes(archive).withColumns(periods))
 
 
 def _peak_ndvi(archive: Archive) -> DataFrame:
-    return composites.maximum(_ndvi_observations(archive), ["ndvi"])
+    return composites.maximum(surface_archive(archive).known("ndvi"))

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import REGION_CELL
 from furrow.functions.literals import literal, literal_table
 from furrow.models.gaussian import Rule, apply_rules, fit_rules, minimum_distance_rule
 from furrow.models.learners import Forest
@@ -13,17 +14,22 @@ from furrow.models.prediction import accuracy
 from furrow.models.training import LabelledRows
 from furrow.operators import composites
 from furrow.operators.accuracy import error_matrices, with_accuracy
-from furrow.operators.joins import prefilter
 from furrow.operators.points import sample_image
 from furrow.operators.scenes import with_scene_order
 from furrow.parallel import map_concurrently
-from furrow.plans.features import REGION_CELL, training_rows, with_seasonal_features
+from furrow.plans.features import training_rows, with_seasonal_features
 from furrow.plans.study import Study
 from furrow.settings import MODEL_FEATURES
 from furrow.sources.workspace import stage
 
 MERGED = "merged"
 FOREST_SIZES = (50, 250, 350)
+COMPOSITE_METHODS = {
+    "max": composites.maximum,
+    "mean": composites.mean,
+    "median": composites.median,
+    "mosaic": composites.mosaic,
+}
 
 _SWEEP_SCHEMA = "n_trees int, n_rows bigint, n_test bigint, train_accuracy double, test_accuracy double"
 
@@ -60,14 +66,9 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Compare maximum, mean, median and mosaic composites as features, by how well a minimum-distance rule fits."""
     study = Study.open(spark, data_dir)
     points, scenes = study.labelled_points, with_scene_order(study.usable_scenes)
-    under_points = prefilter(study.observations(scenes), points, REGION_CELL)
-    observations = stage(under_points.selectExpr(*REGION_CELL, "scene_id", "scene_order", *MODEL_FEATURES))
-    images = {
-        "max": composites.maximum(observations, MODEL_FEATURES, ["region"]),
-        "mean": composites.mean(observations, MODEL_FEATURES, ["region"]),
-        "median": composites.median(observations, MODEL_FEATURES, scenes, ["region"]),
-        "mosaic": composites.mosaic(observations, MODEL_FEATURES, "scene_order", ["region"]),
-    }
+    collection = study.collection(scenes).select(MODEL_FEATURES).under(points, REGION_CELL)
+    collection = collection.staged(["region", "scene_order"])
+    images = {name: composite(collection, ["region"]) for name, composite in COMPOSITE_METHODS.items()}
     named = [image.selectExpr(f"'{name}' AS method", *REGION_CELL, *MODEL_FEATURES) for name, image in images.items()]
     rows = stage(sample_image(points, reduce(DataFrame.unionByName, named), MODEL_FEATURES, ["region"]))
     groups = study.regions.table().withColumn("method", F.explode(F.lit(list(images))))

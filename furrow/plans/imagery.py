@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from furrow.functions.periods import month_start
 from furrow.functions.spectral import cloud_state
 from furrow.operators.chips import distinct_chips, evaluate_formulas, unpack_chips
-from furrow.plans.study import Study, archive_observations
+from furrow.plans.study import Study, surface_archive
 from furrow.settings import BANDS, INDICES, LAYERS, RAW_BANDS, STORED_BANDS
 from furrow.sources.archive import Archive
 from furrow.sources.tables import store
@@ -29,8 +29,7 @@ _CELL_SKETCH_BITS = 15
 
 def spectral_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask clouds, scale to reflectance and add NDVI, NDWI and EVI, over the whole surface archive."""
-    observations = archive_observations(Archive(spark, data_dir))
-    return observations.selectExpr("scene_id", "gx", "gy", "acq_ts", *LAYERS).distinct()
+    return surface_archive(Archive(spark, data_dir)).distinct_observations(["acq_ts"])
 
 
 def region_collections(
@@ -41,8 +40,10 @@ def region_collections(
     Scenes are taken whole, not clipped, and one that serves two regions is stored for both. Leave a name out of
     `indices` to switch that index off.
     """
-    collections = _collections(Study.open(spark, data_dir), indices)
-    return store(collections, f"{output_folder(spark, out_dir)}/collections", ["region"])
+    collection = Study.open(spark, data_dir).collection().select([*BANDS, *indices])
+    observations = collection.distinct_observations(["region", "acq_ts"])
+    rows = observations.select("region", "scene_id", "gx", "gy", "acq_ts", *collection.layers)
+    return store(rows, f"{output_folder(spark, out_dir)}/collections", ["region"])
 
 
 def chips_to_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +98,9 @@ def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         for layer in LAYERS
     )
     return (
-        _collections(Study.open(spark, data_dir), INDICES)
+        Study.open(spark, data_dir)
+        .collection()
+        .distinct_observations(["region"])
         .groupBy("region")
         .agg(F.expr(f"array({sketches}) AS layers"))
         .selectExpr("region", "inline(layers)")
@@ -112,8 +115,8 @@ def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Cells are counted in mergeable sketches, so no pixel is shuffled, and the running total sees one row per month.
     """
     months = (
-        archive_observations(Archive(spark, data_dir), indices=())
-        .withColumn("month_start", month_start("acq_ts"))
+        surface_archive(Archive(spark, data_dir))
+        .pixels.withColumn("month_start", month_start("acq_ts"))
         .groupBy("month_start", "scene_id")
         .agg(F.expr(f"hll_sketch_agg(xxhash64(gx, gy), {_CELL_SKETCH_BITS}) AS cells"))
         .groupBy("month_start")
@@ -127,11 +130,6 @@ def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _collections(study: Study, indices: Sequence[str]) -> DataFrame:
-    observations = study.observations(indices=indices)
-    return observations.selectExpr("region", "scene_id", "gx", "gy", "acq_ts", *BANDS, *indices).distinct()
-
-
 def _profile(pixels: DataFrame, collection: str, bands: Sequence[str]) -> DataFrame:
     profiles = ", ".join(
         f"""struct('{band}' AS band, count({band}) AS n_values, count(*) - count({band}) AS n_masked,

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import CELL
 from furrow.functions.literals import literal_table
 from furrow.models.learners import Boosting, Cart, Forest, Learner, feature_importances
 from furrow.models.prediction import accuracy, classify
 from furrow.models.training import LabelledRows
 from furrow.operators.accuracy import COUNTS, FIGURES, error_matrices, with_accuracy
-from furrow.operators.composites import CELL, maximum, mosaic
-from furrow.operators.joins import prefilter
+from furrow.operators.composites import maximum, mosaic
 from furrow.operators.points import sample_image, with_cell, with_known_target
 from furrow.parallel import map_concurrently
 from furrow.plans.study import Study
@@ -31,20 +31,19 @@ _SELECTION_SCHEMA = (
 def merged_forest_map(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
     """Map cropland everywhere with one random forest, trained on the mosaic of all regions' observations."""
     study = Study.open(spark, data_dir)
-    image = mosaic(study.observations(study.pooled_scenes), MODEL_FEATURES, "scene_order")
-    return _classify_image(image, study, Forest(trees, seed=seed))
+    return _classify_image(mosaic(study.merged_collection().select(MODEL_FEATURES)), study, Forest(trees, seed=seed))
 
 
 def merged_cart_map(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Map cropland everywhere with one unpruned decision tree, trained on the maximum of all regions' observations."""
     study = Study.open(spark, data_dir)
-    return _classify_image(maximum(study.observations(), MODEL_FEATURES), study, Cart(seed=seed))
+    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Cart(seed=seed))
 
 
 def merged_boosting_map(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
     """Map cropland everywhere with gradient-boosted trees, trained on the maximum of all regions' observations."""
     study = Study.open(spark, data_dir)
-    return _classify_image(maximum(study.observations(), MODEL_FEATURES), study, Boosting(trees, seed=seed))
+    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Boosting(trees, seed=seed))
 
 
 def merged_accuracy_report(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
@@ -52,9 +51,10 @@ def merged_accuracy_report(spark: SparkSession, data_dir: str, *, trees: int = T
 
     `nAP` counts the points with target A that were classified as P. There are no rows if training lacks a class.
     """
-    points, observations = _observations_under_points(Study.open(spark, data_dir))
-    observations = stage(observations.selectExpr(*CELL, "scene_order", *MODEL_FEATURES))
-    images = [mosaic(observations, MODEL_FEATURES, "scene_order"), maximum(observations, MODEL_FEATURES)]
+    study = Study.open(spark, data_dir)
+    points = _points(study)
+    collection = study.merged_collection().select(MODEL_FEATURES).under(points).staged(["scene_order"])
+    images = [mosaic(collection), maximum(collection)]
     latest, largest = map_concurrently(spark, lambda image: _label(image, points, MODEL_FEATURES, seed), images)
     trials = {Forest(trees, seed=seed): latest, Cart(seed=seed): largest, Boosting(trees, seed=seed): largest}
 
@@ -119,15 +119,10 @@ def _label(image: DataFrame, points: DataFrame, layers: Sequence[str], seed: int
     return LabelledRows.of(sample_image(points, image, layers), layers, seed)
 
 
-def _observations_under_points(study: Study) -> tuple[DataFrame, DataFrame]:
-    points = _points(study)
-    return points, prefilter(study.observations(study.pooled_scenes), points, CELL)
-
-
 def _labelled_mosaic(study: Study, seed: int) -> LabelledRows:
     """The points with all layers of the merged mosaic, in alphabetical order, as their features."""
-    points, observations = _observations_under_points(study)
-    return _label(mosaic(observations, LAYERS, "scene_order"), points, sorted(LAYERS), seed)
+    points = _points(study)
+    return _label(mosaic(study.merged_collection().under(points)), points, sorted(LAYERS), seed)
 
 
 def _classify_image(image: DataFrame, study: Study, learner: Learner) -> DataFrame:

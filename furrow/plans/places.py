@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import is_located
-from furrow.operators.composites import CELL, first_observation
-from furrow.operators.joins import lookup, prefilter
+from furrow.functions.grid import CELL, is_located
+from furrow.operators.composites import first_observation
+from furrow.operators.joins import lookup
 from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
-from furrow.plans.study import Study, archive_observations
+from furrow.plans.study import Study, surface_archive
 from furrow.settings import LAYERS
 from furrow.sources.archive import Archive
 
@@ -38,7 +38,7 @@ def first_scene_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the archive's earliest clear observation under each labelled point; all null if there is none."""
     archive = Archive(spark, data_dir)
     points = with_cell(archive.table("label_points")).select("id", *CELL).distinct()
-    first = first_observation(prefilter(archive_observations(archive), points, CELL), LAYERS)
+    first = first_observation(surface_archive(archive).under(points))
     return lookup(points, first, CELL, "left").drop(*CELL)
 
 

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import REGION_CELL
 from furrow.functions.periods import Intervals
 from furrow.operators.composites import layer_values
-from furrow.operators.joins import prefilter
 from furrow.operators.medians import weighted_medians
 from furrow.operators.series import carry_forward, growth_cycles, with_series
-from furrow.plans.intervals import surface_composites
+from furrow.plans.intervals import interval_medians, surface_intervals
 from furrow.plans.study import Study
 from furrow.settings import INDICES, LAYERS
 from furrow.sources.workspace import stage
 
-_REGION_CELL = ["region", "gx", "gy"]
-
 
 def point_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled point in a region its three index series: one value per interval, with gaps left null."""
     study = Study.open(spark, data_dir)
     points = study.place(study.archive.table("label_points").distinct()).where("region IS NOT NULL")
-    composites = surface_composites(study, INDICES, keep=lambda cells: prefilter(cells, points, _REGION_CELL))
+    composites = interval_medians(surface_intervals(study).select(INDICES).under(points, REGION_CELL))
     series = with_series(study.regions.with_season(points), composites, INDICES, Intervals())
     return series.select("id", "region", "target", *INDICES)
 
@@ -33,9 +31,9 @@ def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.open(spark, data_dir)
     points = study.labelled_points
     signature = ["region", "interval_start", "target", "layer"]
-    composites = surface_composites(study, keep=lambda cells: prefilter(cells, points, _REGION_CELL))
-    weights = points.groupBy(*_REGION_CELL, "target").agg(F.expr("count(*) AS weight"))
-    sampled = stage(composites.join(weights, _REGION_CELL).drop("gx", "gy", "n_obs"))
+    composites = interval_medians(surface_intervals(study).under(points, REGION_CELL))
+    weights = points.groupBy(*REGION_CELL, "target").agg(F.expr("count(*) AS weight"))
+    sampled = stage(composites.join(weights, list(REGION_CELL)).drop("gx", "gy", "n_obs"))
     values = layer_values(sampled, LAYERS, ["region", "interval_start", "target", "weight"])
     figures = values.groupBy(*signature).agg(
         F.expr("sum(weight) AS n_points"),
@@ -50,10 +48,11 @@ def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ndvi_phenology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cell's growth cycle over the season: peak and low NDVI, the peak's time and the fastest rise."""
-    return growth_cycles(surface_composites(Study.open(spark, data_dir), ["ndvi"]), "ndvi")
+    return growth_cycles(interval_medians(surface_intervals(Study.open(spark, data_dir)).known("ndvi")), "ndvi")
 
 
 def running_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the NDVI mosaic as it stood after every interval, so that cloud gaps take the cell's last clear value."""
     study = Study.open(spark, data_dir)
-    return carry_forward(study.regions.with_season(surface_composites(study, ["ndvi"])), "ndvi", Intervals())
+    composites = interval_medians(surface_intervals(study).known("ndvi"))
+    return carry_forward(study.regions.with_season(composites), "ndvi", Intervals())

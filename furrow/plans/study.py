@@ -7,12 +7,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators.observations import clear_observations
+from furrow.operators.collection import Collection
 from furrow.operators.points import with_cell, with_known_target
 from furrow.operators.regions import RegionSet
-from furrow.operators.scenes import in_collection, low_cloud, with_scene_order
+from furrow.operators.scenes import FOOTPRINT, in_collection, low_cloud, with_scene_order
 from furrow.region import Region
-from furrow.settings import INDICES
 from furrow.sources.archive import Archive
 from furrow.sources.progress import Progress
 from furrow.sources.workspace import stage
@@ -23,9 +22,9 @@ def clear_scenes(archive: Archive) -> DataFrame:
     return low_cloud(in_collection(archive.table("scenes"), "surface"))
 
 
-def archive_observations(archive: Archive, indices: Sequence[str] = INDICES) -> DataFrame:
-    """The clear observations of the whole surface archive, copies included."""
-    return clear_observations(archive.table("pixel_obs"), clear_scenes(archive), indices)
+def surface_archive(archive: Archive) -> Collection:
+    """The clear pixels of the whole surface archive."""
+    return Collection.surface(archive.table("pixel_obs"), clear_scenes(archive))
 
 
 @dataclass(frozen=True)
@@ -65,22 +64,20 @@ class Study:
         """
         return stage(self.regions.join_scenes(clear_scenes(self.archive)))
 
-    @cached_property
-    def pooled_scenes(self) -> DataFrame:
-        """The scenes that are usable for any region, once each, with the `scene_order` that mosaics go by."""
-        scenes = self.regions.join_scenes(clear_scenes(self.archive))
-        return with_scene_order(scenes.select("scene_id", "acq_ts").distinct())
-
     @cached_property
     def labelled_points(self) -> DataFrame:
         """The points with a target of 0 or 1 that lie in a region, once each, with that region and their cell."""
         points = with_known_target(self.archive.table("label_points")).distinct()
         return self.place(points).where("region IS NOT NULL")
 
-    def observations(self, scenes: DataFrame | None = None, indices: Sequence[str] = INDICES) -> DataFrame:
-        """The clear observations of `scenes`, by default the usable ones: unclipped, and copies included."""
-        scenes = self.usable_scenes if scenes is None else scenes
-        return clear_observations(self.archive.table("pixel_obs"), scenes, indices)
+    def collection(self, scenes: DataFrame | None = None) -> Collection:
+        """The clear pixels of `scenes`, by default of each region's usable ones. They are not clipped to the region."""
+        return Collection.surface(self.archive.table("pixel_obs"), self.usable_scenes if scenes is None else scenes)
+
+    def merged_collection(self) -> Collection:
+        """The clear pixels of the scenes that are usable for any region, with the `scene_order` that mosaics go by."""
+        scenes = self.regions.join_scenes(clear_scenes(self.archive))
+        return self.collection(with_scene_order(scenes.select("scene_id", "acq_ts", *FOOTPRINT).distinct()))
 
     def place(self, points: DataFrame) -> DataFrame:
         """The points with their `region` and cell (`gx`, `gy`), each null if there is none; staged."""

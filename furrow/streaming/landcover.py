@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.functions.grid import zone_of_cell
-from furrow.operators.composites import CELL
+from furrow.functions.grid import CELL, zone_of_cell
 from furrow.operators.cover import cropland_changes
 from furrow.operators.joins import prefilter
 from furrow.settings import ZONE_DEGREES

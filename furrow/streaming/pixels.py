@@ -4,14 +4,16 @@ Each call takes in the files that are new since the last call with the same `out
 table: a scene must be listed before its pixels arrive.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import zone_of_cell
+from furrow.functions.grid import CELL, zone_of_cell
 from furrow.functions.periods import Intervals, month_start
-from furrow.operators.composites import CELL, latest_observation
+from furrow.operators.collection import Collection
+from furrow.operators.composites import latest_observation
 from furrow.operators.joins import prefilter
-from furrow.operators.observations import clear_observations
 from furrow.operators.scenes import in_intervals
 from furrow.plans.study import Study, clear_scenes
 from furrow.settings import LAYERS, ZONE_DEGREES
@@ -39,8 +41,9 @@ def stream_pixel_ingest(
     """
     archive, path = Archive(spark, data_dir), f"{output_folder(spark, out_dir)}/collection"
     collection = Ledger(spark, path, _COLLECTION_SCHEMA, _OBSERVATION, "acq_month")
-    observations = clear_observations(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive))
-    process_available(observations.withColumn("acq_month", month_start("acq_ts")), collection.add, f"{path}.checkpoint")
+    arriving = Collection.surface(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive))
+    observations = arriving.observations(["acq_ts"]).withColumn("acq_month", month_start("acq_ts"))
+    process_available(observations, collection.add, f"{path}.checkpoint")
     figures = ["count(*) AS n_obs", "count(ndvi) AS n_ndvi", "avg(ndvi) AS mean_ndvi", "max(evi) AS max_evi"]
     return collection.read().groupBy("scene_id").agg(*map(F.expr, figures))
 
@@ -51,9 +54,10 @@ def stream_latest_mosaic(
     """Keep each cell's latest clear NDVI in the table `latest_mosaic`. An older scene never replaces a newer one."""
     archive = Archive(spark, data_dir)
     mosaic = Table(spark, f"{output_folder(spark, out_dir)}/latest_mosaic", _MOSAIC_SCHEMA, ["zone"])
+    arriving = Collection.surface(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive)).known("ndvi")
 
-    def upsert_newer_cells(observations: DataFrame, batch_id: int) -> None:
-        latest = latest_observation(observations, ["ndvi"]).withColumn("zone", zone_of_cell(ZONE_DEGREES))
+    def upsert_newer_cells(pixels: DataFrame, batch_id: int) -> None:
+        latest = latest_observation(replace(arriving, pixels=pixels)).withColumn("zone", zone_of_cell(ZONE_DEGREES))
         if batch_id > 0:
             mosaic.recover()
             latest = stage(latest)
@@ -62,9 +66,7 @@ def stream_latest_mosaic(
             latest = compared.where("shown IS NULL OR struct(acq_ts, scene_id) > shown").drop("shown")
         mosaic.upsert(latest, CELL)
 
-    arriving = clear_observations(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive), ["ndvi"])
-    valued = arriving.where("ndvi IS NOT NULL").select(*_OBSERVATION, "acq_ts", "ndvi")
-    process_available(valued, upsert_newer_cells, f"{mosaic.path}.checkpoint")
+    process_available(arriving.digital_numbers(["acq_ts"]), upsert_newer_cells, f"{mosaic.path}.checkpoint")
     return mosaic.read().drop("zone")
 
 
@@ -92,7 +94,6 @@ def stream_interval_ndvi(
         figures.upsert(revised, _TILE_INTERVAL)
 
     scenes = in_intervals(study.usable_scenes, Intervals())
-    arriving = clear_observations(study.archive.stream("pixel_obs", files_per_batch), scenes, ["ndvi"])
-    valued = arriving.where("ndvi IS NOT NULL").select(*_TILE_INTERVAL, *_OBSERVATION, "ndvi")
-    process_available(valued, revise_figures, f"{path}.checkpoint")
+    arriving = Collection.surface(study.archive.stream("pixel_obs", files_per_batch), scenes).known("ndvi")
+    process_available(arriving.observations(_TILE_INTERVAL), revise_figures, f"{path}.checkpoint")
     return figures.read()

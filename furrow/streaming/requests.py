@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import REGION_CELL
 from furrow.models.learners import MinimumDistance
 from furrow.models.prediction import classify_by_region
 from furrow.models.selection import fit_regions
@@ -10,7 +11,7 @@ from furrow.models.store import ModelStore
 from furrow.models.training import LabelledRows
 from furrow.operators.joins import lookup, prefilter
 from furrow.operators.points import sample_image
-from furrow.plans.features import REGION_CELL, seasonal_features
+from furrow.plans.features import seasonal_features
 from furrow.plans.study import Study
 from furrow.settings import MODEL_FEATURES
 from furrow.sources.tables import Table, store

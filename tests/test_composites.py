@@ -8,7 +8,9 @@ from datetime import date
 
 import pytest
 
+from furrow.functions.spectral import Layer
 from furrow.operators import composites
+from furrow.operators.collection import Collection
 from furrow.operators.medians import weighted_medians
 from furrow.plans.composites import approx_median_composite
 from furrow.plans.imagery import approx_band_percentiles, approx_monthly_coverage
@@ -20,6 +22,12 @@ from tests.comparison import frame, run_sql, tuples
 ARCHIVES = pytest.mark.parametrize("archive", ["awkward_dir", "data_dir"])
 
 
+def collection_of(pixels, n_scenes):
+    """A collection whose layers are the pixels' own columns, and whose scenes all lie on top of each other."""
+    scenes = pixels.sparkSession.range(n_scenes).selectExpr("id AS scene_id", "0D west", "0D south", ".1D east", ".1D north")
+    return Collection(scenes, pixels, {name: Layer((name,)) for name in "abc" if name in pixels.columns})
+
+
 @pytest.mark.parametrize("max_values", [3, 100_000])
 def test_weighted_medians_match_brute_force(spark, max_values):
     rng = random.Random(5)
@@ -40,7 +48,7 @@ def test_weighted_medians_match_brute_force(spark, max_values):
     assert dict(medians.collect()) == expected
 
 
-@pytest.mark.parametrize("max_stack", [20, 300, 100_000], ids=["deep stacks", "none found deep", "proved shallow"])
+@pytest.mark.parametrize("max_stack", [20, 300, 1000, 100_000], ids=["deep", "many copies", "none deep", "proved"])
 def test_every_way_to_the_median_gives_the_same_image(spark, max_stack):
     rng = random.Random(6)
     depths = {0: 300, 1: 21, **{gx: rng.randint(1, 20) for gx in range(2, 60)}}
@@ -50,23 +58,22 @@ def test_every_way_to_the_median_gives_the_same_image(spark, max_stack):
         for scene in range(depth)
     ]
     observations = frame(spark, rows + rows[::7] + rows[-1:] * 500, "scene_id long, gx long, gy long, a double, b int")
-    scenes = frame(spark, [(0.0, 0.0, 0.1, 0.1)] * 400, "west double, south double, east double, north double")
 
     def median(gx, position):
         known = [row[position] for row in rows if row[1] == gx and row[position] is not None]
         return statistics.median(known) if known else None
 
-    image = composites.median(observations, ["a", "b"], scenes, max_stack=max_stack)
+    image = composites.median(collection_of(observations, 2000), max_stack=max_stack)
     assert tuples(image) == [(gx, 0, depth, median(gx, 3), median(gx, 4)) for gx, depth in depths.items()]
 
 
 def test_each_layer_is_reduced_on_its_own(spark):
     rows = [(1, 0, 0, 9.0, 1.0, None), (2, 0, 0, 1.0, 4.0, None), *[(3, 0, 0, 2.0, None, None)] * 2]
     observations = frame(spark, rows, "scene_id long, gx long, gy long, a double, b double, c double")
-    layers = ["a", "b", "c"]
-    assert tuples(composites.maximum(observations, layers)) == [(0, 0, 9.0, 4.0, None)]
-    assert tuples(composites.mosaic(observations, layers, "scene_id")) == [(0, 0, 2.0, 4.0, None)]
-    assert tuples(composites.mean(observations, layers)) == [(0, 0, 3, 4.0, 2.5, None)]
+    collection = collection_of(observations.selectExpr("*", "scene_id AS scene_order"), 4)
+    assert tuples(composites.maximum(collection)) == [(0, 0, 9.0, 4.0, None)]
+    assert tuples(composites.mosaic(collection)) == [(0, 0, 2.0, 4.0, None)]
+    assert tuples(composites.mean(collection)) == [(0, 0, 3, 4.0, 2.5, None)]
 
 
 def test_raw_composites_take_dates_interval_and_indices(spark, awkward_dir):
@@ -102,7 +109,8 @@ def test_estimated_medians_are_within_one_percent_in_rank(request, spark, archiv
 
 def test_the_median_of_a_very_deep_cell_is_estimated_closely(spark):
     observations = spark.range(200_000).selectExpr("id AS scene_id", "0 AS gx", "0 AS gy", "double(id) AS a")
-    assert composites.approximate_median(observations, ["a"]).first().a == pytest.approx(100_000, abs=400)
+    (cell,) = composites.approximate_median(collection_of(observations, 200_000)).collect()
+    assert cell.n_obs == 200_000 and cell.a == pytest.approx(100_000, abs=400)
 
 
 @ARCHIVES

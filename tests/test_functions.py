@@ -11,7 +11,7 @@ from furrow.functions.formula import band_formula
 from furrow.functions.grid import CELLS, block_number, zone_of_cell
 from furrow.functions.literals import literal_table
 from furrow.functions.periods import Intervals, in_season
-from furrow.functions.spectral import cloud_state, index_columns, is_cloud_free
+from furrow.functions.spectral import SURFACE_DEFINITIONS, cloud_state, is_cloud_free
 from furrow.region import Region
 from tests.comparison import frame, tuples
 
@@ -41,16 +41,11 @@ def test_only_the_two_cloud_flags_mask_a_pixel(spark):
 
 def test_indices_are_null_for_null_inputs_and_zero_denominators(spark):
     rows = [(400, 1000, 3000, 2000), (0, 0, 0, 0), (2000, 500, 2000, None)]
-    indices = index_columns(["ndvi", "ndwi", "evi"], scale=10000)
-    result = frame(spark, rows, "b2 int, b4 int, b8 int, b11 int").select(*indices.values()).collect()
+    pixels = frame(spark, rows, "b2 int, b4 int, b8 int, b11 int")
+    result = pixels.select(*(SURFACE_DEFINITIONS[name].of(pixels) for name in ("ndvi", "ndwi", "evi"))).collect()
     assert result == [(0.5, 0.2, 0.3125), (None, None, 0.0), (0.6, None, None)]
 
 
-def test_an_unknown_index_is_refused():
-    with pytest.raises(ValueError, match="savi"):
-        index_columns(["savi"], scale=1)
-
-
 def test_intervals_skip_a_day_and_end_with_the_season(spark):
     start, end = date(2022, 5, 1), date(2022, 5, 31)
     rows = [(datetime(2022, 5, 1, 23, 59) + timedelta(days=day), start, end) for day in (0, 14, 15, 16, 30)]

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime
 
-from furrow.operators.scenes import stacks_are_within, with_first_covering_scene, with_scene_order
+from furrow.operators.scenes import scenes_in_deep_stacks, with_first_covering_scene, with_scene_order
 from tests.comparison import frame, tuples
 
 SCENES = "region string, acq_ts timestamp_ntz, scene_id long, west double, south double, east double, north double"
@@ -44,6 +44,6 @@ def test_footprints_bound_the_depth_of_stacks(spark):
     sites = [("a", 0.0)] * 3 + [("b", 0.0)] * 2 + [("a", 5.0)] * 3
     rows = [(region, datetime(2020, 1, 1), i, x, 0.0, x + 0.6, 0.6) for i, (region, x) in enumerate(sites)]
     scenes = frame(spark, rows, SCENES)
-    assert stacks_are_within(scenes, ["region"], 3)
-    assert not stacks_are_within(scenes, ["region"], 2)
-    assert not stacks_are_within(scenes, [], 4)
+    assert scenes_in_deep_stacks(scenes, ["region"], 3) is None
+    assert tuples(scenes_in_deep_stacks(scenes, ["region"], 2)) == [(0,), (1,), (2,), (5,), (6,), (7,)]
+    assert tuples(scenes_in_deep_stacks(scenes, [], 4)) == [(0,), (1,), (2,), (3,), (4,)]
