@@ -5,14 +5,19 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELL
+from furrow.functions.grid import CELL, block_number
 from furrow.functions.spectral import RAW_DEFINITIONS, SURFACE_DEFINITIONS, Layer, is_cloud_free
 from furrow.operators.chips import unpack_chips
-from furrow.operators.joins import prefilter
+from furrow.operators.joins import fits_broadcast, prefilter, salted_join
 from furrow.settings import RAW_BANDS
 from furrow.sources.workspace import stage
 
+# Broadcasting the scenes spares the whole archive a shuffle, so they may be this many times the usual limit.
+_CATALOG_ALLOWANCE = 16
+_SALT_BLOCK_SIZE = 256
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -30,12 +35,14 @@ class Collection:
     @classmethod
     def surface(cls, pixels: DataFrame, scenes: DataFrame) -> Self:
         """The cloud-free surface pixels of `scenes`, with four reflectances and three indices as layers."""
-        return cls(scenes, pixels.where(is_cloud_free()).drop("tile_id").join(scenes, "scene_id"), SURFACE_DEFINITIONS)
+        clear = pixels.where(is_cloud_free()).drop("tile_id")
+        return cls(scenes, _join_scenes(clear, scenes, CELL), SURFACE_DEFINITIONS)
 
     @classmethod
     def raw(cls, chips: DataFrame, scenes: DataFrame) -> Self:
         """All pixels in the chips of `scenes`, unmasked, with 13 unscaled bands and three indices as layers."""
-        return cls(scenes, unpack_chips(chips.join(scenes, "scene_id"), RAW_BANDS, scenes.columns), RAW_DEFINITIONS)
+        wanted = _join_scenes(chips, scenes, ("gx0", "gy0"))
+        return cls(scenes, unpack_chips(wanted, RAW_BANDS, scenes.columns), RAW_DEFINITIONS)
 
     @property
     def bands(self) -> list[str]:
@@ -80,3 +87,11 @@ class Collection:
         """Replace the digital numbers in `rows` with the layers."""
         others = [column for column in rows.columns if column not in self.bands]
         return rows.select(*others, *(layer.of(rows).alias(name) for name, layer in self.layers.items()))
+
+
+def _join_scenes(rows: DataFrame, scenes: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """If the scenes are too many to broadcast, a scene is joined block by block, so that a huge one is split up."""
+    if fits_broadcast(scenes, _CATALOG_ALLOWANCE):
+        return rows.join(F.broadcast(scenes), "scene_id")
+    block = F.xxhash64(*(block_number(coordinate, _SALT_BLOCK_SIZE) for coordinate in coordinates))
+    return salted_join(rows, scenes, ["scene_id"], block)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELL
+from furrow.functions.grid import CELL, block_of_cell
 from furrow.functions.spectral import Layer
 from furrow.operators.collection import Collection
 from furrow.operators.medians import weighted_medians
@@ -18,6 +18,8 @@ from furrow.sources.workspace import stage
 
 # The most observations of one cell that are ever gathered in memory.
 MAX_STACK = 10_000
+# The globe has about a million zones of this many cells a side, so any list of them can be broadcast.
+_ZONE_SIZE = 2500
 _SKETCH_ACCURACY = 500
 
 
@@ -39,7 +41,7 @@ def mean(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
 def median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
     """The exact median of each layer (the mean of the middle two for an even count), and `n_obs`.
 
-    The medians of a cell with more than `max_stack` observations are found by a distributed search.
+    Where a cell has more than `max_stack` observations, the medians are found by a distributed search.
     """
     return _median_by_depth(collection, by, max_stack, _searched_median)
 
@@ -47,8 +49,8 @@ def median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_
 def approximate_median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
     """A value of each layer within 0.2% of the middle rank, and `n_obs`.
 
-    A cell with more than `max_stack` observations is summarised in one pass, in sketches of bounded size. For any
-    other cell, sorting the values is cheaper than a sketch.
+    Where a cell has more than `max_stack` observations, they are summarised in one pass, in sketches of bounded size.
+    Everywhere else, sorting the values is cheaper than a sketch.
     """
     return _median_by_depth(collection, by, max_stack, _sketched_median)
 
@@ -102,21 +104,27 @@ def _median_by_depth(
     max_stack: int,
     median_of_deep_cells: Callable[[Collection, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    deep, key = _deep_cells(collection, by, max_stack), [*by, *CELL]
-    if deep is None:
+    """Sort each cell's stack in memory, except in the zones that hold a deep cell."""
+    zones = _deep_zones(collection, by, max_stack)
+    if zones is None:
         return _sorted_median(collection, by)
-    shallow_part, deep_part = (collection.transform(DataFrame.join, deep, key, how) for how in ("anti", "semi"))
-    return _sorted_median(shallow_part, by).unionByName(median_of_deep_cells(deep_part, by))
 
+    def in_zones(pixels: DataFrame, how: str) -> DataFrame:
+        return pixels.withColumns(block_of_cell(_ZONE_SIZE)).join(F.broadcast(zones), zones.columns, how)
 
-def _deep_cells(collection: Collection, by: Sequence[str], max_stack: int) -> DataFrame | None:
-    """The cells with more than `max_stack` pixels; None if there are none. Mostly the catalog alone proves that."""
+    shallow, deep = collection.transform(in_zones, "anti"), collection.transform(in_zones, "semi")
+    return _sorted_median(shallow, by).unionByName(median_of_deep_cells(deep, by))
+
+
+def _deep_zones(collection: Collection, by: Sequence[str], max_stack: int) -> DataFrame | None:
+    """The zones with a cell of more than `max_stack` pixels, or None. Mostly the catalog alone rules them out."""
     suspects = scenes_in_deep_stacks(collection.scenes, by, max_stack)
     if suspects is None:
         return None
     depths = collection.under(suspects, ["scene_id"]).pixels.groupBy(*CELL, *by).count()
-    deep = stage(depths.where(F.col("count") > max_stack).drop("count"))
-    return None if deep.isEmpty() else deep
+    deep_cells = depths.where(F.col("count") > max_stack).withColumns(block_of_cell(_ZONE_SIZE))
+    zones = stage(deep_cells.select("block_x", "block_y").distinct())
+    return None if zones.isEmpty() else zones
 
 
 def _sorted_median(collection: Collection, by: Sequence[str]) -> DataFrame:

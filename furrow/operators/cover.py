@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELLS, COARSE_CELLS, Grid, coarse_cell_of_cell
+from furrow.functions.grid import CELL, CELLS, COARSE_CELLS, Grid, coarse_cell_of_cell
 from furrow.functions.periods import in_season
 from furrow.operators.regions import RegionSet
 from furrow.operators.sampling import sample_per_stratum
@@ -106,14 +106,16 @@ def yearly_transitions(histories: DataFrame, keep: Sequence[str]) -> DataFrame:
 def cropland_changes(labels: DataFrame, crop_class: int = SCENE_CROP_CLASS) -> DataFrame:
     """Per cell of the different labelled observations: its last label, and how often it became or stopped being crop.
 
-    A cell's history is summarised day by day first. Only the days are then put in order in one task, however many
-    scenes the cell has.
+    The observations are cut into equally long stretches, in order of cell and time. Each stretch of a cell's history
+    is summarised on its own, so only the summaries meet in one task, however many scenes the cell has.
     """
-    is_crop = f"label = {crop_class}"
-    days = (
-        labels.selectExpr("*", "CAST(acq_ts AS DATE) AS day", f"{is_crop} AS is_crop")
-        .selectExpr("*", "lag(is_crop) OVER (PARTITION BY gx, gy, day ORDER BY acq_ts, scene_id) AS was_crop")
-        .groupBy("gx", "gy", "day")
+    was_crop = F.lag("is_crop").over(Window.partitionBy(*CELL, "stretch").orderBy("acq_ts", "scene_id"))
+    stretches = (
+        labels.select(*CELL, "acq_ts", "scene_id", "label")
+        .repartitionByRange(*CELL, "acq_ts", "scene_id")
+        .withColumns({"stretch": F.spark_partition_id(), "is_crop": F.col("label") == crop_class})
+        .withColumn("was_crop", was_crop)
+        .groupBy(*CELL, "stretch")
         .agg(
             F.expr("count(*) AS n_obs"),
             F.expr("count_if(is_crop AND NOT was_crop) AS n_gains"),
@@ -123,8 +125,8 @@ def cropland_changes(labels: DataFrame, crop_class: int = SCENE_CROP_CLASS) -> D
         )
     )
     return (
-        days.selectExpr("*", "lag(last.is_crop) OVER (PARTITION BY gx, gy ORDER BY day) AS was_crop")
-        .groupBy("gx", "gy")
+        stretches.withColumn("was_crop", F.lag("last.is_crop").over(Window.partitionBy(*CELL).orderBy("stretch")))
+        .groupBy(*CELL)
         .agg(
             F.expr("sum(n_obs) AS n_obs"),
             F.expr("max(last).label AS label"),

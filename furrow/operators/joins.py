@@ -2,41 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows`, going by the files behind them, are within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether `rows`, going by the files behind them, are within `allowance` times the session's broadcast limit."""
     size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= allowance * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not `wanted`, if that can be done right at the scan, without a shuffle.
 
-    This only saves work: when `wanted` is too large to broadcast, all rows stay. The caller aggregates them and
-    joins afterwards, so that a crowded key is combined on the map side instead of meeting in one join task.
+    This only saves work: when the wanted keys are too many to broadcast, all rows stay. The caller aggregates them
+    and joins afterwards, so that a crowded key is combined on the map side instead of meeting in one join task.
     """
-    if not fits_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted.selectExpr(*key)), list(key), "left_semi")
+    keys = wanted.selectExpr(*key)
+    return rows.join(F.broadcast(keys), list(key), "semi") if fits_broadcast(keys) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which any number may share a key, with a `table` that has only a few rows per key.
 
-    Spark cannot split a skewed join whose other side comes straight out of an aggregation, as most tables here do.
-    So unless one side is small, the rows of each key are dealt to lanes, and the table's rows are copied to just
-    those lanes that their key uses. `how` is 'inner' or 'left'.
+    Adaptive execution cannot split a skewed join whose other side comes straight out of an aggregation, as most
+    tables here do. So unless one side is small, the join is salted. `how` is 'inner' or 'left'.
     """
-    key = list(key)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), list(key), how)
     if fits_broadcast(rows):
-        return rows.join(table, key, how)
-    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*rows.columns), _LANES))
-    copies = table.join(dealt.select(*key, "lane").distinct(), key)
-    return dealt.join(copies, [*key, "lane"], how).drop("lane")
+        return rows.join(table, list(key), how)
+    return salted_join(rows, table, key, F.pmod(F.xxhash64(*rows.columns), _LANES), how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """Join on `key`, with the rows of each key spread over as many tasks as they have values of `salt`.
+
+    A row of `table` is copied only for the salts that its key really has, so rare keys cost nothing extra. `salt`
+    must depend on the row's content alone, as `rows` is read twice.
+    """
+    salted = rows.withColumn("salt", salt)
+    copies = table.join(salted.select(*key, "salt").distinct(), list(key))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")

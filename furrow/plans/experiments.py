@@ -66,7 +66,7 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Compare maximum, mean, median and mosaic composites as features, by how well a minimum-distance rule fits."""
     study = Study.open(spark, data_dir)
     points, scenes = study.labelled_points, with_scene_order(study.usable_scenes)
-    collection = study.collection(scenes).select(MODEL_FEATURES).under(points, REGION_CELL)
+    collection = study.collection(scenes).select(MODEL_FEATURES).under(points)
     collection = collection.staged(["region", "scene_order"])
     images = {name: composite(collection, ["region"]) for name, composite in COMPOSITE_METHODS.items()}
     named = [image.selectExpr(f"'{name}' AS method", *REGION_CELL, *MODEL_FEATURES) for name, image in images.items()]

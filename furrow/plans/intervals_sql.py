@@ -1,9 +1,15 @@
 """What the interval compositing jobs return, in DuckDB SQL."""
 
-from furrow.plans.study_sql import CELL_CENTRE, STUDY_SQL, regions_holding
+from furrow.plans.study_sql import CELL_CENTRE, STUDY_SQL, for_each, regions_holding
+from furrow.settings import LAYERS
 
 REGION_INTERVAL_COMPOSITES_SQL = f"{STUDY_SQL} SELECT * FROM composites"
 
+REGION_INTERVAL_MOSAIC_SQL = f"""{STUDY_SQL}
+SELECT region, gx, gy, {for_each("arg_max({0}, interval_start) FILTER ({0} IS NOT NULL) AS {0}", LAYERS)}
+FROM composites GROUP BY ALL
+"""
+
 RAW_INTERVAL_COMPOSITES_SQL = f"{STUDY_SQL} SELECT * FROM raw_composites"
 
 LATE_SCENE_REFRESH_SQL = f"""{STUDY_SQL},

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import COARSE_CELLS, coarse_cell_area_km2, coarse_cell_of_cell
+from furrow.functions.grid import CELL, COARSE_CELLS, REGION_CELL, coarse_cell_area_km2, coarse_cell_of_cell
 from furrow.functions.periods import in_season
 from furrow.operators import cover
 from furrow.operators.accuracy import FIGURES, error_matrices, matrix_entries, with_accuracy, with_best
@@ -180,26 +180,27 @@ def _yearly_majority(archive: Archive) -> DataFrame:
 
 
 def _existing_map_matrices(study: Study) -> DataFrame:
-    """The error matrix of every region and existing map. A map skips the points for which it has no value.
-
-    The yearly map is the one of the year in which the season ends; the per-scene maps take the season's maximum.
-    """
-    regions = study.regions
-    points = regions.with_settings(study.labelled_points, "end_date").withColumns(
-        {**coarse_cell_of_cell(), "map_year": F.year("end_date")}
-    )
-    coarse_key, fine_key = ["map_year", "cx", "cy"], ["region", "gx", "gy"]
-    yearly = study.archive.table("cover_yearly").withColumn("map_year", F.year("map_date"))
-    coarse = prefilter(yearly, points, coarse_key).groupBy(*coarse_key).agg(F.expr("max(lc_type1) AS lc_type1"))
-    scenes = prefilter(study.archive.table("cover_scenes").where(regions.in_any_season("acq_ts")), points, ["gx", "gy"])
-    fine = (
-        regions.with_season(scenes.withColumn("region", F.explode(regions.name_array())))
-        .where(in_season("acq_ts"))
-        .groupBy(*fine_key)
-        .agg(F.expr("max(label) AS label"), F.expr("max(crops) AS crops"))
-    )
-    verdicts = ", ".join(f"'{name}', int({says_cropland})" for name, says_cropland in EXISTING_MAPS.items())
-    classified = lookup(lookup(points, coarse, coarse_key, "left"), fine, fine_key, "left").selectExpr(
-        "region", "target", f"stack({len(EXISTING_MAPS)}, {verdicts}) AS (map_name, classification)"
-    )
-    return error_matrices(classified, regions.table().withColumn("map_name", F.explode(F.lit(list(EXISTING_MAPS)))))
+    """The error matrix of every region and existing map. A map skips the points for which it has no value."""
+    points = study.regions.with_season(study.labelled_points)
+    sampled = lookup(_with_yearly_class(points, study), _scene_cover_under(points, study), REGION_CELL, "left")
+    verdicts = [F.expr(says_cropland).cast("int").alias(name) for name, says_cropland in EXISTING_MAPS.items()]
+    classified = sampled.unpivot(["region", "target"], verdicts, "map_name", "classification")
+    groups = study.regions.table().withColumn("map_name", F.explode(F.lit(list(EXISTING_MAPS))))
+    return error_matrices(classified, groups)
+
+
+def _with_yearly_class(points: DataFrame, study: Study) -> DataFrame:
+    """Add `lc_type1` from the map of the year in which the point's season ends."""
+    key = ["map_year", "cx", "cy"]
+    points = points.withColumns({**coarse_cell_of_cell(), "map_year": F.year("end_date")})
+    maps = study.archive.table("cover_yearly").withColumn("map_year", F.year("map_date"))
+    return lookup(points, prefilter(maps, points, key).select(*key, "lc_type1").distinct(), key, "left")
+
+
+def _scene_cover_under(points: DataFrame, study: Study) -> DataFrame:
+    """Per region and cell of the points: the largest `label` and the largest `crops` in the region's season."""
+    largest = F.max("label").alias("label"), F.max("crops").alias("crops")
+    scenes = prefilter(study.archive.table("cover_scenes").where(study.regions.in_any_season("acq_ts")), points, CELL)
+    days = scenes.groupBy(*CELL, F.col("acq_ts").cast("date").alias("day")).agg(*largest)
+    in_regions = study.regions.with_season(days.join(points.select(*REGION_CELL).distinct(), list(CELL)))
+    return in_regions.where(in_season("day")).groupBy(*REGION_CELL).agg(*largest)

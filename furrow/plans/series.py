@@ -18,7 +18,7 @@ def point_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled point in a region its three index series: one value per interval, with gaps left null."""
     study = Study.open(spark, data_dir)
     points = study.place(study.archive.table("label_points").distinct()).where("region IS NOT NULL")
-    composites = interval_medians(surface_intervals(study).select(INDICES).under(points, REGION_CELL))
+    composites = interval_medians(surface_intervals(study).select(INDICES).under(points))
     series = with_series(study.regions.with_season(points), composites, INDICES, Intervals())
     return series.select("id", "region", "target", *INDICES)
 
@@ -31,7 +31,7 @@ def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.open(spark, data_dir)
     points = study.labelled_points
     signature = ["region", "interval_start", "target", "layer"]
-    composites = interval_medians(surface_intervals(study).under(points, REGION_CELL))
+    composites = interval_medians(surface_intervals(study).under(points))
     weights = points.groupBy(*REGION_CELL, "target").agg(F.expr("count(*) AS weight"))
     sampled = stage(composites.join(weights, list(REGION_CELL)).drop("gx", "gy", "n_obs"))
     values = layer_values(sampled, LAYERS, ["region", "interval_start", "target", "weight"])

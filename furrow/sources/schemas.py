@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred at read time."""
 
+from collections.abc import Iterable
+
 from furrow.settings import RAW_BANDS
 
 TABLE_SCHEMAS = {
@@ -31,3 +33,8 @@ TABLE_SCHEMAS = {
     "request_points": "id string, lat double, lon double, request_ts timestamp_ntz",
     "point_lines": "file_name string, line_no bigint, line string",
 }
+
+
+def doubles(names: Iterable[str]) -> str:
+    """The part of a schema that declares a column of doubles for each name."""
+    return ", ".join(f"{name} double" for name in names)

@@ -26,9 +26,13 @@ class Table:
     schema: str
     partition_by: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not exists(self.spark, self.path):
+        if not self.exists():
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.columns)
 
@@ -41,11 +45,15 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._write(rows, "static")
 
+    def partition(self, value: str) -> Self:
+        """The rows with one value of the first partition column, as a table of their own without that column."""
+        column, *inner = self.partition_by
+        schema = StructType([field for field in StructType.fromDDL(self.schema) if field.name != column]).toDDL()
+        return replace(self, path=f"{self.path}/{column}={folder_name(value)}", schema=schema, partition_by=inner)
+
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows` the content for one value of the first partition column, and leave all others alone."""
-        column, *inner = self.partition_by
-        part = replace(self, path=f"{self.path}/{column}={folder_name(value)}", partition_by=inner)
-        part.replace(rows.drop(column))
+        self.partition(value).replace(rows.drop(self.partition_by[0]))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows with the same key. Only their partitions are rewritten.
@@ -55,7 +63,7 @@ class Table:
         row is ever lost.
         """
         self.recover()
-        if not exists(self.spark, self.path):
+        if not self.exists():
             self.replace(changes)
             return
         changes = stage(changes)

@@ -4,7 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ log = logging.getLogger(__name__)
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,14 +44,32 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return that table.
+    """Compute `rows` once, into a new scratch table, and return that table.
 
     The table survives the loss of executors and cuts the lineage. It also tells the planner the true size of the
-    rows, so that a later join broadcasts them only if they really are small. It goes when the application ends.
+    rows, so that a later join broadcasts them only if they really are small. It is removed at the end of the
+    surrounding `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
-    file_system, location = locate(spark, path)
-    file_system.deleteOnExit(location)
+    if (scope := _staged_in_scope.get(None)) is not None:
+        scope.append(path)
+    else:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove the scratch tables that this thread staged in the block, so that loops do not pile them up."""
+    paths: list[str] = []
+    token = _staged_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in paths:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)

@@ -7,9 +7,11 @@ what has been seen lies in partitioned tables, of which a batch reads only the p
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.operators.joins import prefilter
 from furrow.sources.tables import Table, in_partitions_of
-from furrow.sources.workspace import stage
+from furrow.sources.workspace import scratch_scope, stage
 
 FILES_PER_BATCH = 10_000
 
@@ -19,7 +21,12 @@ def process_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int]
 
     After a stop the last batch comes again, with the same rows and the same id, so handling it must be repeatable.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+
+    def handle_and_tidy_up(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle_batch(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy_up).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -30,8 +37,9 @@ def process_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int]
 class Ledger:
     """A table that holds each key once, however often and however far apart its rows arrive.
 
-    Every batch owns a folder, which it replaces when it is repeated. The key must determine the column `partition`.
-    The table belongs to its stream's checkpoint, and the two must be kept or given up together.
+    Every batch owns a folder, which it replaces when it is repeated. The key begins with its coarsest column, and
+    must determine the column `partition`. The table belongs to its stream's checkpoint, and the two must be kept or
+    given up together.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str) -> None:
@@ -39,20 +47,28 @@ class Ledger:
         self._key = list(key)
         self._partition = partition
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store those of a batch's `rows` that no earlier batch brought, and return them."""
-        fresh = rows.selectExpr(*self._table.columns[:-1]).distinct()
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store those of a batch's different `rows` that no earlier batch brought."""
+        fresh = rows.select(*self._table.columns[:-1])
         if batch_id > 0:
             fresh = stage(fresh)
-            earlier = self._table.read().where(f"batch_id < {batch_id}")
-            fresh = fresh.join(earlier.where(in_partitions_of(fresh, [self._partition])), self._key, "left_anti")
+            groups = stage(fresh.select(self._key[0], self._partition).distinct())
+            earlier = self._near(groups, self._key[:1]).where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(earlier, self._key, "anti")
         self._table.replace_partition(str(batch_id), fresh)
-        return self._table.read().where(f"batch_id = {batch_id}").drop("batch_id")
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._table.read().drop("batch_id")
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into."""
-        return self.read().where(in_partitions_of(rows, [self._partition]))
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._table.partition(str(batch_id)).read()
+
+    def groups_changed_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
+        """All rows of at least those groups to which the latest batch added a row. A group lies in one partition."""
+        added = self.added_by(batch_id)
+        return self._near(added, group).drop("batch_id") if batch_id > 0 else added
+
+    def _near(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        return prefilter(self._table.read().where(in_partitions_of(rows, [self._partition])), rows, group)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.functions.grid import CELL, zone_of_cell
 from furrow.operators.cover import cropland_changes
-from furrow.operators.joins import prefilter
 from furrow.settings import ZONE_DEGREES
 from furrow.sources.archive import Archive
 from furrow.sources.tables import Table
@@ -30,10 +29,10 @@ def stream_cover_changes(
     changes = Table(spark, path, _CHANGES_SCHEMA, ["zone"])
 
     def recount_touched_cells(labels: DataFrame, batch_id: int) -> None:
-        fresh = history.add(labels, batch_id)
-        histories = prefilter(history.read_around(fresh), fresh, CELL)
+        history.add(labels.distinct().withColumn("zone", zone), batch_id)
+        histories = history.groups_changed_by(batch_id, CELL)
         changes.upsert(cropland_changes(histories).withColumn("zone", zone), CELL)
 
     labels = Archive(spark, data_dir).stream("cover_scenes", files_per_batch).where("label IS NOT NULL")
-    process_available(labels.drop("crops").withColumn("zone", zone), recount_touched_cells, f"{path}.checkpoint")
+    process_available(labels.drop("crops"), recount_touched_cells, f"{path}.checkpoint")
     return changes.read().drop("zone")

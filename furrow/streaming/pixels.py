@@ -4,13 +4,12 @@ Each call takes in the files that are new since the last call with the same `out
 table: a scene must be listed before its pixels arrive.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.grid import CELL, zone_of_cell
 from furrow.functions.periods import Intervals, month_start
+from furrow.functions.spectral import SURFACE_DEFINITIONS
 from furrow.operators.collection import Collection
 from furrow.operators.composites import latest_observation
 from furrow.operators.joins import prefilter
@@ -18,18 +17,20 @@ from furrow.operators.scenes import in_intervals
 from furrow.plans.study import Study, clear_scenes
 from furrow.settings import LAYERS, ZONE_DEGREES
 from furrow.sources.archive import Archive
+from furrow.sources.schemas import doubles
 from furrow.sources.tables import Table, in_partitions_of
 from furrow.sources.workspace import output_folder, stage
 from furrow.streaming.batches import FILES_PER_BATCH, Ledger, process_available
 
-_OBSERVATION = ["scene_id", "gx", "gy"]
+_OBSERVATION = ["scene_id", *CELL]
 _OBSERVATION_SCHEMA = "scene_id bigint, gx bigint, gy bigint"
-_COLLECTION_SCHEMA = ", ".join(
-    [_OBSERVATION_SCHEMA, "acq_ts timestamp_ntz", *(f"{layer} double" for layer in LAYERS), "acq_month date"]
-)
+_COLLECTION_SCHEMA = f"{_OBSERVATION_SCHEMA}, acq_ts timestamp_ntz, {doubles(LAYERS)}, acq_month date"
 _MOSAIC_SCHEMA = "gx bigint, gy bigint, scene_id bigint, acq_ts timestamp_ntz, ndvi double, zone string"
 _TILE_INTERVAL = ["region", "tile_id", "interval_start"]
 _TILE_INTERVAL_SCHEMA = "region string, tile_id bigint, interval_start date"
+_VALUE_SCHEMA = f"{_TILE_INTERVAL_SCHEMA}, {_OBSERVATION_SCHEMA}, ndvi double"
+_SUBTOTAL_SCHEMA = f"{_TILE_INTERVAL_SCHEMA}, n_obs bigint, sum_ndvi double, max_ndvi double, batch_id bigint"
+_FIGURE_SCHEMA = f"{_TILE_INTERVAL_SCHEMA}, n_obs bigint, mean_ndvi double, max_ndvi double"
 
 
 def stream_pixel_ingest(
@@ -41,9 +42,12 @@ def stream_pixel_ingest(
     """
     archive, path = Archive(spark, data_dir), f"{output_folder(spark, out_dir)}/collection"
     collection = Ledger(spark, path, _COLLECTION_SCHEMA, _OBSERVATION, "acq_month")
-    arriving = Collection.surface(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive))
-    observations = arriving.observations(["acq_ts"]).withColumn("acq_month", month_start("acq_ts"))
-    process_available(observations, collection.add, f"{path}.checkpoint")
+
+    def add_observations(pixels: DataFrame, batch_id: int) -> None:
+        observations = Collection.surface(pixels, clear_scenes(archive)).distinct_observations(["acq_ts"])
+        collection.add(observations.withColumn("acq_month", month_start("acq_ts")), batch_id)
+
+    process_available(archive.stream("pixel_obs", files_per_batch), add_observations, f"{path}.checkpoint")
     figures = ["count(*) AS n_obs", "count(ndvi) AS n_ndvi", "avg(ndvi) AS mean_ndvi", "max(evi) AS max_evi"]
     return collection.read().groupBy("scene_id").agg(*map(F.expr, figures))
 
@@ -54,11 +58,11 @@ def stream_latest_mosaic(
     """Keep each cell's latest clear NDVI in the table `latest_mosaic`. An older scene never replaces a newer one."""
     archive = Archive(spark, data_dir)
     mosaic = Table(spark, f"{output_folder(spark, out_dir)}/latest_mosaic", _MOSAIC_SCHEMA, ["zone"])
-    arriving = Collection.surface(archive.stream("pixel_obs", files_per_batch), clear_scenes(archive)).known("ndvi")
 
     def upsert_newer_cells(pixels: DataFrame, batch_id: int) -> None:
-        latest = latest_observation(replace(arriving, pixels=pixels)).withColumn("zone", zone_of_cell(ZONE_DEGREES))
-        if batch_id > 0:
+        arriving = Collection.surface(pixels, clear_scenes(archive)).known("ndvi")
+        latest = latest_observation(arriving).withColumn("zone", zone_of_cell(ZONE_DEGREES))
+        if mosaic.exists():
             mosaic.recover()
             latest = stage(latest)
             stored = mosaic.read().where(in_partitions_of(latest, ["zone"]))
@@ -66,7 +70,7 @@ def stream_latest_mosaic(
             latest = compared.where("shown IS NULL OR struct(acq_ts, scene_id) > shown").drop("shown")
         mosaic.upsert(latest, CELL)
 
-    process_available(arriving.digital_numbers(["acq_ts"]), upsert_newer_cells, f"{mosaic.path}.checkpoint")
+    process_available(_pixels_for_ndvi(archive, files_per_batch), upsert_newer_cells, f"{mosaic.path}.checkpoint")
     return mosaic.read().drop("zone")
 
 
@@ -75,25 +79,40 @@ def stream_interval_ndvi(
 ) -> DataFrame:
     """Keep the count, mean and maximum of NDVI per region, tile and interval in the table `interval_ndvi`.
 
-    Late pixels revise the figures of their own interval, which are taken anew from the values seen so far.
+    Every batch stores subtotals of the observations that are new in it. Late pixels thus revise the figures of their
+    own interval, without the earlier pixels being added up again.
     """
     study, path = Study.open(spark, data_dir), f"{output_folder(spark, out_dir)}/interval_ndvi"
-    value_schema = f"{_TILE_INTERVAL_SCHEMA}, {_OBSERVATION_SCHEMA}, ndvi double"
-    values = Ledger(spark, f"{path}.values", value_schema, ["region", *_OBSERVATION], "interval_start")
-    figure_schema = f"{_TILE_INTERVAL_SCHEMA}, n_obs bigint, mean_ndvi double, max_ndvi double"
-    figures = Table(spark, path, figure_schema, ["region"])
-
-    def revise_figures(observations: DataFrame, batch_id: int) -> None:
-        fresh = values.add(observations, batch_id)
-        touched = stage(fresh.select(*_TILE_INTERVAL).distinct())
-        revised = (
-            prefilter(values.read_around(touched), touched, _TILE_INTERVAL)
-            .groupBy(*_TILE_INTERVAL)
-            .agg(*map(F.expr, ["count(*) AS n_obs", "avg(ndvi) AS mean_ndvi", "max(ndvi) AS max_ndvi"]))
-        )
-        figures.upsert(revised, _TILE_INTERVAL)
-
     scenes = in_intervals(study.usable_scenes, Intervals())
-    arriving = Collection.surface(study.archive.stream("pixel_obs", files_per_batch), scenes).known("ndvi")
-    process_available(arriving.observations(_TILE_INTERVAL), revise_figures, f"{path}.checkpoint")
+    values = Ledger(spark, f"{path}.values", _VALUE_SCHEMA, [*_OBSERVATION, "region"], "interval_start")
+    subtotals = Table(spark, f"{path}.subtotals", _SUBTOTAL_SCHEMA, ["batch_id"])
+    figures = Table(spark, path, _FIGURE_SCHEMA, ["region"])
+
+    def revise_figures(pixels: DataFrame, batch_id: int) -> None:
+        values.add(Collection.surface(pixels, scenes).known("ndvi").distinct_observations(_TILE_INTERVAL), batch_id)
+        own = subtotals.partition(str(batch_id))
+        own.replace(_ndvi_subtotals(values.added_by(batch_id)))
+        figures.upsert(_ndvi_figures(prefilter(subtotals.read(), own.read(), _TILE_INTERVAL)), _TILE_INTERVAL)
+
+    process_available(_pixels_for_ndvi(study.archive, files_per_batch), revise_figures, f"{path}.checkpoint")
     return figures.read()
+
+
+def _pixels_for_ndvi(archive: Archive, files_per_batch: int) -> DataFrame:
+    """Spark cannot see which columns a batch function uses, so the stream itself leaves the others unread."""
+    pixels = archive.stream("pixel_obs", files_per_batch)
+    return pixels.select(*_OBSERVATION, "qa60", *SURFACE_DEFINITIONS["ndvi"].bands)
+
+
+def _ndvi_subtotals(observations: DataFrame) -> DataFrame:
+    return observations.groupBy(*_TILE_INTERVAL).agg(
+        F.count("*").alias("n_obs"), F.sum("ndvi").alias("sum_ndvi"), F.max("ndvi").alias("max_ndvi")
+    )
+
+
+def _ndvi_figures(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy(*_TILE_INTERVAL).agg(
+        F.sum("n_obs").alias("n_obs"),
+        (F.sum("sum_ndvi") / F.sum("n_obs")).alias("mean_ndvi"),
+        F.max("max_ndvi").alias("max_ndvi"),
+    )

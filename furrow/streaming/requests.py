@@ -14,11 +14,12 @@ from furrow.operators.points import sample_image
 from furrow.plans.features import seasonal_features
 from furrow.plans.study import Study
 from furrow.settings import MODEL_FEATURES
+from furrow.sources.schemas import doubles
 from furrow.sources.tables import Table, store
 from furrow.sources.workspace import output_folder, stage
 from furrow.streaming.batches import FILES_PER_BATCH, Ledger, process_available
 
-_FEATURE_SCHEMA = ", ".join(["region string, gx bigint, gy bigint", *(f"{name} double" for name in MODEL_FEATURES)])
+_FEATURE_SCHEMA = f"region string, gx bigint, gy bigint, {doubles(MODEL_FEATURES)}"
 _ANSWER_SCHEMA = "id string, request_ts timestamp_ntz, region string, prediction int, request_day date"
 
 

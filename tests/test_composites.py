@@ -53,7 +53,7 @@ def test_every_way_to_the_median_gives_the_same_image(spark, max_stack):
     rng = random.Random(6)
     depths = {0: 300, 1: 21, **{gx: rng.randint(1, 20) for gx in range(2, 60)}}
     rows = [
-        (scene, gx, 0, rng.choice([None, rng.random(), 0.5]), None if gx < 3 else rng.randint(0, 9))
+        (scene, gx, 300 * gx, rng.choice([None, rng.random(), 0.5]), None if gx < 3 else rng.randint(0, 9))
         for gx, depth in depths.items()
         for scene in range(depth)
     ]
@@ -64,7 +64,7 @@ def test_every_way_to_the_median_gives_the_same_image(spark, max_stack):
         return statistics.median(known) if known else None
 
     image = composites.median(collection_of(observations, 2000), max_stack=max_stack)
-    assert tuples(image) == [(gx, 0, depth, median(gx, 3), median(gx, 4)) for gx, depth in depths.items()]
+    assert tuples(image) == [(gx, 300 * gx, depth, median(gx, 3), median(gx, 4)) for gx, depth in depths.items()]
 
 
 def test_each_layer_is_reduced_on_its_own(spark):

@@ -11,6 +11,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from furrow.operators.sampling import sample_per_stratum
+from furrow.plans.features import balanced_training_matrix
+from furrow.plans.features_sql import TRAINING_MATRIX_SQL
 from furrow.plans.landcover import cover_sample_path, landcover_sample_export, stratified_cover_sample
 from furrow.plans.landcover_sql import SAMPLE_CANDIDATES_SQL
 from furrow.plans.points import sample_by_class, train_test_split
@@ -96,3 +98,12 @@ def test_the_split_is_uniform_within_each_class(spark, data_dir):
     assert ((points.random < 0.8) == (points.split == "train")).all()
     for draws in [points.random, *(group.random for _, group in points.groupby("target", dropna=False))]:
         assert np.abs(np.sort(draws) - np.linspace(0, 1, len(draws))).max() <= 2.5 / math.sqrt(len(draws))
+
+
+def test_the_balanced_matrix_holds_the_training_rows_of_the_sample(spark, awkward_dir):
+    drawn = {row.id for row in sample_by_class(spark, awkward_dir, size=40).collect()}
+    splits = {row.id: row.split for row in train_test_split(spark, awkward_dir).collect()}
+    rows = [row for row in run_sql(TRAINING_MATRIX_SQL, awkward_dir).to_pylist() if row["id"] in drawn]
+    expected = sorted((*row.values(), splits[row["id"]]) for row in rows)
+    assert 0 < len(expected) < len(drawn)
+    assert tuples(balanced_training_matrix(spark, awkward_dir, size=40)) == expected
