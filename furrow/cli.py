@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+import furrow
 from furrow.models.learners import ALL_LEARNERS, Learner
 from furrow.plans import (
     catalog,
@@ -86,7 +87,7 @@ _OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, with the job's docstring as its help and the job's keyword parameters as options."""
-    parser = argparse.ArgumentParser(prog="furrow", description="Satellite composites, training data and cropland maps.")
+    parser = argparse.ArgumentParser(prog="furrow", description=furrow.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)

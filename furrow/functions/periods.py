@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrow.settings import INTERVAL_DAYS
+from furrow.settings import GAP_DAYS, INTERVAL_DAYS
 
 _DAY_OF_SEASON = "datediff(CAST(acq_ts AS DATE), start_date)"
 
@@ -28,7 +28,7 @@ class Intervals:
     """
 
     days: int = INTERVAL_DAYS
-    gap_days: int = 1
+    gap_days: int = GAP_DAYS
 
     def __post_init__(self) -> None:
         if self.days < 1 or self.gap_days < 0:

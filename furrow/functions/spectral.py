@@ -13,6 +13,7 @@ from furrow.settings import BANDS, RAW_BANDS, REFLECTANCE_SCALE
 # Flags of the quality band `qa60`.
 THICK_CLOUD = 1 << 10
 THIN_CLOUD = 1 << 11
+CLOUD_STATES = ("thick", "thin", "unknown", "unmasked")
 
 
 def is_cloud_free() -> Column:
@@ -21,7 +22,7 @@ def is_cloud_free() -> Column:
 
 
 def cloud_state() -> Column:
-    """What the flags say about a pixel: 'unknown', 'thick', 'thin' or 'unmasked'. Thick cloud wins over thin."""
+    """What the flags say about a pixel, as one of `CLOUD_STATES`. Thick cloud wins over thin."""
     return (
         F.when(F.isnull("qa60"), "unknown")
         .when(_has_flag(THICK_CLOUD), "thick")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.grid import CELL, block_of_cell
 from furrow.functions.spectral import Layer
 from furrow.operators.collection import Collection
-from furrow.operators.medians import weighted_medians
+from furrow.operators.quantiles import weighted_medians
 from furrow.operators.scenes import scenes_in_deep_stacks
 from furrow.sources.workspace import stage
 

@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size, without gathering a group in one task."""
+"""Exact medians and estimated percentiles of groups of any size, without gathering a group in one task."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,9 @@ from furrow.sources.workspace import stage
 
 MAX_VALUES_PER_TASK = 100_000
 _BUCKETS = 4096
+# Sketches of this size are off by less than 0.02% in rank, 99 times in 100.
+_SKETCH_SIZE = 16_384
+_SKETCH_LANES = 256
 
 # The ends of the range get buckets of their own, so every pass makes progress, also on infinite values.
 _BUCKET_OF_VALUE = f"""
@@ -33,6 +36,27 @@ def weighted_medians(values: DataFrame, by: Sequence[str], max_values: int = MAX
     return _narrow(values, search, by, "value").groupBy(*by).agg(F.expr("(min(low) + max(low)) / 2 AS median"))
 
 
+def approximate_percentiles(
+    rows: DataFrame, layers: Sequence[str], by: Sequence[str], percentiles: Sequence[int]
+) -> DataFrame:
+    """Per group and `layer` with any value: the exact `n_values`, and an estimate `p<NN>` for each percentile.
+
+    The tasks' sketches are merged in lanes first, so that no task has to merge them all.
+    """
+    in_lanes = rows.withColumn("lane", F.spark_partition_id() % _SKETCH_LANES).groupBy(*by, "lane")
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_double("sketch", shares)
+    return (
+        in_lanes.agg(*(F.kll_sketch_agg_double(layer, _SKETCH_SIZE).alias(layer) for layer in layers))
+        .unpivot(list(by), list(layers), "layer", "sketch")
+        .groupBy(*by, "layer")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where("n_values > 0")
+        .select(*by, "layer", "n_values", *(estimates[i].alias(f"p{p:02}") for i, p in enumerate(percentiles)))
+    )
+
+
 def _describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     figures = ["sum(weight) AS total", "count(*) AS n_rows", "min(value) AS low", "max(value) AS high"]
     return values.groupBy(*by).agg(*map(F.expr, figures))

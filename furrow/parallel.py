@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping all executors busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """The number of tasks for a step whose work is far greater than its input suggests."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `work` on each item from its own thread, and return the results in the items' order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.functions.periods import Intervals, month_start
 from furrow.operators.scenes import in_collection, in_intervals, least_cloudy
 from furrow.plans.study import Study, clear_scenes
-from furrow.settings import INTERVAL_DAYS, MAX_CLOUD_PCT
+from furrow.settings import GAP_DAYS, INTERVAL_DAYS, MAX_CLOUD_PCT
 from furrow.sources.archive import Archive
 
 
@@ -57,9 +57,11 @@ def least_cloudy_scenes(
     return ranked.select("region", "interval_start", "cloud_rank", "scene_id", "acq_ts", "cloud_pct")
 
 
-def interval_calendar(spark: SparkSession, data_dir: str, *, interval_days: int = INTERVAL_DAYS) -> DataFrame:
+def interval_calendar(
+    spark: SparkSession, data_dir: str, *, interval_days: int = INTERVAL_DAYS, gap_days: int = GAP_DAYS
+) -> DataFrame:
     """Lay out each region's intervals, with the usable scenes in each and those lost on the unused day after it."""
-    study, intervals = Study.open(spark, data_dir), Intervals(interval_days)
+    study, intervals = Study.open(spark, data_dir), Intervals(interval_days, gap_days)
     counts = (
         study.regions.join_scenes(clear_scenes(study.archive).drop("tile_id", "ingest_ts", "cloud_pct"))
         .withColumns({"interval_start": intervals.start_for_scene(), "is_used": intervals.covers_scene()})

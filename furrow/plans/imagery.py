@@ -1,14 +1,16 @@
 """Jobs that prepare and inspect pixels, one observation at a time."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.periods import month_start
-from furrow.functions.spectral import cloud_state
 from furrow.operators.chips import distinct_chips, evaluate_formulas, unpack_chips
+from furrow.operators.inspection import approximate_coverage, band_statistics, cloud_counts
+from furrow.operators.quantiles import approximate_percentiles
 from furrow.plans.study import Study, surface_archive
 from furrow.settings import BANDS, INDICES, LAYERS, RAW_BANDS, STORED_BANDS
 from furrow.sources.archive import Archive
@@ -22,9 +24,7 @@ DEFAULT_FORMULAS = MappingProxyType(
         "ndwi": "(B8 - B11) / (B8 + B11)",
     }
 )
-_PERCENTILES = (2, 25, 50, 75, 98)
-_PERCENTILE_ACCURACY = 4000
-_CELL_SKETCH_BITS = 15
+PERCENTILES = (2, 25, 50, 75, 98)
 
 
 def spectral_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,11 @@ def band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     surface = archive.table("pixel_obs").drop("tile_id", "qa60").distinct()
     raw = unpack_chips(distinct_chips(archive.table("raw_chips")), RAW_BANDS)
-    return _profile(surface, "surface", STORED_BANDS).unionByName(_profile(raw, "raw", RAW_BANDS))
+    profiles = [
+        band_statistics(pixels, bands).select(F.lit(collection).alias("collection"), "*")
+        for collection, pixels, bands in [("surface", surface, STORED_BANDS), ("raw", raw, RAW_BANDS)]
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def scene_cloud_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,69 +75,26 @@ def scene_cloud_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     `status` is 'no_pixels' for a catalog row without pixels, 'unlisted' for pixels without a catalog row, else 'ok'.
     """
     archive = Archive(spark, data_dir)
-    states = ("thick", "thin", "unknown", "unmasked")
-    counts = (
-        archive.table("pixel_obs")
-        .select("scene_id", "gx", "gy", "qa60")
-        .distinct()
-        .withColumn("state", cloud_state())
-        .groupBy("scene_id")
-        .agg(F.expr("count(*) AS n_pixels"), *(F.expr(f"count_if(state = '{state}') AS n_{state}") for state in states))
-    )
     listed = archive.table("scenes").where("collection = 'surface'")
-    return listed.join(counts, "scene_id", "full").selectExpr(
-        "scene_id",
-        "CASE WHEN collection IS NULL THEN 'unlisted' WHEN n_pixels IS NULL THEN 'no_pixels' ELSE 'ok' END AS status",
-        "cloud_pct",
-        *(f"coalesce(n_{name}, 0) AS n_{name}" for name in ("pixels", *states)),
+    counts = cloud_counts(archive.table("pixel_obs"))
+    count_names = counts.drop("scene_id").columns
+    status = F.when(F.isnull("collection"), "unlisted").when(F.isnull("n_pixels"), "no_pixels").otherwise("ok")
+    return (
+        listed.join(counts, "scene_id", "full")
+        .select("scene_id", status.alias("status"), "cloud_pct", *count_names)
+        .fillna(0, count_names)
     )
 
 
-def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_band_percentiles(
+    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimate percentiles of every layer per region, within 0.1% in rank, to compare regions and stretch displays."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in _PERCENTILES)
-    sketches = ", ".join(
-        f"""struct('{layer}' AS layer, count({layer}) AS n_values,
-                   approx_percentile({layer}, array({shares}), {_PERCENTILE_ACCURACY}) AS estimates)"""
-        for layer in LAYERS
-    )
-    return (
-        Study.open(spark, data_dir)
-        .collection()
-        .distinct_observations(["region"])
-        .groupBy("region")
-        .agg(F.expr(f"array({sketches}) AS layers"))
-        .selectExpr("region", "inline(layers)")
-        .where("n_values > 0")
-        .selectExpr("region", "layer", "n_values", *(f"estimates[{i}] AS p{p:02}" for i, p in enumerate(_PERCENTILES)))
-    )
+    observations = Study.open(spark, data_dir).collection().distinct_observations(["region"])
+    return approximate_percentiles(observations, LAYERS, ["region"], percentiles)
 
 
 def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different cells got a clear view in each month, and in all months up to it.
-
-    Cells are counted in mergeable sketches, so no pixel is shuffled, and the running total sees one row per month.
-    """
-    months = (
-        surface_archive(Archive(spark, data_dir))
-        .pixels.withColumn("month_start", month_start("acq_ts"))
-        .groupBy("month_start", "scene_id")
-        .agg(F.expr(f"hll_sketch_agg(xxhash64(gx, gy), {_CELL_SKETCH_BITS}) AS cells"))
-        .groupBy("month_start")
-        .agg(F.expr("count(*) AS n_scenes"), F.expr("hll_union_agg(cells) AS cells"))
-    )
-    return months.selectExpr(
-        "month_start",
-        "n_scenes",
-        "hll_sketch_estimate(cells) AS n_cells",
-        "hll_sketch_estimate(hll_union_agg(cells) OVER (ORDER BY month_start)) AS n_cells_to_date",
-    )
-
-
-def _profile(pixels: DataFrame, collection: str, bands: Sequence[str]) -> DataFrame:
-    profiles = ", ".join(
-        f"""struct('{band}' AS band, count({band}) AS n_values, count(*) - count({band}) AS n_masked,
-                   min({band}) AS min_value, max({band}) AS max_value, avg({band}) AS mean_value)"""
-        for band in bands
-    )
-    return pixels.selectExpr(f"array({profiles}) AS bands").selectExpr(f"'{collection}' AS collection", "inline(bands)")
+    """Estimate how many different cells got a clear view in each month, and in all months up to it."""
+    pixels = surface_archive(Archive(spark, data_dir)).pixels
+    return approximate_coverage(pixels.withColumn("month_start", month_start("acq_ts")), "month_start")

@@ -9,7 +9,6 @@ from furrow.operators.joins import lookup
 from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
 from furrow.plans.study import Study, surface_archive
-from furrow.settings import LAYERS
 from furrow.sources.archive import Archive
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.functions.grid import REGION_CELL
 from furrow.functions.periods import Intervals
 from furrow.operators.composites import layer_values
-from furrow.operators.medians import weighted_medians
+from furrow.operators.quantiles import weighted_medians
 from furrow.operators.series import carry_forward, growth_cycles, with_series
 from furrow.plans.intervals import interval_medians, surface_intervals
 from furrow.plans.study import Study

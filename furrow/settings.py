@@ -23,6 +23,7 @@ SCENE_CROP_CLASS = 4
 
 # Compositing and patches.
 INTERVAL_DAYS = 15
+GAP_DAYS = 1
 PATCH_RADIUS = 16
 
 # Stored rasters that are updated in place are partitioned into square zones of this size.

@@ -43,6 +43,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
+        self.recover()
         self._write(rows, "static")
 
     def partition(self, value: str) -> Self:
@@ -70,13 +71,16 @@ class Table:
         kept = self.read().where(in_partitions_of(changes, self.partition_by)).join(changes, list(key), "left_anti")
         self._pending.replace(kept.unionByName(changes))
         write_note(self.spark, self._state_path, _PUBLISHING)
-        self.recover()
+        self._swap_in_pending()
 
     def recover(self) -> None:
         """Finish an upsert that has not swapped in all its partitions yet."""
         if read_note(self.spark, self._state_path) == _PUBLISHING:
-            self._write(self._pending.read(), "dynamic")
-            write_note(self.spark, self._state_path, _IDLE)
+            self._swap_in_pending()
+
+    def _swap_in_pending(self) -> None:
+        self._write(self._pending.read(), "dynamic")
+        write_note(self.spark, self._state_path, _IDLE)
 
     @property
     def _pending(self) -> Self:

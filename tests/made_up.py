@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 
 from furrow.settings import RAW_BANDS
 
-_TEXT, _INT, _LONG, _REAL, _DAY, _TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.date32(), pa.timestamp("us")
+_TEXT, _INT, _LONG, _REAL = pa.string(), pa.int32(), pa.int64(), pa.float64()
+_DAY, _TIME = pa.date32(), pa.timestamp("us")
 _RINGS = pa.list_(pa.list_(pa.struct({"lon": _REAL, "lat": _REAL})))
 _PROPS = pa.list_(pa.struct({"name": _TEXT, "value": _TEXT}))
 
@@ -44,7 +45,9 @@ SCHEMAS = {
     "pixel_obs": _schema(("scene_id tile_id gx gy", _LONG), ("b2 b3 b4 b8 b11 qa60", _INT)),
     "raw_chips": _schema(("scene_id gx0 gy0", _LONG), ("width height", _INT), (" ".join(RAW_BANDS), pa.list_(_INT))),
     "cover_yearly": _schema(("map_date", _DAY), ("cx cy", _LONG), ("lc_type1", _INT)),
-    "cover_scenes": _schema(("scene_id", _LONG), ("acq_ts", _TIME), ("gx gy", _LONG), ("label", _INT), ("crops", _REAL)),
+    "cover_scenes": _schema(
+        ("scene_id", _LONG), ("acq_ts", _TIME), ("gx gy", _LONG), ("label", _INT), ("crops", _REAL)
+    ),
     "terrain": _schema(("ex ey", _LONG), ("elevation", _INT)),
     "label_points": _schema(("id", _TEXT), ("lat lon", _REAL), ("target", _INT)),
     "extra_samples": _schema(("id", _TEXT), ("latitude longitude", _REAL), ("cropland", _INT), ("file_name", _TEXT)),
@@ -90,7 +93,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "scenes": scenes,
         "pixel_obs": _with_copies(rng, pixels),
         "raw_chips": _with_copies(rng, chips),
-        "cover_yearly": _with_copies(rng, [(date(y, 1, 1), *at, rng.choice([12, 12, 3, 16, None])) for y, *at in coarse]),
+        "cover_yearly": _with_copies(
+            rng, [(date(year, 1, 1), *at, rng.choice([12, 12, 3, 16, None])) for year, *at in coarse]
+        ),
         "cover_scenes": _with_copies(rng, _scene_cover(rng)),
         "terrain": [(*at, rng.choice([-20, 0, 800, None])) for at in itertools.product(range(-10, 10), repeat=2)],
         "label_points": _with_copies(rng, labels),
@@ -163,13 +168,17 @@ def _imagery(rng: random.Random) -> tuple[list[tuple], list[tuple], list[tuple]]
         west, south = rng.choice([-4, -2, 26, 50]), rng.randint(22, 26)
         scene_id = add_scene("raw", datetime(2022, 1, 1) + timedelta(days=day), None, west, south, 8, 8)
         for gx0, width, height in ((west, 7, 8), (west + 7, 1, 1)):
-            bands = [[rng.choice([None, 0, *rng.sample(range(5000), 8)]) for _ in range(width * height)] for _ in RAW_BANDS]
+            bands = [[_raw_value(rng) for _ in range(width * height)] for _ in RAW_BANDS]
             bands[rng.randrange(len(bands))] = None
             chips.append((scene_id, gx0, south, width, height, *bands))
     chips.append((998, -1, -1, 2, 3, *[None] * len(RAW_BANDS)))
     return scenes, pixels, chips
 
 
+def _raw_value(rng: random.Random) -> int | None:
+    return rng.choice([None, 0, *rng.sample(range(5000), 8)])
+
+
 def _scene_cover(rng: random.Random) -> list[tuple]:
     rows = []
     for scene_id, day in enumerate((70, 58, 59, 59, 59, 80, 100, 400)):
@@ -196,7 +205,8 @@ def _target(rng: random.Random, lat: float | None, lon: float | None) -> int | N
 
 def _lines(rng: random.Random) -> list[tuple]:
     good = [f"c{i},{rng.uniform(-0.001, 0.001)!r},{rng.uniform(-0.001, 0.001)!r},{i % 2}" for i in range(40)]
-    odd = ["", ",,,", "ID,Lat,Lon,Target", "a,1,2", "a,1,2,1,", '"a,b",1,2,1', ", +.0 ,\t0.,1.0\r", "a,NaN,0,1", "a,١,0,1"]
+    odd = ["", ",,,", "ID,Lat,Lon,Target", "a,1,2", "a,1,2,1,", '"a,b",1,2,1']
+    odd += [", +.0 ,\t0.,1.0\r", "a,NaN,0,1", "a,١,0,1"]
     odd += ["a,1e999,0,1", "a,9E+1,-180,-0", "a,0,0,2", "a,0,0,0.5", "a,.,0,1", "a,1d,0,1", "a,0,0,1\n", "a,0x1,0,1"]
     files = {"a.csv": good + good[:2], "b.csv": [*odd, f"a,{'1' * 50_000}x,0,1"], "only_header.csv": []}
     return [

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,16 +15,17 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_the_help_lists_every_job():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in cli.JOBS)
+def test_the_help_and_the_docs_list_every_job():
+    for text in (cli.build_parser().format_help(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()):
+        assert [name for name in cli.JOBS if name not in text] == []
 
 
 def test_keyword_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
     options = parse("raw_interval_composites --input in --start-date 2021-03-01 --interval-days 7 --indices".split())
     assert (options.start_date, options.interval_days, options.indices) == (date(2021, 3, 1), 7, [])
-    assert parse("train_region_models --input in --output out --learners cart svm".split()).learners == [Cart(), RadialSvm()]
+    options = parse("train_region_models --input in --output out --learners cart svm".split())
+    assert options.learners == [Cart(), RadialSvm()]
 
 
 def test_a_job_that_writes_needs_an_output_folder(capsys):

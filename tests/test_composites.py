@@ -11,7 +11,7 @@ import pytest
 from furrow.functions.spectral import Layer
 from furrow.operators import composites
 from furrow.operators.collection import Collection
-from furrow.operators.medians import weighted_medians
+from furrow.operators.quantiles import weighted_medians
 from furrow.plans.composites import approx_median_composite
 from furrow.plans.imagery import approx_band_percentiles, approx_monthly_coverage
 from furrow.plans.imagery_sql import REGION_COLLECTIONS_SQL, SPECTRAL_INDICES_SQL
@@ -24,7 +24,8 @@ ARCHIVES = pytest.mark.parametrize("archive", ["awkward_dir", "data_dir"])
 
 def collection_of(pixels, n_scenes):
     """A collection whose layers are the pixels' own columns, and whose scenes all lie on top of each other."""
-    scenes = pixels.sparkSession.range(n_scenes).selectExpr("id AS scene_id", "0D west", "0D south", ".1D east", ".1D north")
+    footprint = ["0D AS west", "0D AS south", "2D AS east", "2D AS north"]
+    scenes = pixels.sparkSession.range(n_scenes).selectExpr("id AS scene_id", *footprint)
     return Collection(scenes, pixels, {name: Layer((name,)) for name in "abc" if name in pixels.columns})
 
 
@@ -37,7 +38,8 @@ def test_weighted_medians_match_brute_force(spark, max_values):
         "all equal": [(0.1, 1)] * 50,
         "zeros": [(0.0, 1), (-0.0, 1)] * 5 + [(1.0, 9)],
         "one heavy value": [(0.3, 10_000), *((rng.random(), 1) for _ in range(500))],
-        "outliers": [(math.inf, 1), (-math.inf, 2), (1e12, 1), *((rng.gauss(0, 1), rng.randint(1, 3)) for _ in range(900))],
+        "outliers": [(math.inf, 1), (-math.inf, 2), (1e12, 1)]
+        + [(rng.gauss(0, 1), rng.randint(1, 3)) for _ in range(900)],
     }
     rows = [(name, value, weight) for name, entries in groups.items() for value, weight in entries]
     medians = weighted_medians(frame(spark, rows, "name string, value double, weight long"), ["name"], max_values)

@@ -24,7 +24,8 @@ def test_cells_and_blocks_go_down_for_negative_coordinates(spark):
     points = frame(spark, [(0.00001, -0.00001), (-90.0, 180.0)], "lat double, lon double")
     cells = points.withColumns(CELLS.cell_of_point())
     assert tuples(cells.select("gx", "gy", zone_of_cell(5))) == [(-1, 0, "-1_0"), (1800000, -900000, "36_-18")]
-    assert values(frame(spark, [(-4,), (-3,), (-1,), (2,), (3,)], "gx long"), block_number("gx", 3)) == [-2, -1, -1, 0, 1]
+    columns = frame(spark, [(-4,), (-3,), (-1,), (2,), (3,)], "gx long")
+    assert values(columns, block_number("gx", 3)) == [-2, -1, -1, 0, 1]
 
 
 @pytest.mark.parametrize("place", [(None, 0.0), (float("nan"), 0.0), (90.01, 0.0), (0.0, float("-inf"))])
@@ -83,7 +84,9 @@ def test_formulas_follow_real_arithmetic(spark, text, expected):
     assert values(bands, band_formula(text, {name: F.col(name) for name in bands.columns})) == [pytest.approx(expected)]
 
 
-@pytest.mark.parametrize("text", ["B8 + B99", "B8 ** 2", "B8 // 2", "abs(B8)", "B8 +", "", "B8.real", "True", "2j", "B8; 1"])
+@pytest.mark.parametrize(
+    "text", ["B8 + B99", "B8 ** 2", "B8 // 2", "abs(B8)", "B8 +", "", "B8.real", "True", "2j", "B8; 1"]
+)
 def test_other_formulas_are_refused(spark, text):
     with pytest.raises(ValueError, match="formula"):
         band_formula(text, {"b8": F.col("b8")})

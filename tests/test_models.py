@@ -25,7 +25,7 @@ def two_blobs(n_rows, seed=0):
 
 
 def rows_of(points, targets, region="r"):
-    return [(i, region, int(target), *point) for i, (point, target) in enumerate(zip(points.tolist(), targets, strict=True))]
+    return [(i, region, int(targets[i]), *point) for i, point in enumerate(points.tolist())]
 
 
 def awkward_sets():
@@ -66,7 +66,8 @@ def test_naive_bayes_log_odds_match_numpy(spark):
             variance = own.var(axis=0) + 1e-9 * points.var(axis=0).max()
             densities = -np.log(2 * np.pi * variance) / 2 - (points - own.mean(axis=0)) ** 2 / (2 * variance)
             scores.append(np.log(len(own) / len(points)) + densities.sum(axis=1))
-        np.testing.assert_allclose([(row[0] - row[1]) / 2 for row in found], scores[1] - scores[0], rtol=1e-8, err_msg=name)
+        log_odds = [(row[0] - row[1]) / 2 for row in found]
+        np.testing.assert_allclose(log_odds, scores[1] - scores[0], rtol=1e-8, err_msg=name)
 
 
 def test_degenerate_sets_have_no_rule_or_a_tie(spark):
@@ -81,7 +82,8 @@ def test_degenerate_sets_have_no_rule_or_a_tie(spark):
 
 def test_fourier_features_approximate_the_radial_kernel(spark):
     points = np.random.default_rng(1).normal(0, 0.5, (20, 4))
-    mapped = FourierFeatures.draw(MODEL_FEATURES, 0.95, 4000, 0).transform(frame(spark, rows_of(points, [0] * 20), SCHEMA))
+    waves = FourierFeatures.draw(MODEL_FEATURES, 0.95, 4000, 0)
+    mapped = waves.transform(frame(spark, rows_of(points, [0] * 20), SCHEMA))
     vectors = np.array([row[1] for row in tuples(mapped.select("id", vector_to_array("features")))])
     kernel = np.exp(-0.95 * ((points[:, None] - points) ** 2).sum(axis=2))
     np.testing.assert_allclose(vectors @ vectors.T, kernel, atol=0.05)
@@ -135,7 +137,8 @@ def test_loading_from_a_folder_without_models_fails(spark, tmp_path):
 
 def test_accuracy_figures_of_known_matrices(spark):
     huge = 10**12
-    matrices = frame(spark, [(20, 5, 10, 15), (7, 0, 0, 0), (0, 0, 0, 0), (huge, 0, 0, huge)], "n00 long, n01 long, n10 long, n11 long")
+    counts = [(20, 5, 10, 15), (7, 0, 0, 0), (0, 0, 0, 0), (huge, 0, 0, huge)]
+    matrices = frame(spark, counts, "n00 long, n01 long, n10 long, n11 long")
     assert with_accuracy(matrices).select(*FIGURES).collect() == [
         pytest.approx((0.7, 0.4, 0.8, 0.6, 2 / 3, 0.75)),
         (1.0, None, 1.0, None, 1.0, None),

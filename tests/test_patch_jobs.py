@@ -67,7 +67,8 @@ def test_record_files_hold_every_row_once_and_are_the_same_on_every_attempt(spar
     rows = frame(spark, [(i, [i / 4] * 40, [-1.0]) for i in range(100)], "id int, a array<float>, b array<float>")
     contents = []
     for partitions in (1, 7):
-        files = write_examples(rows.repartition(partitions), ["a", "b"], ["id"], str(tmp_path / "a b"), "x", 30).collect()
+        spread = rows.repartition(partitions)
+        files = write_examples(spread, ["a", "b"], ["id"], str(tmp_path / "a b"), "x", 30).collect()
         contents.append({path.name: path.read_bytes() for path in (tmp_path / "a b").iterdir()})
     assert contents[0] == contents[1]
     assert sorted(contents[0]) == [f"x-0000{shard}-of-00004.tfrecord.gz" for shard in range(4)]
@@ -132,3 +133,8 @@ def test_json_payloads_parse_to_the_patches(request, spark, archive):
         assert list(payload) == [layer.upper() for layer in LAYERS]
         patches = np.array([expected[row.id][layer] for layer in LAYERS], float)
         np.testing.assert_allclose(np.array(list(payload.values()), float), patches, rtol=1e-6)
+
+
+def test_the_export_takes_a_patch_size_and_a_train_share(spark, awkward_dir):
+    written = patch_dataset_export(spark, awkward_dir, radius=2, train_share=0.0).where("status = 'written'")
+    assert written.selectExpr("size(ndvi)", "split").distinct().collect() == [(25, "test")]

@@ -40,7 +40,8 @@ def test_each_line_gets_the_first_status_that_applies(spark):
 
 
 def test_written_points_read_back_unchanged(spark, tmp_path):
-    ids = [None, "", " padded\t", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", "ID", "é"]
+    ids = [None, "", " padded\t", "a,b", 'say "hi"', '"', '""', "back\\slash\\"]
+    ids += ["two\nlines", "cr\r\nlf\r", "#1", "ID", "é"]
     numbers = [None, 0.1 + 0.2, -1e-300, math.nan, math.inf, -math.inf]
     rows = [(name, number, number, None if number is None else -3) for name in ids for number in numbers]
     points = frame(spark, rows * 2, TABLE_SCHEMAS["label_points"])

@@ -49,7 +49,8 @@ def test_patches_match_brute_force(spark, image, radius):
     rng = random.Random(9)
     centres = [(rng.randint(-42, 38), rng.randint(-36, 7)) for _ in range(40)] + [(-32, -1), (31, 0), (5000, -7000)]
     crowd = [next(iter(image))] * (300 if radius < 16 else 2)
-    rows = [(i, "here", *cell) for i, cell in enumerate(centres + crowd)] + [(-1, "there", 0, 0), (-2, None, None, None)]
+    rows = [(i, "here", *cell) for i, cell in enumerate(centres + crowd)]
+    rows += [(-1, "there", 0, 0), (-2, None, None, None)]
     points = frame(spark, rows, "id int, region string, gx long, gy long")
     cells = near_points(as_frame(spark, image).selectExpr("*", "'here' AS region", "-a AS b"), points, radius)
     patches = with_patches(points, cells, ["a", "b"], radius).collect()

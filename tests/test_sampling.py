@@ -65,7 +65,8 @@ def test_every_stratum_of_the_yearly_maps_is_sampled_evenly(spark, data_dir):
     for stratum, cells in candidates.items():
         assert len(drawn[stratum]) == len(cells.intersection(drawn[stratum])) == min(1000, len(cells))
         western = set(sorted(cells)[: len(cells) // 2])
-        assert np.mean([cell in western for cell in drawn[stratum]]) == pytest.approx(len(western) / len(cells), abs=0.08)
+        western_share = np.mean([cell in western for cell in drawn[stratum]])
+        assert western_share == pytest.approx(len(western) / len(cells), abs=0.08)
 
 
 @pytest.mark.parametrize("archive", ["awkward_dir", "data_dir"])

@@ -38,7 +38,8 @@ def largest_task_share(spark, without_broadcasts):
     """Measures how evenly rows are spread when adaptive execution neither merges nor splits partitions."""
 
     def measure(rows):
-        sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [task["count"] for task in tasks.collect()]
         return max(sizes) / sum(sizes)
 
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -57,7 +58,7 @@ def test_pixels_are_shuffled_once(spark, tiny_dir, plan_of, job):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(job(spark, tiny_dir)), re.MULTILINE)) == 1
 
 
-def test_without_broadcasts_the_results_are_the_same_and_all_joins_have_keys(spark, awkward_dir, plan_of, without_broadcasts):
+def test_shuffled_joins_have_keys_and_give_the_same_results(spark, awkward_dir, plan_of, without_broadcasts):
     def run(job):
         result = job(spark, awkward_dir)
         assert_same_rows(result, run_sql(STATEMENTS[job], awkward_dir))

@@ -21,7 +21,9 @@ def random_scenes(rng, count):
 def test_first_covering_scene_matches_brute_force(spark):
     rng = random.Random(3)
     scenes = random_scenes(rng, 150)
-    points = [(i, rng.choice(["a", "b", None]), rng.randint(-25, 40) / 10, rng.randint(-25, 40) / 10) for i in range(900)]
+    points = [
+        (i, rng.choice(["a", "b", None]), rng.randint(-25, 40) / 10, rng.randint(-25, 40) / 10) for i in range(900)
+    ]
     points += [(900, None, None, None), *[(1000 + i, "a", 0.5, 0.5) for i in range(450)]]
 
     def first(region, lon, lat):
