@@ -1,6 +1,6 @@
 """Cloud flags, and the layers that follow from a pixel's digital numbers: reflectances and spectral indices."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from types import MappingProxyType
@@ -51,13 +51,17 @@ def enhanced_vegetation_index(near_infrared: Column, red: Column, blue: Column,
 
 @dataclass(frozen=True)
 class Layer:
-    """One value per pixel: `formula` applied to the named bands, or without a formula one band as it is stored."""
+    """One value per pixel: `formula` applied to the named bands, or without a formula one band as it is stored.
+
+    `keeps_order` says that the value rises with the layer's only band, which lets a median sort that band instead.
+    """
 
     bands: tuple[str, ...]
     formula: Callable[..., Column] | None = None
+    keeps_order: bool = False
 
-    def of(self, pixel: DataFrame | Column) -> Column:
-        """The value, as a double, for the rows of a table or for a struct that holds the bands."""
+    def of(self, pixel: DataFrame | Column | Mapping[str, Column]) -> Column:
+        """The value, as a double, for a table, a struct or a mapping that holds the bands."""
         numbers = [pixel[band].cast("double") for band in self.bands]
         return self.formula(*numbers) if self.formula else numbers[0]
 
@@ -66,12 +70,12 @@ class Layer:
 _DIFFERENCES = {"ndvi": Layer(("b8", "b4"), normalized_difference), "ndwi": Layer(("b8", "b11"), normalized_difference)}
 
 SURFACE_DEFINITIONS = MappingProxyType(
-    {band: Layer((band,), reflectance) for band in BANDS}
+    {band: Layer((band,), reflectance, keeps_order=True) for band in BANDS}
     | _DIFFERENCES
     | {"evi": Layer(("b8", "b4", "b2"), partial(enhanced_vegetation_index, scale=REFLECTANCE_SCALE))}
 )
 RAW_DEFINITIONS = MappingProxyType(
-    {band: Layer((band,)) for band in RAW_BANDS}
+    {band: Layer((band,), keeps_order=True) for band in RAW_BANDS}
     | _DIFFERENCES
     | {"evi": Layer(("b8", "b4", "b2"), enhanced_vegetation_index)}
 )

@@ -129,19 +129,25 @@ def _deep_zones(collection: Collection, by: Sequence[str], max_stack: int) -> Da
 
 def _sorted_median(collection: Collection, by: Sequence[str]) -> DataFrame:
     """Gathering each cell's stack as a set removes copies on both sides of the one shuffle."""
+    stacks = _reduce(collection.pixels, by, [f"collect_set(struct(scene_id, {', '.join(collection.bands)})) AS stack"])
+    medians = [_median_of_stack(F.col("stack"), layer).alias(name) for name, layer in collection.layers.items()]
+    return stacks.select(*by, *CELL, F.size("stack").cast("bigint").alias("n_obs"), *medians)
 
-    def in_order(layer: Layer) -> Column:
-        return F.sort_array(F.array_compact(F.transform("stack", layer.of)))
 
-    def middle(values: str) -> str:
-        return f"(get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))) / 2"
+def _median_of_stack(stack: Column, layer: Layer) -> Column:
+    if layer.keeps_order:
+        (band,) = layer.bands
+        low, high = (layer.of({band: number}) for number in _middle_two(stack[band]))
+    else:
+        low, high = _middle_two(F.transform(stack, layer.of))
+    return (low + high) / 2
 
-    return (
-        _reduce(collection.pixels, by, [f"collect_set(struct(scene_id, {', '.join(collection.bands)})) AS stack"])
-        .withColumns({name: in_order(layer) for name, layer in collection.layers.items()})
-        .withColumn("n_obs", F.size("stack").cast("bigint"))
-        .selectExpr(*by, *CELL, "n_obs", *(f"{middle(name)} AS {name}" for name in collection.layers))
-    )
+
+def _middle_two(values: Column) -> list[Column]:
+    """The two middle ones of an array's non-null values; for an odd count, the same one twice."""
+    nulls_first = F.sort_array(values)
+    centre = (F.array_position(nulls_first, F.array_min(nulls_first)) + F.size(nulls_first)) / 2
+    return [F.element_at(nulls_first, position.cast("int")) for position in (F.floor(centre), F.ceil(centre))]
 
 
 def _sketched_median(collection: Collection, by: Sequence[str]) -> DataFrame:

@@ -17,11 +17,13 @@ def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not `wanted`, if that can be done right at the scan, without a shuffle.
 
-    This only saves work: when the wanted keys are too many to broadcast, all rows stay. The caller aggregates them
-    and joins afterwards, so that a crowded key is combined on the map side instead of meeting in one join task.
+    This only saves work: unwanted keys may stay, and all do when the wanted ones are too many to broadcast. The caller
+    aggregates first and joins afterwards, so that a crowded key is combined on the map side, not in one join task.
     """
-    keys = wanted.selectExpr(*key)
-    return rows.join(F.broadcast(keys), list(key), "semi") if fits_broadcast(keys) else rows
+    # Hashes are smaller to broadcast and faster to look up than keys. Equal keys need equal types to hash alike.
+    key_hash = F.xxhash64(*key)
+    hashes = wanted.to(rows.select(*key).schema.toNullable()).select(key_hash.alias("wanted"))
+    return rows.join(F.broadcast(hashes), key_hash == F.col("wanted"), "semi") if fits_broadcast(hashes) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

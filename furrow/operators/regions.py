@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from furrow.functions.grid import CELLS, is_located
 from furrow.functions.literals import literal, literal_table
 from furrow.functions.periods import in_season
+from furrow.operators.points import with_cell
 from furrow.operators.polygons import AreaIndex
 from furrow.region import Region
+from furrow.sources.workspace import stage
 
 _REGION_TYPE = (
     "struct<name string, priority int, adm0_name string, adm1_name string, start_date date, end_date date, "
@@ -88,6 +90,10 @@ class RegionSet:
         in_order = F.array_intersect(self.name_array(), "areas")
         return placed.withColumns({"n_regions": F.size("areas"), "region": F.get(in_order, 0)}).drop("areas")
 
+    def place(self, points: DataFrame) -> DataFrame:
+        """The points with their `region` and cell (`gx`, `gy`), each null if there is none; staged."""
+        return stage(with_cell(self.assign(points).drop("n_regions")))
+
     def with_is_inside(self, cells: DataFrame) -> DataFrame:
         """Add `is_inside`: whether the centre of the cell (`gx`, `gy`) lies in the row's own `region`."""
         placed = self.index.with_areas(cells, CELLS.centre_lon(), CELLS.centre_lat())

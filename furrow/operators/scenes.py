@@ -13,6 +13,8 @@ from furrow.sources.workspace import stage
 FOOTPRINT = ("west", "south", "east", "north")
 _DEPTH_BIN_DEGREES = 0.25
 _BINS_PER_FOOTPRINT = 4
+_REGION_BIN = ["bin_x", "bin_y", "side", "region"]
+_LANES = 256
 
 
 def in_collection(scenes: DataFrame, collection: str) -> DataFrame:
@@ -61,12 +63,10 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
     """Add `scene_id`: the earliest scene of the point's `region` whose footprint holds the point, or null.
 
     A footprint includes its west and south sides only, and the lowest scene id wins among equally early scenes.
-    Footprints are cut along a grid that suits their size. A bin keeps only the pieces that can still be the first,
-    so the points of a much-photographed site are not paired with all its scenes.
+    Points meet only the `footprint_pieces` of their bins, so those of a much-photographed site are not paired with all
+    its scenes.
     """
-    longest = "greatest(east - west, north - south)"
-    sized = scenes.withColumn("side", F.expr(f"pow(2, floor(log2({longest} / {_BINS_PER_FOOTPRINT})))"))
-    sides_in_use = sized.agg(F.collect_set("side")).scalar()
+    sides_in_use = _with_bin_side(scenes).agg(F.collect_set("side")).scalar()
     place = ["region", "lon", "lat"]
     binned = (
         points.where("region IS NOT NULL")
@@ -77,7 +77,7 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
         .selectExpr("*", "floor(lon / side) AS bin_x", "floor(lat / side) AS bin_y")
     )
     first = (
-        lookup(binned, _uncovered_pieces(sized), ["region", "side", "bin_x", "bin_y"])
+        lookup(binned, footprint_pieces(scenes), _REGION_BIN)
         .where("west <= lon AND lon < east AND south <= lat AND lat < north")
         .groupBy(*place)
         .agg(F.expr("min(scene).scene_id AS scene_id"))
@@ -85,32 +85,43 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
     return lookup(points, first, place, "left")
 
 
-def _spread_over_bins(scenes: DataFrame) -> DataFrame:
-    in_columns = scenes.selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) AS bin_x")
-    return in_columns.selectExpr("*", "explode(sequence(floor(south / side), floor(north / side))) AS bin_y")
-
+def footprint_pieces(scenes: DataFrame) -> DataFrame:
+    """Cut the footprints along their bins, and drop most pieces that an earlier `scene` of the region covers anyway.
 
-def _uncovered_pieces(scenes: DataFrame) -> DataFrame:
-    """Per bin, the earliest scene of each different footprint piece, up to the first piece that fills the bin."""
-    bin_key = ["region", "side", "bin_x", "bin_y"]
+    Of n nearly equal footprints, a bin keeps one piece if it lies inside them, and about log n along their edges.
+    A crowded bin is thinned out in many lanes before the rest of it meets in one task.
+    """
     pieces = (
-        _spread_over_bins(scenes)
+        _spread_over_bins(_with_bin_side(scenes))
         .selectExpr(
-            *bin_key,
+            *_REGION_BIN,
             "greatest(west, bin_x * side) AS west",
             "greatest(south, bin_y * side) AS south",
             "least(east, (bin_x + 1) * side) AS east",
             "least(north, (bin_y + 1) * side) AS north",
             "struct(acq_ts, scene_id) AS scene",
         )
-        .groupBy(*bin_key, *FOOTPRINT)
-        .agg(F.expr("min(scene) AS scene"))
-    )
-    filling = pieces.where(
-        "west = bin_x * side AND south = bin_y * side AND east = (bin_x + 1) * side AND north = (bin_y + 1) * side"
-    )
-    return (
-        pieces.join(filling.selectExpr(*bin_key, "scene AS filling_scene"), bin_key, "left")
-        .where("filling_scene IS NULL OR scene <= filling_scene")
-        .drop("filling_scene")
+        .groupBy(*_REGION_BIN, *FOOTPRINT)
+        .agg(F.min("scene").alias("scene"))
     )
+    in_lanes = pieces.withColumn("lane", F.pmod(F.xxhash64("scene"), _LANES))
+    return _without_covered(_without_covered(in_lanes, [*_REGION_BIN, "lane"]), _REGION_BIN).drop("lane")
+
+
+def _with_bin_side(scenes: DataFrame) -> DataFrame:
+    """Add `side`, the size in degrees of the bins that suit a footprint. A power of two keeps the cuts exact."""
+    longest = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
+    return scenes.withColumn("side", F.pow(2.0, F.floor(F.log2(longest / _BINS_PER_FOOTPRINT))))
+
+
+def _spread_over_bins(scenes: DataFrame) -> DataFrame:
+    in_columns = scenes.selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) AS bin_x")
+    return in_columns.selectExpr("*", "explode(sequence(floor(south / side), floor(north / side))) AS bin_y")
+
+
+def _without_covered(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Drop the pieces that lie inside the largest earlier piece of their group."""
+    earlier = Window.partitionBy(*group).orderBy("scene").rowsBetween(Window.unboundedPreceding, -1)
+    largest = F.max_by(F.struct(*FOOTPRINT), F.expr("(east - west) * (north - south)")).over(earlier)
+    sticks_out = "west < largest.west OR south < largest.south OR east > largest.east OR north > largest.north"
+    return pieces.withColumn("largest", largest).where(f"largest IS NULL OR {sticks_out}").drop("largest")

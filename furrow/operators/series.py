@@ -22,14 +22,16 @@ def with_series(points: DataFrame, composites: DataFrame, layers: Sequence[str],
 
 
 def growth_cycles(composites: DataFrame, layer: str) -> DataFrame:
-    """Per region and cell: the layer's peak and low, the earliest interval of the peak and the steepest daily rise."""
+    """Per region and cell: the layer's peak and low, the earliest interval of the peak and the steepest daily rise.
+
+    The layer must not be null. A rise is measured from one composite of the cell to its next, across any gap.
+    """
     series, value = _series_window(), F.col(layer)
     rise = value - F.lag(value).over(series)
     days = F.datediff("interval_start", F.lag("interval_start").over(series))
     peak = F.max(value).over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        composites.where(value.isNotNull())
-        .withColumns({"slope": rise / days, "is_peak": value == peak})
+        composites.withColumns({"slope": rise / days, "is_peak": value == peak})
         .groupBy(*REGION_CELL)
         .agg(
             F.count("*").cast("int").alias("n_intervals"),
@@ -42,14 +44,14 @@ def growth_cycles(composites: DataFrame, layer: str) -> DataFrame:
 
 
 def carry_forward(composites: DataFrame, layer: str, intervals: Intervals) -> DataFrame:
-    """Repeat each non-null value for the following intervals, until the next value or the season's `end_date`.
+    """Repeat each value for the following intervals, until the next value or the season's `end_date`.
 
-    `source_start` is the interval that a value was observed in.
+    The layer must not be null. `source_start` is the interval that a value was observed in.
     """
     valid_until = F.coalesce(F.lead("interval_start").over(_series_window()), "end_date")
     return (
-        composites.where(F.isnotnull(layer))
-        .withColumns({"source_start": F.col("interval_start"), "n_days": F.datediff(valid_until, "interval_start")})
+        composites.withColumn("n_days", F.datediff(valid_until, "interval_start"))
+        .withColumnRenamed("interval_start", "source_start")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1, F.lit(intervals.step))))
         .select("region", F.date_add("source_start", "age").alias("interval_start"), *CELL, layer, "source_start")
     )

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,12 +19,18 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call `work` on each item from its own thread, and return the results in the items' order.
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Call each of the independent `steps` from its own thread, and return their results in order.
 
-    An iterative fit is a long chain of short Spark jobs that leaves most executors idle, so several chains overlap
-    well. The threads inherit the caller's job group and tags, and can be cancelled with them.
+    A small query, or an iterative fit with its long chain of short Spark jobs, leaves most executors idle, so several
+    overlap well. The threads inherit the caller's job group and tags, and can be cancelled with them. If a step fails,
+    the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The result of `work` for each item, computed as by `run_concurrently`."""
+    return run_concurrently(spark, *(partial(work, item) for item in items))

@@ -16,7 +16,7 @@ from furrow.operators import composites
 from furrow.operators.accuracy import error_matrices, with_accuracy
 from furrow.operators.points import sample_image
 from furrow.operators.scenes import with_scene_order
-from furrow.parallel import map_concurrently
+from furrow.parallel import map_concurrently, run_concurrently
 from furrow.plans.features import training_rows, with_seasonal_features
 from furrow.plans.study import Study
 from furrow.settings import MODEL_FEATURES
@@ -36,16 +36,13 @@ _SWEEP_SCHEMA = "n_trees int, n_rows bigint, n_test bigint, train_accuracy doubl
 
 def temporal_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each region's minimum-distance rule on its own season, and without refitting on the season a year later."""
-    study, shifts = Study.open(spark, data_dir), [0, 1]
-
-    def scenes_after(years: int) -> DataFrame:
-        shifted = study.changed(lambda region: region.years_later(years))
-        return shifted.usable_scenes.withColumn("year_shift", F.lit(years))
-
-    scenes = reduce(DataFrame.unionByName, map_concurrently(spark, scenes_after, shifts))
-    rows = stage(with_seasonal_features(study.labelled_points, study, scenes, ["year_shift"]))
+    study = Study.open(spark, data_dir)
+    next_year = study.changed(lambda region: region.years_later(1))
+    points, later_scenes = run_concurrently(spark, lambda: study.labelled_points, lambda: next_year.usable_scenes)
+    shifts = {0: study.usable_scenes, 1: later_scenes}
+    rows = stage(with_seasonal_features(points, study, _stacked(shifts, "year_shift"), ["year_shift"]))
     rules = _fit(rows.where("year_shift = 0"), ["region"])
-    groups = study.regions.table().withColumn("year_shift", F.explode(F.lit(shifts)))
+    groups = study.regions.table().withColumn("year_shift", F.explode(F.lit(list(shifts))))
     return _score(rows, ["region"], rules, groups).selectExpr(
         *groups.columns, "n_points", "n_correct", "IF(n_classified > 0, n01 + n11, NULL) AS n_cropland", "accuracy"
     )
@@ -68,9 +65,11 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     points, scenes = study.labelled_points, with_scene_order(study.usable_scenes)
     collection = study.collection(scenes).select(MODEL_FEATURES).under(points)
     collection = collection.staged(["region", "scene_order"])
-    images = {name: composite(collection, ["region"]) for name, composite in COMPOSITE_METHODS.items()}
-    named = [image.selectExpr(f"'{name}' AS method", *REGION_CELL, *MODEL_FEATURES) for name, image in images.items()]
-    rows = stage(sample_image(points, reduce(DataFrame.unionByName, named), MODEL_FEATURES, ["region"]))
+    images = {
+        name: composite(collection, ["region"]).select(*REGION_CELL, *MODEL_FEATURES)
+        for name, composite in COMPOSITE_METHODS.items()
+    }
+    rows = stage(sample_image(points, _stacked(images, "method"), MODEL_FEATURES, ["region"]))
     groups = study.regions.table().withColumn("method", F.explode(F.lit(list(images))))
     scores = _score(rows, groups.columns, _fit(rows, groups.columns), groups)
     return scores.select(*groups.columns, "n_points", "n_correct", "accuracy")
@@ -95,6 +94,11 @@ def forest_size_sweep(
     return literal_table(spark, map_concurrently(spark, try_size, sizes), _SWEEP_SCHEMA)
 
 
+def _stacked(parts: Mapping[object, DataFrame], column: str) -> DataFrame:
+    """The rows of all parts, each with the key of its part in `column`."""
+    return reduce(DataFrame.unionByName, [part.withColumn(column, F.lit(key)) for key, part in parts.items()])
+
+
 def _fit(rows: DataFrame, by: Sequence[str]) -> dict[tuple, Rule]:
     return fit_rules(rows, MODEL_FEATURES, by, minimum_distance_rule)
 

@@ -16,7 +16,7 @@ from furrow.operators.joins import lookup, prefilter
 from furrow.operators.polygons import AreaIndex
 from furrow.operators.sampling import sample_per_stratum
 from furrow.parallel import map_concurrently
-from furrow.plans.study import Study
+from furrow.plans.study import Study, known_points
 from furrow.settings import COVER_SAMPLE_SIZE, SCENE_CROP_CLASS, YEARLY_CROP_CLASS
 from furrow.sources.archive import Archive
 from furrow.sources.files import folder_name
@@ -181,7 +181,7 @@ def _yearly_majority(archive: Archive) -> DataFrame:
 
 def _existing_map_matrices(study: Study) -> DataFrame:
     """The error matrix of every region and existing map. A map skips the points for which it has no value."""
-    points = study.regions.with_season(study.labelled_points)
+    points = study.regions.with_season(study.regions.place(known_points(study.archive)).where("region IS NOT NULL"))
     sampled = lookup(_with_yearly_class(points, study), _scene_cover_under(points, study), REGION_CELL, "left")
     verdicts = [F.expr(says_cropland).cast("int").alias(name) for name, says_cropland in EXISTING_MAPS.items()]
     classified = sampled.unpivot(["region", "target"], verdicts, "map_name", "classification")

@@ -13,9 +13,9 @@ from furrow.models.prediction import accuracy, classify
 from furrow.models.training import LabelledRows
 from furrow.operators.accuracy import COUNTS, FIGURES, error_matrices, with_accuracy
 from furrow.operators.composites import maximum, mosaic
-from furrow.operators.points import sample_image, with_cell, with_known_target
+from furrow.operators.points import sample_image, with_cell
 from furrow.parallel import map_concurrently
-from furrow.plans.study import Study
+from furrow.plans.study import Study, known_points
 from furrow.settings import LAYERS, MODEL_FEATURES
 from furrow.sources.workspace import stage
 
@@ -112,7 +112,7 @@ def backward_feature_selection(
 
 def _points(study: Study) -> DataFrame:
     """The different points with a target of 0 or 1, with their cell, whatever their region."""
-    return with_cell(with_known_target(study.archive.table("label_points"))).select("id", "target", *CELL).distinct()
+    return with_cell(known_points(study.archive)).select("id", "target", *CELL)
 
 
 def _label(image: DataFrame, points: DataFrame, layers: Sequence[str], seed: int) -> LabelledRows:

@@ -8,7 +8,7 @@ from furrow.operators.composites import first_observation
 from furrow.operators.joins import lookup
 from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
-from furrow.plans.study import Study, surface_archive
+from furrow.plans.study import Study, requested_points, surface_archive
 from furrow.sources.archive import Archive
 
 
@@ -29,8 +29,8 @@ def points_in_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each requested point to the first region that holds it. Points without a region stay, with null."""
     study = Study.open(spark, data_dir)
-    points = study.archive.table("request_points").drop("request_ts").distinct()
-    return study.regions.assign(points).select("id", is_located().alias("is_located"), "n_regions", "region")
+    assigned = study.regions.assign(requested_points(study.archive))
+    return assigned.select("id", is_located().alias("is_located"), "n_regions", "region")
 
 
 def first_scene_values(spark: SparkSession, data_dir: str) -> DataFrame:

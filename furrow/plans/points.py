@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators.points import class_shares, merge_points, with_known_target
+from furrow.operators.points import class_shares, merge_points
 from furrow.operators.sampling import sample_per_stratum, with_split
+from furrow.plans.study import known_points
 from furrow.settings import BALANCE_THRESHOLD, POINTS_PER_CLASS, TRAIN_SHARE
 from furrow.sources.archive import Archive
 from furrow.sources.point_files import LABELLED_POINTS, parse_lines, read_lines, read_points, write_points
@@ -64,8 +65,7 @@ def train_test_split(
 
 def balanced_sample(archive: Archive, size: int, seed: int = 0) -> DataFrame:
     """Up to `size` different labelled points of each of the two classes."""
-    candidates = with_known_target(archive.table("label_points")).distinct()
-    return sample_per_stratum(candidates, ["target"], ["id"], size, seed)
+    return sample_per_stratum(known_points(archive), ["target"], ["id"], size, seed)
 
 
 def write_training_points(points: DataFrame, folder: str) -> None:

@@ -8,9 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.collection import Collection
-from furrow.operators.points import with_cell, with_known_target
+from furrow.operators.points import with_known_target
 from furrow.operators.regions import RegionSet
 from furrow.operators.scenes import FOOTPRINT, in_collection, low_cloud, with_scene_order
+from furrow.parallel import run_concurrently
 from furrow.region import Region
 from furrow.sources.archive import Archive
 from furrow.sources.progress import Progress
@@ -27,6 +28,16 @@ def surface_archive(archive: Archive) -> Collection:
     return Collection.surface(archive.table("pixel_obs"), clear_scenes(archive))
 
 
+def known_points(archive: Archive) -> DataFrame:
+    """The labelled points with a target of 0 or 1, once each."""
+    return with_known_target(archive.table("label_points")).distinct()
+
+
+def requested_points(archive: Archive) -> DataFrame:
+    """The `id` and coordinates of the points that await a prediction, once each."""
+    return archive.table("request_points").drop("request_ts").distinct()
+
+
 @dataclass(frozen=True)
 class Study:
     """The archive as seen through the study regions. What several steps of a job share is computed only once."""
@@ -66,9 +77,8 @@ class Study:
 
     @cached_property
     def labelled_points(self) -> DataFrame:
-        """The points with a target of 0 or 1 that lie in a region, once each, with that region and their cell."""
-        points = with_known_target(self.archive.table("label_points")).distinct()
-        return self.place(points).where("region IS NOT NULL")
+        """The `known_points` that lie in a region, with that region and their cell."""
+        return self.place(known_points(self.archive)).where("region IS NOT NULL")
 
     def collection(self, scenes: DataFrame | None = None) -> Collection:
         """The clear pixels of `scenes`, by default of each region's usable ones. They are not clipped to the region."""
@@ -80,8 +90,9 @@ class Study:
         return self.collection(with_scene_order(scenes.select("scene_id", "acq_ts", *FOOTPRINT).distinct()))
 
     def place(self, points: DataFrame) -> DataFrame:
-        """The points with their `region` and cell (`gx`, `gy`), each null if there is none; staged."""
-        return stage(with_cell(self.regions.assign(points).drop("n_regions")))
+        """Place points in the regions, to sample the surface imagery under them. Its scenes are chosen meanwhile."""
+        placed, _ = run_concurrently(self.spark, lambda: self.regions.place(points), lambda: self.usable_scenes)
+        return placed
 
     def progress(self, folder: str, **settings: object) -> Progress:
         """Progress markers that hold only for this archive, these regions and the given further settings."""

@@ -46,7 +46,7 @@ def stream_point_predictions(
     models = {entry.region: entry.model for entry in model_store.load()}
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        points = study.place(requests.distinct())
+        points = study.regions.place(requests.distinct())
         sampled = stage(lookup(points, prefilter(features.read(), points, REGION_CELL), REGION_CELL, "left"))
         predicted = classify_by_region(sampled, models).withColumnRenamed("classification", "prediction")
         answers.add(predicted.withColumn("request_day", F.to_date("request_ts")), batch_id)

@@ -26,7 +26,8 @@ def collection_of(pixels, n_scenes):
     """A collection whose layers are the pixels' own columns, and whose scenes all lie on top of each other."""
     footprint = ["0D AS west", "0D AS south", "2D AS east", "2D AS north"]
     scenes = pixels.sparkSession.range(n_scenes).selectExpr("id AS scene_id", *footprint)
-    return Collection(scenes, pixels, {name: Layer((name,)) for name in "abc" if name in pixels.columns})
+    layers = {name: Layer((name,), keeps_order=name == "b") for name in "abc" if name in pixels.columns}
+    return Collection(scenes, pixels, layers)
 
 
 @pytest.mark.parametrize("max_values", [3, 100_000])

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime
 
-from furrow.operators.scenes import scenes_in_deep_stacks, with_first_covering_scene, with_scene_order
+from furrow.operators.scenes import footprint_pieces, scenes_in_deep_stacks, with_first_covering_scene, with_scene_order
 from tests.comparison import frame, tuples
 
 SCENES = "region string, acq_ts timestamp_ntz, scene_id long, west double, south double, east double, north double"
@@ -36,6 +36,13 @@ def test_first_covering_scene_matches_brute_force(spark):
     assert tuples(found.select("id", "scene_id")) == [(point[0], first(*point[1:])) for point in points]
 
 
+def test_few_pieces_remain_of_many_nearly_equal_footprints(spark):
+    rng = random.Random(5)
+    boxes = [[side + rng.uniform(0, 0.01) for side in (0.1, 0.1, 1.2, 1.2)] for _ in range(5000)]
+    scenes = frame(spark, [("a", datetime(2020, 1, 1), number, *box) for number, box in enumerate(boxes)], SCENES)
+    assert footprint_pieces(scenes).count() < 1000
+
+
 def test_scene_order_follows_time_and_then_id(spark):
     scenes = random_scenes(random.Random(4), 200)
     ordered = tuples(with_scene_order(frame(spark, scenes, SCENES)).select("scene_order", "acq_ts", "scene_id"))
