@@ -88,8 +88,8 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
 def footprint_pieces(scenes: DataFrame) -> DataFrame:
     """Cut the footprints along their bins, and drop most pieces that an earlier `scene` of the region covers anyway.
 
-    Of n nearly equal footprints, a bin keeps one piece if it lies inside them, and about log n along their edges.
-    A crowded bin is thinned out in many lanes before the rest of it meets in one task.
+    Of n footprints that differ a little at random, a bin inside them keeps one piece, and one on their edge about
+    log n. A crowded bin is thinned out in many lanes before the rest of it meets in one task.
     """
     pieces = (
         _spread_over_bins(_with_bin_side(scenes))
