@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 1024
+# No setting lets more than this be broadcast, as rows take several times their file size in memory.
+_MAX_BROADCAST_BYTES = 256 << 20
 
 
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     """Whether `rows`, going by the files behind them, are within `allowance` times the session's broadcast limit."""
     size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(size)) <= allowance * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = allowance * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= min(limit, _MAX_BROADCAST_BYTES)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,17 +29,22 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(hashes), key_hash == F.col("wanted"), "semi") if fits_broadcast(hashes) else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join `rows`, of which any number may share a key, with a `table` that has only a few rows per key.
 
     Adaptive execution cannot split a skewed join whose other side comes straight out of an aggregation, as most
-    tables here do. So unless one side is small, the join is salted. `how` is 'inner' or 'left'.
+    tables here do. So unless one side is small, the join is salted by the columns `spread_by`. By default those are
+    all but the floating-point ones, as a sum may come out differently each time it is computed. `how` is 'inner' or
+    'left'.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
     if fits_broadcast(rows):
         return rows.join(table, list(key), how)
-    return salted_join(rows, table, key, F.pmod(F.xxhash64(*rows.columns), _LANES), how)
+    exact = [name for name, data_type in rows.dtypes if "double" not in data_type and "float" not in data_type]
+    return salted_join(rows, table, key, F.pmod(F.xxhash64(*(spread_by or exact)), _LANES), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:

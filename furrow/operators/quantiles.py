@@ -24,7 +24,7 @@ def weighted_medians(values: DataFrame, by: Sequence[str], max_values: int = MAX
 
     For an even count it is the mean of the middle two. Each of the two is found by histogram: a pass keeps only
     the bucket that holds the wanted rank, until so few values are left that one task can sort them. `values` is
-    read once per pass, and so should be staged. The `by` columns must not be null.
+    read once per pass, and so must be staged. The `by` columns must not be null.
     """
     search = stage(
         _describe(values, by).selectExpr(
@@ -64,7 +64,8 @@ def _describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _narrow(values: DataFrame, search: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
     """Shrink each search range to the bucket that holds its rank, and count the rank from that bucket's start."""
-    in_range = lookup(values, search, by).where("value BETWEEN low AND high").withColumn("bucket", F.expr(bucket))
+    searched = lookup(values, search, by, spread_by=["value"])
+    in_range = searched.where("value BETWEEN low AND high").withColumn("bucket", F.expr(bucket))
     so_far = Window.partitionBy(*by, "middle").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return (
         _describe(in_range, [*by, "middle", "rank", "bucket"])

@@ -77,7 +77,7 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
         .selectExpr("*", "floor(lon / side) AS bin_x", "floor(lat / side) AS bin_y")
     )
     first = (
-        lookup(binned, footprint_pieces(scenes), _REGION_BIN)
+        lookup(binned, footprint_pieces(scenes), _REGION_BIN, spread_by=["lon", "lat"])
         .where("west <= lon AND lon < east AND south <= lat AND lat < north")
         .groupBy(*place)
         .agg(F.expr("min(scene).scene_id AS scene_id"))

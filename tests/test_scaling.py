@@ -21,6 +21,7 @@ JOBS_WITH_JOINS = [
     landcover.cover_error_matrix,
     intervals.raw_interval_composites,
     places.first_scene_values,
+    composites.region_mean_index_map,
 ]
 
 
@@ -77,6 +78,12 @@ def test_a_lookup_spreads_a_crowded_key(spark, largest_task_share):
     assert tuples(joined.selectExpr("count(*)", "count(found)")) == [(9000, 8200)]
 
 
+def test_a_lookup_loses_no_row_whose_doubles_differ_between_two_readings(spark, without_broadcasts):
+    # On a cluster, the last bits of a mean depend on the order in which its parts arrive.
+    rows = spark.range(500).selectExpr("id AS key", "double(java_method('java.lang.Math', 'random')) AS mean")
+    assert lookup(rows, spark.range(500).toDF("key"), ["key"]).count() == 500
+
+
 def test_one_huge_scene_is_joined_by_many_tasks(spark, largest_task_share):
     pixels = spark.range(90_000).selectExpr("0L AS scene_id", "20 * (id % 300) AS gx", "id div 15 AS gy", "0 AS qa60")
     joined = Collection.surface(pixels, spark.range(50).toDF("scene_id")).pixels
