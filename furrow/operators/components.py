@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, not with its length, and the num
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import lookup
+from furrow.operators.skew import with_group_values
 from furrow.sources.workspace import stage
 
 
@@ -18,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -33,7 +33,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return lookup(edges, edges.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest")), ["node"])
+    return with_group_values(edges, ["node"], smallest=F.expr("least(node, min(other))"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

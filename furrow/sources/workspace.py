@@ -4,9 +4,10 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from furrow.sources.files import locate
 log = logging.getLogger(__name__)
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup_lock = threading.Lock()
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
@@ -22,15 +24,16 @@ _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; also makes it the session's checkpoint folder if that has none.
 
-    Only a local session without the setting falls back to a temporary folder.
+    Only a local session without the setting falls back to a temporary folder, which lasts as long as the application.
     """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can read and write")
             folder = tempfile.mkdtemp(prefix="furrow-")
+            _remove_at_exit(spark, folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,19 +49,30 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a new scratch table, and return that table.
 
-    The table survives the loss of executors and cuts the lineage. It also tells the planner the true size of the
-    rows, so that a later join broadcasts them only if they really are small. It is removed at the end of the
-    surrounding `scratch_scope`, or else of the application.
+    The table survives the loss of executors and cuts the lineage. It is removed at the end of the surrounding
+    `scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    if (scope := _staged_in_scope.get(None)) is not None:
-        scope.append(path)
-    else:
-        file_system, location = locate(spark, path)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table, path = _write_scratch_table(rows, partition_by)
+    _remove_later(rows.sparkSession, path)
+    return table
+
+
+def staged_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a function of a DataFrame that works in several steps, so that it needs little disk.
+
+    Its result is staged. The shuffle files of each step go as soon as the step is done, and the tables that it staged
+    on the way go at its end.
+    """
+
+    @wraps(steps)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark = rows.sparkSession
+        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+            table, path = _write_scratch_table(steps(rows, *arguments, **options))
+        _remove_later(spark, path)
+        return table
+
+    return run
 
 
 @contextmanager
@@ -73,3 +87,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in paths:
             file_system, location = locate(spark, path)
             file_system.delete(location, True)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _write_scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+    path = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    if (scope := _staged_in_scope.get(None)) is not None:
+        scope.append(path)
+    else:
+        _remove_at_exit(spark, path)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
