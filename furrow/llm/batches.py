@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,12 +33,19 @@ def of_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, data_
     return F.arrow_udf(piece_by_piece, data_type)(text)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and their bounds. A null counts as empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+def from_binaries(binaries: pa.Array, data_type: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers whose bytes fill a column of binaries or texts, and their bounds. A null counts as empty."""
+    binaries = binaries.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, content = binaries.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(binaries) + 1, 8 * binaries.offset)
+    values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(data_type)
+    return values, (bounds - bounds[0]) // values.itemsize
+
+
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Flat lists of numbers as an Arrow column with the bytes of each, which Spark moves faster than an array."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

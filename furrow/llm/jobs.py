@@ -1,12 +1,33 @@
 """Each text operator as a job over the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+from collections.abc import Mapping
+from types import MappingProxyType
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.batches import from_lists
 from furrow.llm.corpus import read_table
 from furrow.llm.decontamination import find_contamination
 from furrow.llm.jaccard_join import jaccard_groups
+from furrow.llm.main_text import extract_main_text
+from furrow.llm.packing import pack_documents
 from furrow.llm.repeated_passages import remove_repeated_passages
+from furrow.llm.secret_scan import PATTERNS, find_secrets
+from furrow.llm.top_products import top_inner_products
+from furrow.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
+from furrow.llm.toxicity_model import ToxicityModel
+from furrow.llm.url_filter import judge_urls, seed_labels
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# A rule is a host, with all its subdomains, and the start of a path.
+URL_RULES = MappingProxyType(
+    {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +35,53 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets as `kind:start:end`, and count and digest those that the fixed patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its menus, adverts, comments and markup."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def top_products(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_step: int = 20, scale: int = 64
+) -> DataFrame:
+    """For every vector whose id is a multiple of `query_step`, find the `k` others with the largest inner product.
+
+    Components are multiplied by `scale` and rounded down first, so that the products are exact integers.
+    """
+    components = f"transform(embedding, x -> IF(abs(x * {scale}) < 1e18, floor(x * {scale}), NULL)) AS vector"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", components)
+    return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, and list the pieces with a checksum of their ids."""
+
+    def checksums(id_lists: pa.Array) -> pa.Array:
+        ids, bounds = from_lists(id_lists)
+        return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:])[:-1]), pa.int64())
+
+    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
+    checksum = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word window of a benchmark item, and digest the items' ids."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -32,3 +100,35 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's group of near-duplicates, linked by a Jaccard index of 0.75 on five-word shingles."""
     groups = jaccard_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+    """Allow or block every page's address: by the longest rule that fits, or else by its path template."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, seed_labels(pages), rules)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its toxic words, by a model that never sees the held-out labels."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model learned from a corpus's labels, without those that are held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for measuring models. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file in the given folder, or in that which the environment variable `TOKENIZER_DIR` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR to it")
+    return os.path.join(folder, TOKENIZER_FILE)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import from_lists, list_numbers, of_texts, pieces, ranges, to_lists, to_structs, utf8_bytes
+from furrow.llm.batches import from_binaries, from_lists, list_numbers, of_texts, pieces, ranges, to_lists, to_structs
 from furrow.llm.corpus import DOCUMENT, document_key
 from furrow.llm.linking import connecting_links
 from furrow.llm.minhash import Banding
@@ -151,7 +151,7 @@ def _cut(texts: pa.Array, lines: pa.Array, excerpts: pa.Array, rules: PassageRul
 
 def _is_on_lines(words: Words, texts: pa.Array, lines: pa.Array) -> np.ndarray:
     """Whether each word stands on one of the listed lines of its text."""
-    content, text_bounds = utf8_bytes(texts)
+    content, text_bounds = from_binaries(texts)
     # With a line break before every text, the places of the breaks are comparable with those of the words.
     breaks = np.flatnonzero(np.insert(content, text_bounds, ord("\n")) == ord("\n"))
     numbers, bounds = from_lists(lines)

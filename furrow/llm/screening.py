@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import bounds_of, pieces, run_starts
+from furrow.llm.batches import as_binaries, bounds_of, from_binaries, pieces, run_starts
 from furrow.parallel import full_parallelism
 
 # Maps texts to their keys, which are random 64-bit numbers, and the bounds of those.
@@ -89,24 +89,18 @@ def _pack(keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatc
     return pa.record_batch(
         {
             "bucket": used,
-            "keys": _as_binaries(keys.astype(np.uint32)[order], bounds),
-            "owners": _as_binaries(owners[order], bounds),
-            "tally": _as_binaries(tally.ravel(), 2 * (np.arange(len(used) + 1) * len(tally) // len(used))),
+            "keys": as_binaries(keys.astype(np.uint32)[order], bounds),
+            "owners": as_binaries(owners[order], bounds),
+            "tally": as_binaries(tally.ravel(), 2 * (np.arange(len(used) + 1) * len(tally) // len(used))),
         }
     )
 
 
 def _tally_bucket(blocks: pa.Table) -> pa.Table:
-    keys, owners = _from_binaries(blocks["keys"], np.uint32), _from_binaries(blocks["owners"], np.int64)
+    keys, owners, tallies = (
+        from_binaries(blocks[name].combine_chunks(), data_type)[0]
+        for name, data_type in [("keys", np.uint32), ("owners", np.int64), ("tally", np.int64)]
+    )
     is_shared, _ = _compare(keys, owners)
-    tally = np.vstack([_tally(owners[is_shared]), _from_binaries(blocks["tally"], np.int64).reshape(-1, 2)])
+    tally = np.vstack([_tally(owners[is_shared]), tallies.reshape(-1, 2)])
     return pa.table({"owner": tally[:, 0], "n_shared": tally[:, 1]})
-
-
-def _as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _from_binaries(binaries: pa.ChunkedArray, data_type: type) -> np.ndarray:
-    return np.frombuffer(b"".join(binaries.to_pylist()), data_type)

@@ -9,7 +9,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from furrow.llm.batches import bounds_of, ranges, run_starts, utf8_bytes
+from furrow.llm.batches import bounds_of, from_binaries, ranges, run_starts
 
 # The ASCII characters that separate words. Every other character belongs to a word.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -61,7 +61,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> Self:
         """Split texts at runs of the `separators`. A null has no words."""
-        raw, text_bounds = utf8_bytes(texts)
+        raw, text_bounds = from_binaries(texts)
         folding = bytes(_SPACE if code in separators else code for code in range(256)).lower()
         content = np.frombuffer(np.insert(raw, text_bounds, _SPACE).tobytes().translate(folding) + b" " * 8, np.uint8)
         is_gap = content == _SPACE
