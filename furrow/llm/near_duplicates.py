@@ -14,7 +14,7 @@ from furrow.llm.batches import of_texts, to_lists
 from furrow.llm.screening import KeyFunction, shared_key_counts
 from furrow.llm.words import Words
 from furrow.operators.components import component_roots
-from furrow.operators.sizes import as_join_side
+from furrow.operators.prefilters import prefilter
 from furrow.operators.skew import counted_lookup, with_group_values
 from furrow.sources.workspace import stage
 
@@ -73,8 +73,9 @@ def candidate_sets(
     shared = shared_key_counts(units.select(*text_id(), "text"), keys_of, n_keys)
     novelty = F.ceil(127 * F.greatest(1 - F.try_divide("n_shared", "n_keys"), F.lit(0)))
     node = F.shiftleft(novelty, 56) + F.monotonically_increasing_id()
-    chosen = texts.join(shared, "owner").where(F.col("n_shared") >= min_shared).select("place", node.alias("node"))
-    with_texts = units.join(as_join_side(stage(chosen)), "place").distinct()
+    candidates = texts.join(shared, "owner").where(F.col("n_shared") >= min_shared)
+    chosen = stage(candidates.select("place", node.alias("node")))
+    with_texts = prefilter(units, chosen, ["place"]).join(chosen.hint("merge"), "place").distinct()
     sets = with_texts.select("place", "node", of_texts(shingle_sets, "text", "array<bigint>").alias("shingles"))
     return sets.withColumn("size", F.size("shingles"))
 
