@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from furrow.llm.batches import as_binaries, bounds_of, from_binaries, pieces, run_starts
 from furrow.parallel import full_parallelism
@@ -38,9 +37,12 @@ def shared_key_counts(texts: DataFrame, keys_of: KeyFunction, n_keys: int) -> Da
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(keys, owners, n_buckets) for keys, owners in _owned_keys(batches, keys_of))
 
+    def to_tallies(blocks: pa.Table) -> pa.Table:
+        return _tally_bucket(blocks, n_buckets)
+
     blocks = texts.select("owner", "text").mapInArrow(to_blocks, _BLOCK_SCHEMA)
-    tallies = blocks.groupBy("bucket").applyInArrow(_tally_bucket, "owner bigint, n_shared bigint")
-    return tallies.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+    tallies = blocks.groupBy("bucket").applyInArrow(to_tallies, "bucket bigint, tally binary")
+    return tallies.groupBy("bucket").applyInArrow(_add_up, "owner bigint, n_shared bigint")
 
 
 def _owned_keys(batches: Iterator[pa.RecordBatch], keys_of: KeyFunction) -> Iterator[np.ndarray]:
@@ -75,17 +77,21 @@ def _tally(owners: np.ndarray) -> np.ndarray:
     return np.column_stack(np.unique(owners[owners != _COUNTED], return_counts=True))
 
 
+def _into_buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that the high halves of the hashes pick, an order that groups the hashes by those, and its bounds."""
+    buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    counts = np.bincount(buckets)
+    used = np.flatnonzero(counts)
+    # A stable sort leaves each owner's entries side by side, where they compress well.
+    return used, np.argsort(buckets, kind="stable"), bounds_of(counts[used])
+
+
 def _pack(keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Count the keys that are shared right here, and pack each key once: its high half picks the bucket."""
+    """Count the keys that are shared right here, and pack the low half of each key once, with its owner."""
     is_shared, is_chosen = _compare(keys, owners)
     tally = _tally(owners[is_shared])
     keys, owners = keys[is_chosen], np.where(is_shared, _COUNTED, owners)[is_chosen]
-    buckets = ((keys >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    # A stable sort leaves each owner's entries side by side, where they compress well.
-    order = np.argsort(buckets, kind="stable")
-    counts = np.bincount(buckets)
-    used = np.flatnonzero(counts)
-    bounds = bounds_of(counts[used])
+    used, order, bounds = _into_buckets(keys, n_buckets)
     return pa.record_batch(
         {
             "bucket": used,
@@ -96,11 +102,19 @@ def _pack(keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatc
     )
 
 
-def _tally_bucket(blocks: pa.Table) -> pa.Table:
+def _tally_bucket(blocks: pa.Table, n_buckets: int) -> pa.Table:
+    """Count the shared keys of one bucket, and pack the counts anew, by buckets of owners."""
     keys, owners, tallies = (
         from_binaries(blocks[name].combine_chunks(), data_type)[0]
         for name, data_type in [("keys", np.uint32), ("owners", np.int64), ("tally", np.int64)]
     )
     is_shared, _ = _compare(keys, owners)
     tally = np.vstack([_tally(owners[is_shared]), tallies.reshape(-1, 2)])
-    return pa.table({"owner": tally[:, 0], "n_shared": tally[:, 1]})
+    used, order, bounds = _into_buckets(tally[:, 0], n_buckets)
+    return pa.table({"bucket": used, "tally": as_binaries(tally[order].ravel(), 2 * bounds)})
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    owners, counts = from_binaries(tallies["tally"].combine_chunks(), np.int64)[0].reshape(-1, 2).T
+    different, numbers = np.unique(owners, return_inverse=True)
+    return pa.table({"owner": different, "n_shared": np.bincount(numbers, counts).astype(np.int64)})
