@@ -19,6 +19,9 @@ from furrow.sources.workspace import stage
 # A block holds about so many shingles or so many sets, whichever comes first.
 BLOCK_SHINGLES = 400_000
 BLOCK_SETS = 800
+# A family of some hundreds would fit one block, but keep one task busy for long. So from this size on it is cut into
+# a number of parts that grows with the root of its size.
+_SMALLEST_CUT_FAMILY = 8
 
 _BLOCK = ["family", "part"]
 
@@ -52,7 +55,8 @@ def _families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _in_blocks(members: DataFrame) -> DataFrame:
     """The `node` and `label` of each member, with its `family` and the `part` of it."""
     weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    counted = with_group_values(members, ["family"], n_parts=F.ceil(F.sum(weight)))
+    n_parts = F.ceil(F.greatest(F.sum(weight), F.sqrt(F.count("*") / _SMALLEST_CUT_FAMILY)))
+    counted = with_group_values(members, ["family"], n_parts=n_parts)
     return stage(counted.select("node", "label", "family", F.pmod(F.xxhash64("node"), "n_parts").alias("part")))
 
 
