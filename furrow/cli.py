@@ -71,15 +71,18 @@ def _learner(name: str) -> Learner:
 
 # How a job's keyword parameters are read from the command line, by their type. Others can be set from Python only.
 _OPTIONS = {
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
+    str: {"type": str},
     str | None: {"type": str},
     Sequence[str]: {"nargs": "*"},
     Sequence[str] | None: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
+    Mapping[str, int]: {"type": json.loads, "metavar": "JSON"},
     Learner: {"type": _learner},
     Sequence[Learner]: {"type": _learner, "nargs": "+"},
 }

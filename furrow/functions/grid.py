@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 CELL = ("gx", "gy")
 REGION_CELL = ("region", *CELL)
 
+CELL_METRES = 10
 CELLS_PER_COARSE_CELL = 50
 CELLS_PER_TERRAIN_BLOCK = 3
 COARSE_CELL_SIDE_KM = 0.5566
@@ -42,6 +43,15 @@ CELLS = Grid("gx", "gy", 10000)
 COARSE_CELLS = Grid("cx", "cy", CELLS.cells_per_degree // CELLS_PER_COARSE_CELL)
 
 
+def grid_at_scale(metres: int) -> Grid:
+    """The grid (`cx`, `cy`) whose cells are about `metres` wide. They must nest with the cells and the coarse cells."""
+    side, rest = divmod(metres, CELL_METRES)
+    smaller, larger = sorted([side, CELLS_PER_COARSE_CELL])
+    if side < 1 or rest or larger % smaller or CELLS.cells_per_degree % side:
+        raise ValueError(f"a scale of {metres} m does not nest with the stored grids; try 10, 100, 250, 500 or 1000")
+    return Grid("cx", "cy", CELLS.cells_per_degree // side)
+
+
 def is_located() -> Column:
     """Whether `lat` and `lon` name a place on the globe; false for nulls and NaN."""
     return F.expr("coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false)")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from furrow.functions.grid import CELL, block_number
 from furrow.functions.spectral import RAW_DEFINITIONS, SURFACE_DEFINITIONS, Layer, is_cloud_free
 from furrow.operators.chips import unpack_chips
-from furrow.operators.joins import fits_broadcast, prefilter, salted_join
+from furrow.operators.prefilters import near_cells
+from furrow.operators.scenes import footprint_cells
+from furrow.operators.sizes import ARCHIVE_ALLOWANCE, fits_broadcast
 from furrow.settings import RAW_BANDS
 from furrow.sources.workspace import stage
 
-# Broadcasting the scenes spares the whole archive a shuffle, so they may be this many times the usual limit.
-_CATALOG_ALLOWANCE = 16
 _SALT_BLOCK_SIZE = 256
+_SALTS_PER_AXIS = 32
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,9 @@ class Collection:
         """The same collection with `change(pixels, *arguments)` as its pixels."""
         return replace(self, pixels=change(self.pixels, *arguments))
 
-    def under(self, points: DataFrame, key: Sequence[str] = CELL) -> Self:
-        """The same collection without the pixels whose `key` no point has, where dropping those is cheap."""
-        return self.transform(prefilter, points, key)
+    def under(self, cells: DataFrame, by: Sequence[str] = (), margin: int = 0) -> Self:
+        """The same collection without most pixels that are not `near_cells` of the given ones."""
+        return self.transform(near_cells, cells, by, margin)
 
     def staged(self, scene_columns: Sequence[str] = ()) -> Self:
         """The same collection, read from the archive only once however many composites are made of it."""
@@ -90,8 +91,16 @@ class Collection:
 
 
 def _join_scenes(rows: DataFrame, scenes: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """If the scenes are too many to broadcast, a scene is joined block by block, so that a huge one is split up."""
-    if fits_broadcast(scenes, _CATALOG_ALLOWANCE):
+    """If the scenes are too many to broadcast, a scene is joined block by block, so that a huge one is split up.
+
+    A scene's footprint tells which blocks it has, so the rows are read only once.
+    """
+    if fits_broadcast(scenes, ARCHIVE_ALLOWANCE):
         return rows.join(F.broadcast(scenes), "scene_id")
-    block = F.xxhash64(*(block_number(coordinate, _SALT_BLOCK_SIZE) for coordinate in coordinates))
-    return salted_join(rows, scenes, ["scene_id"], block)
+    salts, extents = ["salt_x", "salt_y"], footprint_cells().values()
+    for salt, coordinate, extent in zip(salts, coordinates, extents, strict=True):
+        first, last = (block_number(end, _SALT_BLOCK_SIZE) for end in extent)
+        blocks = scenes.withColumn(salt, F.explode(F.sequence(first, F.least(last, first + _SALTS_PER_AXIS - 1))))
+        scenes = blocks.withColumn(salt, F.pmod(salt, _SALTS_PER_AXIS))
+        rows = rows.withColumn(salt, F.pmod(block_number(coordinate, _SALT_BLOCK_SIZE), _SALTS_PER_AXIS))
+    return rows.join(scenes.hint("merge"), ["scene_id", *salts]).drop(*salts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.grid import CELL, block_of_cell
 from furrow.functions.spectral import Layer
 from furrow.operators.collection import Collection
+from furrow.operators.prefilters import prefilter
 from furrow.operators.quantiles import weighted_medians
 from furrow.operators.scenes import scenes_in_deep_stacks
 from furrow.sources.workspace import stage
@@ -20,7 +21,6 @@ from furrow.sources.workspace import stage
 MAX_STACK = 10_000
 # The globe has about a million zones of this many cells a side, so any list of them can be broadcast.
 _ZONE_SIZE = 2500
-_SKETCH_ACCURACY = 500
 
 
 def maximum(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
@@ -41,18 +41,18 @@ def mean(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
 def median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
     """The exact median of each layer (the mean of the middle two for an even count), and `n_obs`.
 
-    Where a cell has more than `max_stack` observations, the medians are found by a distributed search.
+    Each cell's stack is sorted in memory, except in the zones where a cell has more than `max_stack` observations.
+    There the same values are found by a distributed search.
     """
-    return _median_by_depth(collection, by, max_stack, _searched_median)
-
+    zones = _deep_zones(collection, by, max_stack)
+    if zones is None:
+        return _sorted_median(collection, by)
 
-def approximate_median(collection: Collection, by: Sequence[str] = (), max_stack: int = MAX_STACK) -> DataFrame:
-    """A value of each layer within 0.2% of the middle rank, and `n_obs`.
+    def in_zones(pixels: DataFrame, how: str) -> DataFrame:
+        return pixels.withColumns(block_of_cell(_ZONE_SIZE)).join(F.broadcast(zones), zones.columns, how)
 
-    Where a cell has more than `max_stack` observations, they are summarised in one pass, in sketches of bounded size.
-    Everywhere else, sorting the values is cheaper than a sketch.
-    """
-    return _median_by_depth(collection, by, max_stack, _sketched_median)
+    shallow, deep = collection.transform(in_zones, "anti"), collection.transform(in_zones, "semi")
+    return _sorted_median(shallow, by).unionByName(_searched_median(deep, by))
 
 
 def mosaic(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +60,10 @@ def mosaic(collection: Collection, by: Sequence[str] = ()) -> DataFrame:
     return last_values(collection.observations([*by, "scene_order"]), list(collection.layers), "scene_order", by)
 
 
+# The composites that a model can learn from, by name. The mosaic needs scenes with a `scene_order`.
+METHODS = {"max": maximum, "mean": mean, "median": median, "mosaic": mosaic}
+
+
 def last_values(images: DataFrame, layers: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
     """The last value of each layer by the column `order`, so older images show through where newer ones are masked."""
     latest = [f"max_by({layer}, {order}) FILTER (WHERE {layer} IS NOT NULL) AS {layer}" for layer in layers]
@@ -98,30 +102,12 @@ def _whole_observation(collection: Collection, pick: Callable[[Column], Column])
     return collection.to_layers(cells.select(*CELL, "scene_id", "acq_ts", *collection.bands))
 
 
-def _median_by_depth(
-    collection: Collection,
-    by: Sequence[str],
-    max_stack: int,
-    median_of_deep_cells: Callable[[Collection, Sequence[str]], DataFrame],
-) -> DataFrame:
-    """Sort each cell's stack in memory, except in the zones that hold a deep cell."""
-    zones = _deep_zones(collection, by, max_stack)
-    if zones is None:
-        return _sorted_median(collection, by)
-
-    def in_zones(pixels: DataFrame, how: str) -> DataFrame:
-        return pixels.withColumns(block_of_cell(_ZONE_SIZE)).join(F.broadcast(zones), zones.columns, how)
-
-    shallow, deep = collection.transform(in_zones, "anti"), collection.transform(in_zones, "semi")
-    return _sorted_median(shallow, by).unionByName(median_of_deep_cells(deep, by))
-
-
 def _deep_zones(collection: Collection, by: Sequence[str], max_stack: int) -> DataFrame | None:
     """The zones with a cell of more than `max_stack` pixels, or None. Mostly the catalog alone rules them out."""
     suspects = scenes_in_deep_stacks(collection.scenes, by, max_stack)
     if suspects is None:
         return None
-    depths = collection.under(suspects, ["scene_id"]).pixels.groupBy(*CELL, *by).count()
+    depths = prefilter(collection.pixels, suspects, ["scene_id"]).groupBy(*CELL, *by).count()
     deep_cells = depths.where(F.col("count") > max_stack).withColumns(block_of_cell(_ZONE_SIZE))
     zones = stage(deep_cells.select("block_x", "block_y").distinct())
     return None if zones.isEmpty() else zones
@@ -150,10 +136,6 @@ def _middle_two(values: Column) -> list[Column]:
     return [F.element_at(nulls_first, position.cast("int")) for position in (F.floor(centre), F.ceil(centre))]
 
 
-def _sketched_median(collection: Collection, by: Sequence[str]) -> DataFrame:
-    return _reduce_once_each(collection, by, f"approx_percentile({{}}, 0.5, {_SKETCH_ACCURACY})")
-
-
 def _searched_median(collection: Collection, by: Sequence[str]) -> DataFrame:
     key, layers = [*by, *CELL], list(collection.layers)
     observations = stage(collection.distinct_observations(by).drop("scene_id"))

@@ -1,11 +1,12 @@
 """Land-cover products: cropland masks, majority votes, samples and changes over time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELL, CELLS, COARSE_CELLS, Grid, coarse_cell_of_cell
+from furrow.functions.grid import CELL, CELLS, COARSE_CELLS, Grid, block_number, block_of_cell
+from furrow.functions.literals import literal
 from furrow.functions.periods import in_season
 from furrow.operators.regions import RegionSet
 from furrow.operators.sampling import sample_per_stratum
@@ -56,29 +57,38 @@ def with_cropland(cover: DataFrame, regions: RegionSet) -> DataFrame:
     return coded.selectExpr(*cover.columns, "int(cover_class = crop_class) AS cropland")
 
 
-def with_coordinates(coarse_cells: DataFrame) -> DataFrame:
-    """Add `latitude` and `longitude` of each coarse cell's centre."""
-    return coarse_cells.withColumns({"latitude": COARSE_CELLS.centre_lat(), "longitude": COARSE_CELLS.centre_lon()})
+def with_coordinates(cells: DataFrame, grid: Grid = COARSE_CELLS) -> DataFrame:
+    """Add `latitude` and `longitude` of the centre of each cell of the grid."""
+    return cells.withColumns({"latitude": grid.centre_lat(), "longitude": grid.centre_lon()})
 
 
 def cropland_samples(
-    cover_yearly: DataFrame, cover_scenes: DataFrame, regions: RegionSet, size: int, seed: int = 0
+    cover_yearly: DataFrame,
+    cover_scenes: DataFrame,
+    regions: RegionSet,
+    sizes: Mapping[str, int],
+    grid: Grid = COARSE_CELLS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Per region, `size` random coarse cells of cropland and as many of other land, as points with an `id`.
+    """Per region, as many random cells of cropland as `sizes` says and as many of other land, as points with an `id`.
 
-    The finer per-scene product is brought to coarse cells by a majority vote of all their cells, also of those beyond
-    the region's border.
+    The cells (`cx`, `cy`) are those of `grid`. A finer product is brought to it by a majority vote of all a cell's
+    parts, also of those beyond the region's border. A coarser product gives its class to all cells within.
     """
-    scene_regions = regions.only(lambda region: region.cover_source == SCENES)
-    labelled = _in_seasons(cover_scenes, scene_regions, "acq_ts", "label").withColumns(coarse_cell_of_cell())
-    fine = _largest_class(labelled, scene_regions, COARSE_CELLS, ["cx", "cy", "gx", "gy"], "acq_ts", "label")
-    candidates = seasonal_yearly_cover(cover_yearly, regions).unionByName(
-        majority(fine, ["region", "cx", "cy"], "cover_class")
+    yearly_regions, scene_regions = _drawing_on(regions, YEARLY), _drawing_on(regions, SCENES)
+    maps = _coarse_cells_on(_in_seasons(cover_yearly, yearly_regions, "map_date", "lc_type1"), grid)
+    labels = _in_seasons(cover_scenes, scene_regions, "acq_ts", "label")
+    labels = labels.withColumns(block_of_cell(CELLS.cells_per_degree // grid.cells_per_degree, "cx", "cy"))
+    place = ["cx", "cy", "gx", "gy"]
+    parts = _largest_class(maps, yearly_regions, grid, place, "map_date", "lc_type1").unionByName(
+        _largest_class(labels, scene_regions, grid, place, "acq_ts", "label")
     )
-    drawn = sample_per_stratum(with_cropland(candidates, regions), ["region", "cropland"], ["cx", "cy"], size, seed)
+    candidates = with_cropland(majority(parts, ["region", "cx", "cy"], "cover_class"), regions)
+    own_size, largest = F.try_element_at(literal(sizes, "map<string, int>"), "region"), max(sizes.values(), default=0)
+    drawn = sample_per_stratum(candidates, ["region", "cropland"], ["cx", "cy"], largest, seed, own_size)
     return (
-        with_coordinates(drawn)
-        .withColumn("id", _sample_id(regions))
+        with_coordinates(drawn, grid)
+        .withColumn("id", _sample_id(regions, grid))
         .select("region", "cx", "cy", "id", "latitude", "longitude", "cropland")
     )
 
@@ -145,8 +155,22 @@ def _in_seasons(cover: DataFrame, regions: RegionSet, time: str, label: str) ->
     return cover.where(f"{label} IS NOT NULL").where(regions.in_any_season(time))
 
 
+def _drawing_on(regions: RegionSet, source: str) -> RegionSet:
+    return regions.only(lambda region: region.cover_source == source)
+
+
+def _coarse_cells_on(coarse_cells: DataFrame, grid: Grid) -> DataFrame:
+    """One row per coarse cell and cell (`cx`, `cy`) of the grid that it overlaps. (`gx`, `gy`) is its own corner."""
+    side, own_side = (CELLS.cells_per_degree // each.cells_per_degree for each in (grid, COARSE_CELLS))
+    for axis in "xy":
+        first, last = block_number(f"g{axis}", side), block_number(f"g{axis} + {own_side - 1}", side)
+        cornered = coarse_cells.withColumn(f"g{axis}", F.col(f"c{axis}") * own_side)
+        coarse_cells = cornered.withColumn(f"c{axis}", F.explode(F.sequence(first, last)))
+    return coarse_cells
+
+
 def _seasonal_cover(cover: DataFrame, regions: RegionSet, source: str, grid: Grid, time: str, label: str) -> DataFrame:
-    users = regions.only(lambda region: region.cover_source == source)
+    users = _drawing_on(regions, source)
     return _largest_class(_in_seasons(cover, users, time, label), users, grid, [grid.x, grid.y], time, label)
 
 
@@ -163,7 +187,13 @@ def _largest_class(
     )
 
 
-def _sample_id(regions: RegionSet) -> Column:
-    """'ID_' and twelve hex digits that spell the region (3), the column (5) and the row (4), so ids never collide."""
-    number = F.array_position(regions.name_array(), F.col("region"))
-    return F.format_string("ID_%03x%05x%04x", number, F.expr("pmod(cx, 1048576)"), F.expr("pmod(cy, 65536)"))
+def _sample_id(regions: RegionSet, grid: Grid) -> Column:
+    """'ID_' and hex digits that spell the region (3), the column (5) and the row (4), so ids never collide.
+
+    A grid that is finer than the coarse cells takes more digits.
+    """
+    parts = [F.format_string("ID_%03x", F.array_position(regions.name_array(), F.col("region")))]
+    for axis, degrees, fewest in (("cx", 360, 5), ("cy", 180, 4)):
+        digits = max(fewest, len(f"{degrees * grid.cells_per_degree:x}"))
+        parts.append(F.format_string(f"%0{digits}x", F.pmod(axis, 16**digits)))
+    return F.concat(*parts)

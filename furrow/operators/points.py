@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.grid import CELLS, CELLS_PER_TERRAIN_BLOCK, block_of_cell
-from furrow.operators.joins import lookup
+from furrow.operators.skew import spread_join
 from furrow.settings import BALANCE_THRESHOLD
 
 
@@ -22,13 +22,13 @@ def with_known_target(points: DataFrame) -> DataFrame:
 
 def sample_image(points: DataFrame, image: DataFrame, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The points whose cell has all `layers` in the image, with the image's columns. Those in `by` must match too."""
-    return lookup(points, image.dropna(subset=list(layers)), [*by, "gx", "gy"])
+    return spread_join(points, image.dropna(subset=list(layers)), [*by, "gx", "gy"])
 
 
 def sample_terrain(points: DataFrame, terrain: DataFrame) -> DataFrame:
     """The points over a terrain block of known height, with that block and its `elevation`."""
     blocks = with_cell(points).withColumns(block_of_cell(CELLS_PER_TERRAIN_BLOCK, "ex", "ey"))
-    return lookup(blocks, terrain.where("elevation IS NOT NULL"), ["ex", "ey"])
+    return spread_join(blocks, terrain.where("elevation IS NOT NULL"), ["ex", "ey"])
 
 
 def merge_points(points: DataFrame, cover_samples: DataFrame) -> DataFrame:

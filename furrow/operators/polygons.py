@@ -7,11 +7,14 @@ of a grid. A place then needs one lookup and a handful of comparisons, and never
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import lookup
+from furrow.operators.sizes import ARCHIVE_ALLOWANCE, fits_broadcast
+from furrow.operators.skew import join_in_lanes
+from furrow.sources.workspace import stage
 
 BIN_WIDTH = 4.0
 BIN_HEIGHT = 0.25
 _BIN = ["bin_x", "bin_y"]
+_LANES_PER_BIN = 64
 
 # An edge runs from south (x1, y1) to north (x2, y2). Neighbours thus do the same arithmetic on their common border,
 # and a place on it belongs to exactly one of them: the one to its east or, on a level edge, to its north.
@@ -48,11 +51,12 @@ class AreaIndex:
             .selectExpr("area", "bin_y", f"filter(edges, e -> {in_slice}) AS edges")
             .selectExpr("*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east")
         )
-        self._bins = (
+        self._bins = stage(
             slices.selectExpr("*", _each_bin_x("west", "east"))
             .groupBy(*_BIN)
             .agg(F.expr("collect_list(struct(area, west, east, edges)) AS slices"))
         )
+        self._fits_broadcast = fits_broadcast(self._bins, ARCHIVE_ALLOWANCE)
 
     def with_areas(self, places: DataFrame, lon: Column, lat: Column) -> DataFrame:
         """Add `areas`, the array of the different areas that hold each place. It is empty for null coordinates."""
@@ -60,7 +64,7 @@ class AreaIndex:
         binned = places.withColumns({"place_lon": lon, "place_lat": lat}).selectExpr(
             "*", f"{_bin_x('place_lon')} AS bin_x", f"{_bin_y('place_lat')} AS bin_y"
         )
-        with_slices = lookup(binned, self._bins, _BIN, "left")
+        with_slices = self._with_slices(binned, "left")
         return with_slices.selectExpr(*places.columns, f"coalesce({holders}, array()) AS areas")
 
     def join_places(self, places: DataFrame, lon: Column, lat: Column) -> DataFrame:
@@ -78,11 +82,16 @@ class AreaIndex:
         touches = f"s.west <= east AND west <= s.east AND ({holds_corner} OR {_slice_border_meets_box()})"
         binned = boxes.selectExpr("*", _each_bin_y("south", "north")).selectExpr("*", _each_bin_x("west", "east"))
         return (
-            lookup(binned, self._bins, _BIN)
+            self._with_slices(binned, "inner")
             .selectExpr(*boxes.columns, f"explode(filter(slices, s -> {touches}).area) AS {self._area}")
             .distinct()
         )
 
+    def _with_slices(self, binned: DataFrame, how: str) -> DataFrame:
+        if self._fits_broadcast:
+            return binned.join(F.broadcast(self._bins), _BIN, how)
+        return join_in_lanes(binned, self._bins, _BIN, _LANES_PER_BIN, how)
+
 
 # SQL fragments. `a` and `b` are consecutive vertices, `s` is a slice and `e` one of its edges.
 

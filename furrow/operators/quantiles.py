@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import lookup
+from furrow.operators.skew import lookup
 from furrow.sources.workspace import stage
 
 MAX_VALUES_PER_TASK = 100_000
@@ -64,7 +64,7 @@ def _describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _narrow(values: DataFrame, search: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
     """Shrink each search range to the bucket that holds its rank, and count the rank from that bucket's start."""
-    searched = lookup(values, search, by, spread_by=["value"])
+    searched = lookup(values.withColumn("value_hash", F.xxhash64("value")), search, by)
     in_range = searched.where("value BETWEEN low AND high").withColumn("bucket", F.expr(bucket))
     so_far = Window.partitionBy(*by, "middle").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.draws import split_name, uniform
@@ -12,13 +12,18 @@ _LANES = 256
 
 
 def sample_per_stratum(
-    candidates: DataFrame, strata: Sequence[str], key: Sequence[str], size: int, seed: int = 0
+    candidates: DataFrame,
+    strata: Sequence[str],
+    key: Sequence[str],
+    size: int,
+    seed: int = 0,
+    own_size: Column | None = None,
 ) -> DataFrame:
     """A uniform sample of exactly `size` rows from each stratum, or all rows of a smaller one.
 
     `key` must be unique within a stratum. The rows with the lowest draws win, so a larger sample contains every
     smaller one. A stratum first picks winners in many lanes, and only those meet in one task; how the rows are dealt
-    to the lanes has no effect on the result.
+    to the lanes has no effect on the result. `own_size` can give each stratum a size of its own, up to `size`.
     """
     if size < 0:
         raise ValueError(f"the sample size cannot be negative, got {size}")
@@ -30,7 +35,8 @@ def sample_per_stratum(
     drawn = candidates.withColumns(
         {"draw": uniform([*strata, *key], "sample", seed), "lane": F.spark_partition_id() % _LANES}
     )
-    return lowest_draws(lowest_draws(drawn, [*strata, "lane"]), strata).drop("draw", "lane", "place")
+    winners = lowest_draws(lowest_draws(drawn, [*strata, "lane"]), strata)
+    return (winners if own_size is None else winners.where(F.col("place") <= own_size)).drop("draw", "lane", "place")
 
 
 def with_split(rows: DataFrame, key: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = 0) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.grid import CELLS
 from furrow.functions.periods import Intervals
-from furrow.operators.joins import lookup
+from furrow.operators.skew import lookup, spread_join
 from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.workspace import stage
 
 FOOTPRINT = ("west", "south", "east", "north")
+MAX_LISTED_TILES = 10_000
 _DEPTH_BIN_DEGREES = 0.25
 _BINS_PER_FOOTPRINT = 4
 _REGION_BIN = ["bin_x", "bin_y", "side", "region"]
@@ -27,6 +29,29 @@ def low_cloud(scenes: DataFrame, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFr
     return scenes.where(F.col("cloud_pct") < max_cloud_pct)
 
 
+def footprint_cells() -> dict[str, tuple[str, str]]:
+    """For `gx` and `gy`, SQL for the lowest and the highest cell of a footprint, with one to spare for rounding."""
+    scale = CELLS.cells_per_degree
+    sides = {"gx": ("west", "east"), "gy": ("south", "north")}
+    return {name: (f"floor({a} * {scale}) - 1", f"floor({b} * {scale}) + 1") for name, (a, b) in sides.items()}
+
+
+def where_scenes_lie(scenes: DataFrame) -> Column:
+    """A filter on pixels that keeps all of `scenes`, and lets a scan skip other tiles and far-away row groups.
+
+    If the scenes are spread over too many tiles to list, it only bounds the cells.
+    """
+    limits = [limit for low, high in footprint_cells().values() for limit in (f"min({low})", f"max({high})")]
+    tiles = scenes.rollup("tile_id").agg(*map(F.expr, limits)).orderBy("tile_id").take(MAX_LISTED_TILES + 2)
+    if len(tiles) < 2:
+        return F.lit(False)
+    (_, west, east, south, north), *listed = tiles
+    is_inside = F.col("gx").between(west, east) & F.col("gy").between(south, north)
+    if len(listed) > MAX_LISTED_TILES:
+        return is_inside
+    return is_inside & F.expr(f"tile_id IN ({', '.join(f'{tile.tile_id}L' for tile in listed)})")
+
+
 def in_intervals(scenes: DataFrame, intervals: Intervals) -> DataFrame:
     """Add `interval_start` to scenes that carry their season, and drop those taken between two intervals."""
     return scenes.where(intervals.covers_scene()).withColumn("interval_start", intervals.start_for_scene())
@@ -74,15 +99,15 @@ def with_first_covering_scene(points: DataFrame, scenes: DataFrame) -> DataFrame
         .distinct()
         .withColumn("sides", sides_in_use)
         .selectExpr(*place, "explode(sides) AS side")
-        .selectExpr("*", "floor(lon / side) AS bin_x", "floor(lat / side) AS bin_y")
+        .selectExpr("*", "floor(lon / side) AS bin_x", "floor(lat / side) AS bin_y", "xxhash64(lon, lat) AS place_hash")
     )
     first = (
-        lookup(binned, footprint_pieces(scenes), _REGION_BIN, spread_by=["lon", "lat"])
+        lookup(binned, footprint_pieces(scenes), _REGION_BIN)
         .where("west <= lon AND lon < east AND south <= lat AND lat < north")
         .groupBy(*place)
         .agg(F.expr("min(scene).scene_id AS scene_id"))
     )
-    return lookup(points, first, place, "left")
+    return spread_join(points, first, place, "left")
 
 
 def footprint_pieces(scenes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.grid import CELL, REGION_CELL
 from furrow.functions.periods import Intervals
-from furrow.operators.joins import lookup
+from furrow.operators.skew import spread_join
 
 
 def with_series(points: DataFrame, composites: DataFrame, layers: Sequence[str], intervals: Intervals) -> DataFrame:
@@ -15,7 +15,7 @@ def with_series(points: DataFrame, composites: DataFrame, layers: Sequence[str],
     entries = F.collect_list(F.struct("interval_start", F.struct(*layers)))
     series = composites.groupBy(*CELL, "region").agg(F.map_from_entries(entries).alias("by_start"))
     return (
-        lookup(points, series, REGION_CELL, "left")
+        spread_join(points, series, REGION_CELL, "left")
         .withColumn("series", F.transform(intervals.starts(), lambda start: F.try_element_at("by_start", start)))
         .select(*points.columns, *(f"series.{layer}" for layer in layers))
     )

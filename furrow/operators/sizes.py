@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-FIELD_BYTES = 8
+# A table whose broadcast spares the whole archive a shuffle may be this many times the usual limit.
+ARCHIVE_ALLOWANCE = 16
+
+_FIELD_BYTES = 8
 # No setting lets more than this be broadcast.
 _MAX_BROADCAST_BYTES = 256 << 20
 
@@ -44,8 +47,8 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     elif isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     else:
-        return F.lit(FIELD_BYTES)
-    return F.coalesce(content.cast("bigint"), F.lit(0)) + FIELD_BYTES
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content.cast("bigint"), F.lit(0)) + _FIELD_BYTES
 
 
 def _bytes_of_elements(array: Column, data_type: DataType) -> Column:

@@ -15,19 +15,29 @@ from furrow.operators.sizes import fits_broadcast
 from furrow.parallel import full_parallelism
 from furrow.sources.workspace import stage
 
-_LANES_PER_TASK = 8
+_LANES_PER_TASK = 32
 _SMALLEST_CROWD = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` with a `table` that has only a few rows per key. Each of them is computed once."""
+    """Join `rows` with a `table` that has few rows per key and may be small. Each of them is computed once."""
     table = stage(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    rows = stage(rows)
+    return spread_join(stage(rows), table, key, how)
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, which are read twice, with a large `table` that has few rows per key and is read once."""
     return salted_join(rows, table, key, rows.groupBy(*key).agg(F.count("*").alias("n_rows")), how)
 
 
+def join_in_lanes(rows: DataFrame, table: DataFrame, key: Sequence[str], n_lanes: int, how: str = "inner") -> DataFrame:
+    """Deal every key to `n_lanes` lanes. This needs no counts, so it suits `rows` that are too dear to read twice."""
+    dealt = rows.withColumn("key_lane", _own_lane(rows, key, F.lit(n_lanes)))
+    return _join_by_lane(dealt, table.withColumn("key_lane", _every_lane(F.lit(n_lanes))), key, how)
+
+
 def with_group_values(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add to each row the `aggregates` of all rows with its key, as a window would, but never in one task.
 
@@ -70,9 +80,20 @@ def salted_join(
         with_count = side.join(F.broadcast(lanes), key_hash == F.col("crowded_key"), "left")
         return with_count.select(*side.columns, lane.alias("key_lane"))
 
+    n_lanes = F.coalesce("key_lanes", F.lit(1))
+    dealt, copies = with_lane(rows, _own_lane(rows, key, n_lanes)), with_lane(table, _every_lane(n_lanes))
+    return _join_by_lane(dealt, copies, key, how)
+
+
+def _own_lane(rows: DataFrame, key: Sequence[str], n_lanes: Column) -> Column:
     # A repeated task must deal its rows as before, and a sum of floating-point numbers may come out differently.
     exact = [name for name, data_type in rows.dtypes if not re.search("double|float|map", data_type)]
-    n_lanes = F.coalesce("key_lanes", F.lit(1))
-    dealt = with_lane(rows, F.pmod(F.xxhash64(*key, *exact), n_lanes))
-    copies = with_lane(table, F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1)))
+    return F.pmod(F.xxhash64(*key, *exact), n_lanes)
+
+
+def _every_lane(n_lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
+
+
+def _join_by_lane(dealt: DataFrame, copies: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     return dealt.join(copies.hint("merge"), [*key, "key_lane"], how).drop("key_lane")

@@ -39,9 +39,9 @@ def scene_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def region_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_scenes(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Find each region's usable scenes: the surface scenes with little cloud that touch it during its season."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     scenes = study.regions.join_scenes(clear_scenes(study.archive).drop("ingest_ts"))
     return scenes.select("region", "scene_id", "tile_id", "acq_ts", "cloud_pct")
 

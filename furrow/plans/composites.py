@@ -11,30 +11,35 @@ from furrow.operators.collection import Collection
 from furrow.operators.neighbourhoods import pyramid, window_statistics
 from furrow.operators.polygons import AreaIndex
 from furrow.plans.study import Study, clear_scenes, surface_archive
-from furrow.settings import PATCH_RADIUS
+from furrow.settings import MAX_CLOUD_PCT, PATCH_RADIUS
 from furrow.sources.archive import Archive
 from furrow.sources.tables import store
 from furrow.sources.workspace import output_folder
 
 
-def max_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_composite(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Reduce the surface archive to each cell's largest value of every layer; they may stem from different scenes."""
-    return composites.counted_maximum(surface_archive(Archive(spark, data_dir)))
+    return composites.counted_maximum(surface_archive(Archive(spark, data_dir, max_cloud_pct)))
 
 
-def mean_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_composite(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Reduce the surface archive to each cell's mean of every layer."""
-    return composites.mean(surface_archive(Archive(spark, data_dir)))
+    return composites.mean(surface_archive(Archive(spark, data_dir, max_cloud_pct)))
 
 
-def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_composite(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Build an exact median image of the surface archive for each calendar year."""
-    return composites.median(_archive_by(Archive(spark, data_dir), acq_year=F.year("acq_ts")), ["acq_year"])
+    yearly = _archive_by(Archive(spark, data_dir, max_cloud_pct), acq_year=F.year("acq_ts"))
+    return composites.median(yearly, ["acq_year"])
 
 
-def approx_median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median image of all years together, with bounded memory per cell however deep the archive is."""
-    return composites.approximate_median(surface_archive(Archive(spark, data_dir)))
+def approx_median_composite(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
+    """Build the median image of all years together, with bounded memory per cell however deep the archive is.
+
+    An estimate within 1% in rank would do here. But the search by histograms that bounds the memory is exact, so a
+    cell's value never depends on how deep its neighbours are, and the image has no seams.
+    """
+    return composites.median(surface_archive(Archive(spark, data_dir, max_cloud_pct)))
 
 
 def merged_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:

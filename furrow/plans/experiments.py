@@ -12,8 +12,8 @@ from furrow.models.gaussian import Rule, apply_rules, fit_rules, minimum_distanc
 from furrow.models.learners import Forest
 from furrow.models.prediction import accuracy
 from furrow.models.training import LabelledRows
-from furrow.operators import composites
 from furrow.operators.accuracy import error_matrices, with_accuracy
+from furrow.operators.composites import METHODS
 from furrow.operators.points import sample_image
 from furrow.operators.scenes import with_scene_order
 from furrow.parallel import map_concurrently, run_concurrently
@@ -24,12 +24,6 @@ from furrow.sources.workspace import stage
 
 MERGED = "merged"
 FOREST_SIZES = (50, 250, 350)
-COMPOSITE_METHODS = {
-    "max": composites.maximum,
-    "mean": composites.mean,
-    "median": composites.median,
-    "mosaic": composites.mosaic,
-}
 
 _SWEEP_SCHEMA = "n_trees int, n_rows bigint, n_test bigint, train_accuracy double, test_accuracy double"
 
@@ -67,7 +61,7 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     collection = collection.staged(["region", "scene_order"])
     images = {
         name: composite(collection, ["region"]).select(*REGION_CELL, *MODEL_FEATURES)
-        for name, composite in COMPOSITE_METHODS.items()
+        for name, composite in METHODS.items()
     }
     rows = stage(sample_image(points, _stacked(images, "method"), MODEL_FEATURES, ["region"]))
     groups = study.regions.table().withColumn("method", F.explode(F.lit(list(images))))
@@ -76,13 +70,13 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forest_size_sweep(
-    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = FOREST_SIZES, seed: int = 0
+    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = FOREST_SIZES, depth: int = Forest.depth, seed: int = 0
 ) -> DataFrame:
     """Compare random forests of several sizes on the same training and held-out points of all regions."""
     labelled = LabelledRows.of(training_rows(Study.open(spark, data_dir)), MODEL_FEATURES, seed)
 
     def try_size(trees: int) -> dict[str, object]:
-        forest = Forest(trees, seed=seed).fit(labelled.train)
+        forest = Forest(trees, depth, seed=seed).fit(labelled.train)
         return {
             "n_trees": trees,
             "n_rows": labelled.n_rows,

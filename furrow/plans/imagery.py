@@ -12,7 +12,7 @@ from furrow.operators.chips import distinct_chips, evaluate_formulas, unpack_chi
 from furrow.operators.inspection import approximate_coverage, band_statistics, cloud_counts
 from furrow.operators.quantiles import approximate_percentiles
 from furrow.plans.study import Study, surface_archive
-from furrow.settings import BANDS, INDICES, LAYERS, RAW_BANDS, STORED_BANDS
+from furrow.settings import BANDS, INDICES, LAYERS, MAX_CLOUD_PCT, RAW_BANDS, STORED_BANDS
 from furrow.sources.archive import Archive
 from furrow.sources.tables import store
 from furrow.sources.workspace import output_folder
@@ -27,20 +27,25 @@ DEFAULT_FORMULAS = MappingProxyType(
 PERCENTILES = (2, 25, 50, 75, 98)
 
 
-def spectral_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+def spectral_indices(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Mask clouds, scale to reflectance and add NDVI, NDWI and EVI, over the whole surface archive."""
-    return surface_archive(Archive(spark, data_dir)).distinct_observations(["acq_ts"])
+    return surface_archive(Archive(spark, data_dir, max_cloud_pct)).distinct_observations(["acq_ts"])
 
 
 def region_collections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, indices: Sequence[str] = INDICES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    indices: Sequence[str] = INDICES,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Store each region's clear observations of its season in the table `collections`, partitioned by region.
 
     Scenes are taken whole, not clipped, and one that serves two regions is stored for both. Leave a name out of
     `indices` to switch that index off.
     """
-    collection = Study.open(spark, data_dir).collection().select([*BANDS, *indices])
+    collection = Study.open(spark, data_dir, max_cloud_pct).collection().select([*BANDS, *indices])
     observations = collection.distinct_observations(["region", "acq_ts"])
     rows = observations.select("region", "scene_id", "gx", "gy", "acq_ts", *collection.layers)
     return store(rows, f"{output_folder(spark, out_dir)}/collections", ["region"])

@@ -1,23 +1,33 @@
 """Jobs on the two existing land-cover products: yearly maps of coarse cells, and per-scene labels of fine cells."""
 
 import logging
+from collections.abc import Mapping
+from types import MappingProxyType
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.grid import CELL, COARSE_CELLS, REGION_CELL, coarse_cell_area_km2, coarse_cell_of_cell
+from furrow.functions.grid import (
+    CELL,
+    COARSE_CELLS,
+    REGION_CELL,
+    coarse_cell_area_km2,
+    coarse_cell_of_cell,
+    grid_at_scale,
+)
 from furrow.functions.periods import in_season
 from furrow.operators import cover
 from furrow.operators.accuracy import FIGURES, error_matrices, matrix_entries, with_accuracy, with_best
 from furrow.operators.fields import connected_fields
-from furrow.operators.joins import lookup, prefilter
 from furrow.operators.polygons import AreaIndex
+from furrow.operators.prefilters import near_cells, prefilter
 from furrow.operators.sampling import sample_per_stratum
+from furrow.operators.skew import spread_join
 from furrow.parallel import map_concurrently
 from furrow.plans.study import Study, known_points
-from furrow.settings import COVER_SAMPLE_SIZE, SCENE_CROP_CLASS, YEARLY_CROP_CLASS
+from furrow.settings import COVER_SAMPLE_METRES, COVER_SAMPLE_SIZE, SCENE_CROP_CLASS, YEARLY_CROP_CLASS
 from furrow.sources.archive import Archive
 from furrow.sources.files import folder_name
 from furrow.sources.point_files import COVER_SAMPLES, write_points
@@ -49,13 +59,23 @@ def cropland_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landcover_sample_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = COVER_SAMPLE_SIZE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    size: int = COVER_SAMPLE_SIZE,
+    region_sizes: Mapping[str, int] = MappingProxyType({}),
+    metres: int = COVER_SAMPLE_METRES,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw extra labels from the land-cover maps, and export them as CSV into `samples/<region>`.
 
-    Each region gets `size` coarse cells of cropland and as many of other land, or all there are.
+    Each region gets `size` cells of cropland and as many of other land, or all there are; `region_sizes` names the
+    regions that get another number. The cells are `metres` wide.
     """
-    return export_cover_samples(Study.open(spark, data_dir), output_folder(spark, out_dir), size, seed)
+    study = Study.open(spark, data_dir)
+    sizes = dict.fromkeys(study.regions.names, size) | dict(region_sizes)
+    return export_cover_samples(study.only(list(sizes)), output_folder(spark, out_dir), sizes, metres, seed)
 
 
 def stratified_cover_sample(
@@ -149,13 +169,13 @@ def cover_accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("region", "map_name", "n_classified AS n_points", *FIGURES, "is_best")
 
 
-def export_cover_samples(study: Study, folder: str, size: int, seed: int) -> DataFrame:
+def export_cover_samples(study: Study, folder: str, sizes: Mapping[str, int], metres: int, seed: int) -> DataFrame:
     """Draw each region's samples, write them as CSV and return them.
 
     Each export's outcome is logged. One that fails does not stop the others, but fails the job in the end.
     """
     products = study.archive.table("cover_yearly"), study.archive.table("cover_scenes")
-    samples = stage(cover.cropland_samples(*products, study.regions, size, seed))
+    samples = stage(cover.cropland_samples(*products, study.regions, sizes, grid_at_scale(metres), seed))
 
     def export(region: str) -> None:
         destination = cover_sample_path(folder, region)
@@ -182,7 +202,7 @@ def _yearly_majority(archive: Archive) -> DataFrame:
 def _existing_map_matrices(study: Study) -> DataFrame:
     """The error matrix of every region and existing map. A map skips the points for which it has no value."""
     points = study.regions.with_season(study.regions.place(known_points(study.archive)).where("region IS NOT NULL"))
-    sampled = lookup(_with_yearly_class(points, study), _scene_cover_under(points, study), REGION_CELL, "left")
+    sampled = spread_join(_with_yearly_class(points, study), _scene_cover_under(points, study), REGION_CELL, "left")
     verdicts = [F.expr(says_cropland).cast("int").alias(name) for name, says_cropland in EXISTING_MAPS.items()]
     classified = sampled.unpivot(["region", "target"], verdicts, "map_name", "classification")
     groups = study.regions.table().withColumn("map_name", F.explode(F.lit(list(EXISTING_MAPS))))
@@ -194,13 +214,13 @@ def _with_yearly_class(points: DataFrame, study: Study) -> DataFrame:
     key = ["map_year", "cx", "cy"]
     points = points.withColumns({**coarse_cell_of_cell(), "map_year": F.year("end_date")})
     maps = study.archive.table("cover_yearly").withColumn("map_year", F.year("map_date"))
-    return lookup(points, prefilter(maps, points, key).select(*key, "lc_type1").distinct(), key, "left")
+    return spread_join(points, prefilter(maps, points, key).select(*key, "lc_type1").distinct(), key, "left")
 
 
 def _scene_cover_under(points: DataFrame, study: Study) -> DataFrame:
     """Per region and cell of the points: the largest `label` and the largest `crops` in the region's season."""
     largest = F.max("label").alias("label"), F.max("crops").alias("crops")
-    scenes = prefilter(study.archive.table("cover_scenes").where(study.regions.in_any_season("acq_ts")), points, CELL)
+    scenes = near_cells(study.archive.table("cover_scenes").where(study.regions.in_any_season("acq_ts")), points)
     days = scenes.groupBy(*CELL, F.col("acq_ts").cast("date").alias("day")).agg(*largest)
     in_regions = study.regions.with_season(days.join(points.select(*REGION_CELL).distinct(), list(CELL)))
     return in_regions.where(in_season("day")).groupBy(*REGION_CELL).agg(*largest)

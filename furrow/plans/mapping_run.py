@@ -1,25 +1,28 @@
-"""The whole chain from land-cover maps to a submission, as one job that can be resumed."""
+"""Whole chains from labels to a submission, each as one job."""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.models.learners import ALL_LEARNERS, Learner
+from furrow.models.learners import ALL_LEARNERS, Cart, Forest, Learner, MinimumDistance, NaiveBayes
 from furrow.models.selection import compare_learners
 from furrow.models.store import ModelStore
 from furrow.models.training import LabelledRows
 from furrow.operators.points import merge_points, with_known_target
 from furrow.plans.features import with_seasonal_features
 from furrow.plans.landcover import cover_sample_path, export_cover_samples
-from furrow.plans.points import read_training_points, write_training_points
-from furrow.plans.regional_models import predictions_table, write_submission
-from furrow.plans.study import Study
-from furrow.settings import COVER_SAMPLE_SIZE, MODEL_FEATURES
+from furrow.plans.points import read_training_points, training_points_build, write_training_points
+from furrow.plans.regional_models import predict_submission, predictions_table, train_region_models, write_submission
+from furrow.plans.study import IMAGERY_TABLES, Study, requested_points
+from furrow.settings import COVER_SAMPLE_METRES, COVER_SAMPLE_SIZE, LAYERS, MAX_CLOUD_PCT, MODEL_FEATURES
 from furrow.sources.point_files import COVER_SAMPLES, read_points
 from furrow.sources.tables import store
 from furrow.sources.workspace import output_folder
 
+QUICK_LEARNERS = (Cart(), Forest(trees=100), MinimumDistance(), NaiveBayes())
+_INPUT_TABLES = (*IMAGERY_TABLES, "cover_yearly", "cover_scenes", "label_points", "request_points")
+
 
 def full_mapping_run(
     spark: SparkSession,
@@ -28,15 +31,16 @@ def full_mapping_run(
     *,
     sample_size: int = COVER_SAMPLE_SIZE,
     learners: Sequence[Learner] = ALL_LEARNERS,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
     seed: int = 0,
 ) -> DataFrame:
     """Draw extra labels, merge them with the labelled points, choose and save each region's model, and predict.
 
     Every stage reads what the one before it wrote into `out_dir`: `samples`, then `training_points` and
     `class_balance`, then `models` and `model_scores`, then `submission` and `predictions`. Called again with the same
-    folder, the job reuses the finished stages and redoes the others. The result has a row per requested point.
+    folder, settings and input, the job reuses the finished stages. The result has a row per requested point.
     """
-    study, folder = Study.open(spark, data_dir), output_folder(spark, out_dir)
+    study, folder = Study.open(spark, data_dir, max_cloud_pct), output_folder(spark, out_dir)
     models = ModelStore(spark, f"{folder}/models")
 
     def merge_training_points() -> None:
@@ -50,9 +54,37 @@ def full_mapping_run(
         store(scores, f"{folder}/model_scores")
         models.save(best)
 
-    progress = study.progress(f"{folder}/mapping_run.progress", sample_size=sample_size, learners=learners, seed=seed)
-    progress.run("samples", lambda: export_cover_samples(study, folder, sample_size, seed))
+    settings = {"sample_size": sample_size, "learners": learners, "seed": seed}
+    progress = study.progress(f"{folder}/mapping_run.progress", _INPUT_TABLES, **settings)
+    sizes = dict.fromkeys(study.regions.names, sample_size)
+    progress.run("samples", lambda: export_cover_samples(study, folder, sizes, COVER_SAMPLE_METRES, seed))
     progress.run("training points", merge_training_points)
     progress.run("models", choose_models)
-    progress.run("submission", lambda: write_submission(study, models, folder))
-    return predictions_table(spark, folder).read().drop("lat", "lon")
+    progress.run("submission", lambda: write_submission(study, requested_points(study.archive), models, folder))
+    return predictions_table(models, folder).read().drop("lat", "lon")
+
+
+def merged_points_submission(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    requests_csv: str | None = None,
+    features: Sequence[str] = LAYERS,
+    composite: str = "median",
+    learners: Sequence[Learner] = QUICK_LEARNERS,
+    seed: int = 0,
+) -> DataFrame:
+    """Train on the CSV of the surveyed points and all earlier exports, and predict from the same kind of composite.
+
+    This chains `training_points_build`, `train_region_models` and `predict_submission` through their files in
+    `out_dir`. Points are split by id, so an export is held out as a whole or not at all. The result has a row per
+    requested point, with its features and its region's model.
+    """
+    folder = output_folder(spark, out_dir)
+    models, choices = f"{folder}/models", {"features": features, "composite": composite, "learners": learners}
+    training_points_build(spark, data_dir, folder)
+    scores = train_region_models(spark, data_dir, models, points_csv=f"{folder}/training_points", seed=seed, **choices)
+    store(scores, f"{folder}/model_scores")
+    predict_submission(spark, data_dir, folder, model_dir=models, requests_csv=requests_csv, from_composite=True)
+    return predictions_table(ModelStore(spark, models), folder).read().drop("lat", "lon")

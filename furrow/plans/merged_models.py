@@ -1,4 +1,7 @@
-"""Jobs that train one classifier on the imagery and the points of all regions together."""
+"""Jobs that train one classifier on the imagery and the points of all regions together.
+
+`depth` is the most levels of a tree. Forests and boosted trees can have up to 30.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -14,7 +17,8 @@ from furrow.models.training import LabelledRows
 from furrow.operators.accuracy import COUNTS, FIGURES, error_matrices, with_accuracy
 from furrow.operators.composites import maximum, mosaic
 from furrow.operators.points import sample_image, with_cell
-from furrow.parallel import map_concurrently
+from furrow.operators.prefilters import near_cells
+from furrow.parallel import map_concurrently, run_concurrently
 from furrow.plans.study import Study, known_points
 from furrow.settings import LAYERS, MODEL_FEATURES
 from furrow.sources.workspace import stage
@@ -28,25 +32,37 @@ _SELECTION_SCHEMA = (
 )
 
 
-def merged_forest_map(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
+def merged_forest_map(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Forest.depth, seed: int = 0
+) -> DataFrame:
     """Map cropland everywhere with one random forest, trained on the mosaic of all regions' observations."""
-    study = Study.open(spark, data_dir)
-    return _classify_image(mosaic(study.merged_collection().select(MODEL_FEATURES)), study, Forest(trees, seed=seed))
+    study, forest = Study.open(spark, data_dir), Forest(trees, depth, seed=seed)
+    return _classify_image(mosaic(study.merged_collection().select(MODEL_FEATURES)), study, forest)
 
 
-def merged_cart_map(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def merged_cart_map(spark: SparkSession, data_dir: str, *, depth: int | None = None, seed: int = 0) -> DataFrame:
     """Map cropland everywhere with one unpruned decision tree, trained on the maximum of all regions' observations."""
     study = Study.open(spark, data_dir)
-    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Cart(seed=seed))
+    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Cart(depth, seed=seed))
 
 
-def merged_boosting_map(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
+def merged_boosting_map(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Boosting.depth, seed: int = 0
+) -> DataFrame:
     """Map cropland everywhere with gradient-boosted trees, trained on the maximum of all regions' observations."""
-    study = Study.open(spark, data_dir)
-    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Boosting(trees, seed=seed))
-
-
-def merged_accuracy_report(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
+    study, boosting = Study.open(spark, data_dir), Boosting(trees, depth, seed=seed)
+    return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, boosting)
+
+
+def merged_accuracy_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    forest_depth: int = Forest.depth,
+    boosting_depth: int = Boosting.depth,
+    seed: int = 0,
+) -> DataFrame:
     """Score the models of the three merged maps on their training and their held-out points, to reveal overfitting.
 
     `nAP` counts the points with target A that were classified as P. There are no rows if training lacks a class.
@@ -56,7 +72,8 @@ def merged_accuracy_report(spark: SparkSession, data_dir: str, *, trees: int = T
     collection = study.merged_collection().select(MODEL_FEATURES).under(points).staged(["scene_order"])
     images = [mosaic(collection), maximum(collection)]
     latest, largest = map_concurrently(spark, lambda image: _label(image, points, MODEL_FEATURES, seed), images)
-    trials = {Forest(trees, seed=seed): latest, Cart(seed=seed): largest, Boosting(trees, seed=seed): largest}
+    forest, boosting = Forest(trees, forest_depth, seed=seed), Boosting(trees, boosting_depth, seed=seed)
+    trials = {forest: latest, Cart(seed=seed): largest, boosting: largest}
 
     def classify_own_rows(learner: Learner) -> DataFrame:
         classified = classify(trials[learner].rows, learner.fit(trials[learner].train))
@@ -69,10 +86,12 @@ def merged_accuracy_report(spark: SparkSession, data_dir: str, *, trees: int = T
     return report.select("model", "stage", F.lit(largest.n_rows).cast("bigint").alias("n_rows"), *COUNTS, *FIGURES)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, *, trees: int = TREES, seed: int = 0) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Forest.depth, seed: int = 0
+) -> DataFrame:
     """Rank the seven layers of the merged mosaic by their importance in a random forest; ties go by name."""
     labelled = _labelled_mosaic(Study.open(spark, data_dir), seed)
-    forest = Forest(trees, seed=seed).fit(labelled.train)
+    forest = Forest(trees, depth, seed=seed).fit(labelled.train)
     importances = {} if forest is None else feature_importances(forest)
     rows = [
         {"layer": layer, "n_rows": labelled.n_rows, "importance": importances[layer], "importance_rank": rank}
@@ -82,7 +101,13 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, *, trees: int
 
 
 def backward_feature_selection(
-    spark: SparkSession, data_dir: str, *, keep: int = len(MODEL_FEATURES), trees: int = TREES, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep: int = len(MODEL_FEATURES),
+    trees: int = TREES,
+    depth: int = Forest.depth,
+    seed: int = 0,
 ) -> DataFrame:
     """Narrow the seven layers down to `keep` features, by fitting a forest and dropping its least important one.
 
@@ -93,7 +118,7 @@ def backward_feature_selection(
         raise ValueError(f"between 1 and {len(LAYERS)} features can be kept, got {keep}")
     labelled, steps = _labelled_mosaic(Study.open(spark, data_dir), seed), []
     while labelled.train.has_both_classes and len(labelled.features) >= keep:
-        forest = Forest(trees, seed=seed).fit(labelled.train)
+        forest = Forest(trees, depth, seed=seed).fit(labelled.train)
         importances = feature_importances(forest)
         weakest = min(importances, key=importances.get)
         steps.append(
@@ -111,8 +136,8 @@ def backward_feature_selection(
 
 
 def _points(study: Study) -> DataFrame:
-    """The different points with a target of 0 or 1, with their cell, whatever their region."""
-    return with_cell(known_points(study.archive)).select("id", "target", *CELL)
+    """The different points with a target of 0 or 1, with their cell, whatever their region; staged."""
+    return stage(with_cell(known_points(study.archive)).select("id", "target", *CELL))
 
 
 def _label(image: DataFrame, points: DataFrame, layers: Sequence[str], seed: int) -> LabelledRows:
@@ -127,5 +152,6 @@ def _labelled_mosaic(study: Study, seed: int) -> LabelledRows:
 
 def _classify_image(image: DataFrame, study: Study, learner: Learner) -> DataFrame:
     """Fit on the training split of the points on the image, and classify every cell that has all features."""
-    cells = stage(image.dropna(subset=MODEL_FEATURES))
-    return classify(cells, learner.fit(_label(cells, _points(study), MODEL_FEATURES, learner.seed).train))
+    complete = image.dropna(subset=MODEL_FEATURES)
+    cells, points = run_concurrently(study.spark, lambda: stage(complete), lambda: _points(study))
+    return classify(cells, learner.fit(_label(near_cells(cells, points), points, MODEL_FEATURES, learner.seed).train))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from furrow.functions.grid import CELL, is_located
 from furrow.operators.composites import first_observation
-from furrow.operators.joins import lookup
 from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
+from furrow.operators.skew import lookup, spread_join
 from furrow.plans.study import Study, requested_points, surface_archive
 from furrow.sources.archive import Archive
+from furrow.sources.workspace import stage
 
 
 def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def points_in_units(spark: SparkSession, data_dir: str) -> DataFrame:
     units = archive.table("admin_units")
     points = archive.table("label_points").where(is_located()).drop("target").distinct()
     placed = AreaIndex(units, "unit_id").join_places(points, F.col("lon"), F.col("lat"))
-    return placed.join(units, "unit_id").select("id", "unit_id", "adm0_name", "adm1_name", "adm2_name")
+    named = lookup(placed.select("id", "unit_id"), units.drop("rings"), ["unit_id"])
+    return named.select("id", "unit_id", "adm0_name", "adm1_name", "adm2_name")
 
 
 def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_scene_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the archive's earliest clear observation under each labelled point; all null if there is none."""
     archive = Archive(spark, data_dir)
-    points = with_cell(archive.table("label_points")).select("id", *CELL).distinct()
+    points = stage(with_cell(archive.table("label_points")).select("id", *CELL).distinct())
     first = first_observation(surface_archive(archive).under(points))
-    return lookup(points, first, CELL, "left").drop(*CELL)
+    return spread_join(points, first, CELL, "left").drop(*CELL)
 
 
 def point_elevation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that follow the interval composites through the season."""
+"""Jobs that follow the interval composites through the season.
+
+Each builds the composites that it needs, unless `composites_dir` names the table of `region_interval_composites`, with
+its default intervals.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +12,22 @@ from furrow.functions.periods import Intervals
 from furrow.operators.composites import layer_values
 from furrow.operators.quantiles import weighted_medians
 from furrow.operators.series import carry_forward, growth_cycles, with_series
-from furrow.plans.intervals import interval_medians, surface_intervals
+from furrow.plans.intervals import surface_composites
 from furrow.plans.study import Study
 from furrow.settings import INDICES, LAYERS
 from furrow.sources.workspace import stage
 
 
-def point_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_index_series(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
     """Give each labelled point in a region its three index series: one value per interval, with gaps left null."""
     study = Study.open(spark, data_dir)
     points = study.place(study.archive.table("label_points").distinct()).where("region IS NOT NULL")
-    composites = interval_medians(surface_intervals(study).select(INDICES).under(points))
+    composites = surface_composites(study, INDICES, composites_dir, points)
     series = with_series(study.regions.with_season(points), composites, INDICES, Intervals())
     return series.select("id", "region", "target", *INDICES)
 
 
-def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_signatures(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
     """Show how cropland and other land differ: each layer's mean, range and exact median under the labelled points.
 
     There is one row per region, interval, class and layer. Points that share a cell each count.
@@ -31,7 +35,7 @@ def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.open(spark, data_dir)
     points = study.labelled_points
     signature = ["region", "interval_start", "target", "layer"]
-    composites = interval_medians(surface_intervals(study).under(points))
+    composites = surface_composites(study, LAYERS, composites_dir, points)
     weights = points.groupBy(*REGION_CELL, "target").agg(F.expr("count(*) AS weight"))
     sampled = stage(composites.join(weights, list(REGION_CELL)).drop("gx", "gy", "n_obs"))
     values = layer_values(sampled, LAYERS, ["region", "interval_start", "target", "weight"])
@@ -46,13 +50,16 @@ def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ndvi_phenology(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndvi_phenology(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
     """Describe each cell's growth cycle over the season: peak and low NDVI, the peak's time and the fastest rise."""
-    return growth_cycles(interval_medians(surface_intervals(Study.open(spark, data_dir)).known("ndvi")), "ndvi")
+    return growth_cycles(_known_ndvi(Study.open(spark, data_dir), composites_dir), "ndvi")
 
 
-def running_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_mosaic(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
     """Show the NDVI mosaic as it stood after every interval, so that cloud gaps take the cell's last clear value."""
     study = Study.open(spark, data_dir)
-    composites = interval_medians(surface_intervals(study).known("ndvi"))
-    return carry_forward(study.regions.with_season(composites), "ndvi", Intervals())
+    return carry_forward(study.regions.with_season(_known_ndvi(study, composites_dir)), "ndvi", Intervals())
+
+
+def _known_ndvi(study: Study, composites_dir: str | None) -> DataFrame:
+    return surface_composites(study, ["ndvi"], composites_dir).where("ndvi IS NOT NULL")

@@ -5,22 +5,27 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from furrow.operators.collection import Collection
 from furrow.operators.points import with_known_target
 from furrow.operators.regions import RegionSet
-from furrow.operators.scenes import FOOTPRINT, in_collection, low_cloud, with_scene_order
+from furrow.operators.scenes import FOOTPRINT, in_collection, low_cloud, where_scenes_lie, with_scene_order
 from furrow.parallel import run_concurrently
 from furrow.region import Region
+from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.archive import Archive
+from furrow.sources.files import fingerprint
 from furrow.sources.progress import Progress
 from furrow.sources.workspace import stage
 
+# The tables that a region's surface imagery is made of, besides the regions themselves.
+IMAGERY_TABLES = ("admin_units", "scenes", "pixel_obs")
+
 
 def clear_scenes(archive: Archive) -> DataFrame:
     """The surface scenes with little cloud, at any place and date."""
-    return low_cloud(in_collection(archive.table("scenes"), "surface"))
+    return low_cloud(in_collection(archive.table("scenes"), "surface"), archive.max_cloud_pct)
 
 
 def surface_archive(archive: Archive) -> Collection:
@@ -46,9 +51,9 @@ class Study:
     regions: RegionSet
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Self:
+    def open(cls, spark: SparkSession, data_dir: str, max_cloud_pct: float = MAX_CLOUD_PCT) -> Self:
         """The study that the table `study_regions` in `data_dir` describes."""
-        archive = Archive(spark, data_dir)
+        archive = Archive(spark, data_dir, max_cloud_pct)
         return cls(archive, RegionSet(archive.regions(), archive.table("admin_units")))
 
     @property
@@ -82,18 +87,28 @@ class Study:
 
     def collection(self, scenes: DataFrame | None = None) -> Collection:
         """The clear pixels of `scenes`, by default of each region's usable ones. They are not clipped to the region."""
-        return Collection.surface(self.archive.table("pixel_obs"), self.usable_scenes if scenes is None else scenes)
+        in_reach = self._where_usable_scenes_lie if scenes is None else where_scenes_lie(scenes)
+        pixels = self.archive.table("pixel_obs").where(in_reach)
+        return Collection.surface(pixels, self.usable_scenes if scenes is None else scenes)
 
     def merged_collection(self) -> Collection:
         """The clear pixels of the scenes that are usable for any region, with the `scene_order` that mosaics go by."""
         scenes = self.regions.join_scenes(clear_scenes(self.archive))
-        return self.collection(with_scene_order(scenes.select("scene_id", "acq_ts", *FOOTPRINT).distinct()))
+        return self.collection(with_scene_order(scenes.select("scene_id", "tile_id", "acq_ts", *FOOTPRINT).distinct()))
 
     def place(self, points: DataFrame) -> DataFrame:
         """Place points in the regions, to sample the surface imagery under them. Its scenes are chosen meanwhile."""
         placed, _ = run_concurrently(self.spark, lambda: self.regions.place(points), lambda: self.usable_scenes)
         return placed
 
-    def progress(self, folder: str, **settings: object) -> Progress:
-        """Progress markers that hold only for this archive, these regions and the given further settings."""
-        return Progress(self.spark, folder, {"input": self.archive.folder, "regions": list(self.regions), **settings})
+    def progress(
+        self, folder: str, tables: Sequence[str] = (), files: Sequence[str] = (), **settings: object
+    ) -> Progress:
+        """Progress markers that hold only for this study and these settings, and until `tables` or `files` change."""
+        inputs = fingerprint(self.spark, [*map(self.archive.path, tables), *files])
+        study = {"input": self.archive.folder, "cloud": self.archive.max_cloud_pct, "regions": list(self.regions)}
+        return Progress(self.spark, folder, {**study, "fingerprint": inputs, **settings})
+
+    @cached_property
+    def _where_usable_scenes_lie(self) -> Column:
+        return where_scenes_lie(self.usable_scenes)

@@ -27,7 +27,7 @@ GAP_DAYS = 1
 PATCH_RADIUS = 16
 
 # Stored rasters that are updated in place are partitioned into square zones of this size.
-ZONE_DEGREES = 5
+ZONE_DEGREES = 1
 
 # Training data.
 MODEL_FEATURES = ("ndwi", "ndvi", "b2", "evi")
@@ -35,4 +35,5 @@ TRAIN_SHARE = 0.8
 PATCH_TRAIN_SHARE = 0.9
 BALANCE_THRESHOLD = 0.1
 COVER_SAMPLE_SIZE = 1000
+COVER_SAMPLE_METRES = 500
 POINTS_PER_CLASS = 200

@@ -5,24 +5,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.region import MAX_REGIONS, Region
+from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.files import is_file
 from furrow.sources.schemas import TABLE_SCHEMAS
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Input tables stored as `<folder>/<table>.parquet`, each a Parquet file or a folder of them."""
+    """Input tables stored as `<folder>/<table>.parquet`, each a Parquet file or a folder of them.
+
+    Its surface scenes count as clear if their cloud share is below `max_cloud_pct`.
+    """
 
     spark: SparkSession
     folder: str
+    max_cloud_pct: float = MAX_CLOUD_PCT
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, copies included."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files."""
-        path = self._path(name)
+        path = self.path(name)
         if is_file(self.spark, path):
             # The file source takes folders and patterns, but not single files.
             path = f"{self.folder}/{{{name}.parquet}}"
@@ -36,5 +41,6 @@ class Archive:
             raise ValueError(f"study_regions may hold at most {MAX_REGIONS} regions")
         return [Region(*row) for row in rows]
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"

@@ -1,6 +1,7 @@
 """Small questions to the file system, asked through Hadoop so that any location Spark can read will do."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A name that changes when a file under `paths` is added, removed or rewritten. No file is opened for it."""
+    if not paths:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("lower(hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0)))").first()[0]
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a progress marker."""
     file_system, location = locate(spark, path)

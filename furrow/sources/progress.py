@@ -14,8 +14,8 @@ log = logging.getLogger(__name__)
 class Progress:
     """Remembers in `folder` which steps of a job are finished, and with which settings.
 
-    A step that was finished with other settings counts as unfinished. Changes to the input tables go unnoticed, so
-    a run over new data needs a new output folder.
+    A step that was finished with other settings counts as unfinished. To notice changes to the input too, make a
+    fingerprint of it one of the settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
@@ -23,13 +23,19 @@ class Progress:
         self._folder = folder
         self._settings = json.dumps(settings, sort_keys=True, default=str)
 
+    def is_finished(self, step: str) -> bool:
+        """Whether the step was last finished with these settings."""
+        return read_note(self._spark, self._marker(step)) == self._settings
+
     def run(self, step: str, work: Callable[[], object]) -> None:
         """Call `work` unless the step is finished. It must replace whatever an interrupted attempt left behind."""
-        marker = f"{self._folder}/{folder_name(step)}"
-        if read_note(self._spark, marker) == self._settings:
+        if self.is_finished(step):
             log.info("step %s is already finished", step)
             return
-        write_note(self._spark, marker, "started")
+        write_note(self._spark, self._marker(step), "started")
         work()
-        write_note(self._spark, marker, self._settings)
+        write_note(self._spark, self._marker(step), self._settings)
         log.info("step %s finished", step)
+
+    def _marker(self, step: str) -> str:
+        return f"{self._folder}/{folder_name(step)}"

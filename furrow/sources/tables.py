@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.functions.literals import literal_table
+from furrow.operators.sizes import as_join_side
 from furrow.sources.files import exists, folder_name, read_note, write_note
 from furrow.sources.workspace import stage
 
@@ -36,6 +37,13 @@ class Table:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.columns)
 
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows with the given values of the first partition column. No other folder is even listed."""
+        if not values:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(self.partition(value).path for value in values)).selectExpr(*self.columns)
+
     @property
     def columns(self) -> list[str]:
         """The column names, in the declared order."""
@@ -68,7 +76,8 @@ class Table:
             self.replace(changes)
             return
         changes = stage(changes)
-        kept = self.read().where(in_partitions_of(changes, self.partition_by)).join(changes, list(key), "left_anti")
+        touched = self.read().where(in_partitions_of(changes, self.partition_by))
+        kept = touched.join(as_join_side(changes.select(*key)), list(key), "left_anti")
         self._pending.replace(kept.unionByName(changes))
         write_note(self.spark, self._state_path, _PUBLISHING)
         self._swap_in_pending()

@@ -46,13 +46,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return folder
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into a new scratch table, and return that table.
 
     The table survives the loss of executors and cuts the lineage. It is removed at the end of the surrounding
     `scratch_scope`, or else of the application.
     """
-    table, path = _write_scratch_table(rows, partition_by)
+    table, path = _write_scratch_table(rows, partition_by, compression)
     _remove_later(rows.sparkSession, path)
     return table
 
@@ -99,9 +99,11 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _write_scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+def _write_scratch_table(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> tuple[DataFrame, str]:
     path = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), path
 
 

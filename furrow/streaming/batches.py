@@ -1,15 +1,16 @@
 """Running a stream batch by batch, exactly once.
 
 No row is ever too late for these jobs, so a watermark cannot bound their state. They keep no streaming state at all:
-what has been seen lies in partitioned tables, of which a batch reads only the partitions that it touches.
+what has been seen lies in partitioned tables, of which a batch reads only the folders that concern it.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from furrow.operators.joins import prefilter
+from furrow.operators.prefilters import prefilter
 from furrow.sources.tables import Table, in_partitions_of
 from furrow.sources.workspace import scratch_scope, stage
 
@@ -37,25 +38,28 @@ def process_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int]
 class Ledger:
     """A table that holds each key once, however often and however far apart its rows arrive.
 
-    Every batch owns a folder, which it replaces when it is repeated. The key begins with its coarsest column, and
-    must determine the column `partition`. The table belongs to its stream's checkpoint, and the two must be kept or
-    given up together.
+    Every batch owns a folder, which it replaces when it is repeated. The key begins with its coarsest column, such as
+    the scene, and must determine the column `partition`. A small index beside the table tells which batches brought
+    which values of those two, so a batch of new scenes reads no earlier rows at all. The table belongs to its stream's
+    checkpoint, and the two must be kept or given up together.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str) -> None:
+        self._key, self._partition, self._group = list(key), partition, [key[0], partition]
+        group_schema = StructType([StructType.fromDDL(schema)[name] for name in self._group]).toDDL()
         self._table = Table(spark, path, f"{schema}, batch_id bigint", ["batch_id", partition])
-        self._key = list(key)
-        self._partition = partition
+        self._index = Table(spark, f"{path}.index", f"{group_schema}, batch_id bigint", ["batch_id"])
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store those of a batch's different `rows` that no earlier batch brought."""
         fresh = rows.select(*self._table.columns[:-1])
         if batch_id > 0:
             fresh = stage(fresh)
-            groups = stage(fresh.select(self._key[0], self._partition).distinct())
-            earlier = self._near(groups, self._key[:1]).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier, self._key, "anti")
+            groups = stage(fresh.select(*self._group).distinct())
+            earlier = prefilter(self.stored_before(batch_id, groups), groups, self._group)
+            fresh = fresh.join(earlier.hint("merge"), self._key, "anti")
         self._table.replace_partition(str(batch_id), fresh)
+        self._index.replace_partition(str(batch_id), self.added_by(batch_id).select(*self._group).distinct())
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -65,10 +69,19 @@ class Ledger:
         """The rows that one batch stored."""
         return self._table.partition(str(batch_id)).read()
 
-    def groups_changed_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
-        """All rows of at least those groups to which the latest batch added a row. A group lies in one partition."""
-        added = self.added_by(batch_id)
-        return self._near(added, group).drop("batch_id") if batch_id > 0 else added
+    def changed_by(self, batch_id: int, near: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """All rows of at least those groups to which the latest batch added a row.
 
-    def _near(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        return prefilter(self._table.read().where(in_partitions_of(rows, [self._partition])), rows, group)
+        A group lies in one partition. `near(rows, added)` drops whole groups that have no added row.
+        """
+        added = self.added_by(batch_id)
+        if batch_id == 0:
+            return added
+        partitions = self._index.partition(str(batch_id)).read().select(self._partition)
+        return near(self.stored_before(batch_id, partitions), added).unionByName(added)
+
+    def stored_before(self, batch_id: int, groups: DataFrame) -> DataFrame:
+        """The rows in the partitions of `groups`, of only those earlier batches that brought one of the groups."""
+        holders = self._index.read().where(F.col("batch_id") < batch_id).join(groups, groups.columns, "semi")
+        batches = [str(row.batch_id) for row in holders.select("batch_id").distinct().collect()]
+        return self._table.read_partitions(batches).where(in_partitions_of(groups, [self._partition])).drop("batch_id")

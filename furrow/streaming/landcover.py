@@ -30,7 +30,7 @@ def stream_cover_changes(
 
     def recount_touched_cells(labels: DataFrame, batch_id: int) -> None:
         history.add(labels.distinct().withColumn("zone", zone), batch_id)
-        histories = history.groups_changed_by(batch_id, CELL)
+        histories = history.changed_by(batch_id, near_cells)
         changes.upsert(cropland_changes(histories).withColumn("zone", zone), CELL)
 
     labels = Archive(spark, data_dir).stream("cover_scenes", files_per_batch).where("label IS NOT NULL")

@@ -12,7 +12,7 @@ from furrow.functions.periods import Intervals, month_start
 from furrow.functions.spectral import SURFACE_DEFINITIONS
 from furrow.operators.collection import Collection
 from furrow.operators.composites import latest_observation
-from furrow.operators.joins import prefilter
+from furrow.operators.prefilters import prefilter
 from furrow.operators.scenes import in_intervals
 from furrow.plans.study import Study, clear_scenes
 from furrow.settings import LAYERS, ZONE_DEGREES
@@ -66,7 +66,8 @@ def stream_latest_mosaic(
             mosaic.recover()
             latest = stage(latest)
             stored = mosaic.read().where(in_partitions_of(latest, ["zone"]))
-            compared = latest.join(stored.selectExpr(*CELL, "struct(acq_ts, scene_id) AS shown"), list(CELL), "left")
+            shown = stored.selectExpr(*CELL, "struct(acq_ts, scene_id) AS shown")
+            compared = latest.join(shown.hint("merge"), list(CELL), "left")
             latest = compared.where("shown IS NULL OR struct(acq_ts, scene_id) > shown").drop("shown")
         mosaic.upsert(latest, CELL)
 

@@ -9,8 +9,9 @@ from furrow.models.prediction import classify_by_region
 from furrow.models.selection import fit_regions
 from furrow.models.store import ModelStore
 from furrow.models.training import LabelledRows
-from furrow.operators.joins import lookup, prefilter
 from furrow.operators.points import sample_image
+from furrow.operators.prefilters import near_cells
+from furrow.operators.skew import spread_join
 from furrow.plans.features import seasonal_features
 from furrow.plans.study import Study
 from furrow.settings import MODEL_FEATURES
@@ -47,7 +48,7 @@ def stream_point_predictions(
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         points = study.regions.place(requests.distinct())
-        sampled = stage(lookup(points, prefilter(features.read(), points, REGION_CELL), REGION_CELL, "left"))
+        sampled = stage(spread_join(points, near_cells(features.read(), points, ["region"]), REGION_CELL, "left"))
         predicted = classify_by_region(sampled, models).withColumnRenamed("classification", "prediction")
         answers.add(predicted.withColumn("request_day", F.to_date("request_ts")), batch_id)
 

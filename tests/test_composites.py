@@ -110,10 +110,11 @@ def test_estimated_medians_are_within_one_percent_in_rank(request, spark, archiv
                 assert row[layer] is None
 
 
-def test_the_median_of_a_very_deep_cell_is_estimated_closely(spark):
-    observations = spark.range(200_000).selectExpr("id AS scene_id", "0 AS gx", "0 AS gy", "double(id) AS a")
-    (cell,) = composites.approximate_median(collection_of(observations, 200_000)).collect()
-    assert cell.n_obs == 200_000 and cell.a == pytest.approx(100_000, abs=400)
+def test_a_very_deep_cell_gets_its_median_and_leaves_its_neighbours_as_they_were(spark):
+    deep = spark.range(200_000).selectExpr("id AS scene_id", "0L AS gx", "0L AS gy", "double(id) AS a")
+    shallow = frame(spark, [(1, 1500, 0, 0.1), (2, 1500, 0, 0.9)], "scene_id long, gx long, gy long, a double")
+    alone, both = (tuples(composites.median(collection_of(rows, 200_000))) for rows in (shallow, deep.union(shallow)))
+    assert alone == [(1500, 0, 2, 0.5)] and both == [(0, 0, 200_000, 99_999.5), *alone]
 
 
 @ARCHIVES

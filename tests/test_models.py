@@ -151,3 +151,11 @@ def test_the_best_is_the_earliest_of_the_most_accurate_and_above_zero(spark):
     rows = [("tie", "a", 0.9), ("tie", "b", 0.9), ("tie", "c", None), ("zero", "a", 0.0), ("zero", "b", None)]
     ranked = with_best(frame(spark, rows, "region string, name string, accuracy double"), "region", "name", "cba")
     assert [row[-1] for row in tuples(ranked)] == [False, True, False, False, False]
+
+
+def test_an_unpruned_tree_goes_on_below_thirty_levels(spark):
+    # On alternating labels, every split peels off a single row.
+    points = np.outer(np.arange(75), [1.0, 0, 0, 0])
+    stairs = LabelledRows.of(frame(spark, rows_of(points, np.arange(75) % 2), SCHEMA), MODEL_FEATURES)
+    assert accuracy(stairs, Cart(depth=30).fit(stairs)) < 0.8
+    assert accuracy(stairs, Cart().fit(stairs)) == 1

@@ -109,7 +109,7 @@ def test_each_line_is_written_once_or_logged_even_after_a_stop(request, spark, t
 def test_record_files_hold_the_complete_patches(spark, awkward_dir, tmp_path):
     files = patch_record_files(spark, awkward_dir, str(tmp_path)).collect()
     assert sorted(file.file_name for file in files) == [f"{s}-00000-of-00001.tfrecord.gz" for s in ("test", "train")]
-    records = [record for file in files for record in read_examples(tmp_path / "examples" / file.file_name)]
+    records = [record for file in files for record in read_examples(tmp_path / file.folder / file.file_name)]
     expected = [
         {layer.upper(): single(line[layer]) for layer in RECORD_LAYERS} | {"is_cropland": [float(line["target"])]}
         for line in run_sql(LINE_PATCHES_SQL, awkward_dir).to_pylist()
@@ -138,3 +138,12 @@ def test_json_payloads_parse_to_the_patches(request, spark, archive):
 def test_the_export_takes_a_patch_size_and_a_train_share(spark, awkward_dir):
     written = patch_dataset_export(spark, awkward_dir, radius=2, train_share=0.0).where("status = 'written'")
     assert written.selectExpr("size(ndvi)", "split").distinct().collect() == [(25, "test")]
+
+
+def test_a_rerun_with_another_split_mixes_no_earlier_record_into_its_folders(spark, awkward_dir, tmp_path):
+    first = patch_record_files(spark, awkward_dir, str(tmp_path), radius=2).collect()
+    second = patch_record_files(spark, awkward_dir, str(tmp_path), radius=2, train_share=1.0).collect()
+    assert {file.split for file in first} == {"train", "test"} and {file.split for file in second} == {"train"}
+    assert sum(file.n_records for file in first) == sum(file.n_records for file in second)
+    version = (tmp_path / second[0].folder).parent
+    assert set(version.rglob("*.gz")) == {tmp_path / file.folder / file.file_name for file in second}

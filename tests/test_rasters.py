@@ -10,7 +10,8 @@ from furrow.operators.chips import evaluate_formulas, pack_chips, unpack_chips
 from furrow.operators.components import component_roots
 from furrow.operators.fields import connected_fields
 from furrow.operators.neighbourhoods import window_statistics
-from furrow.operators.patches import near_points, with_patches
+from furrow.operators.patches import with_patches
+from furrow.operators.prefilters import near_cells
 from tests.comparison import frame, tuples
 
 IMAGE = "gx long, gy long, a double"
@@ -52,7 +53,7 @@ def test_patches_match_brute_force(spark, image, radius):
     rows = [(i, "here", *cell) for i, cell in enumerate(centres + crowd)]
     rows += [(-1, "there", 0, 0), (-2, None, None, None)]
     points = frame(spark, rows, "id int, region string, gx long, gy long")
-    cells = near_points(as_frame(spark, image).selectExpr("*", "'here' AS region", "-a AS b"), points, radius)
+    cells = near_cells(as_frame(spark, image).selectExpr("*", "'here' AS region", "-a AS b"), points, margin=radius)
     patches = with_patches(points, cells, ["a", "b"], radius).collect()
     assert sorted(row.id for row in patches) == sorted(row[0] for row in rows)
     steps = range(-radius, radius + 1)

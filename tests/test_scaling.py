@@ -1,17 +1,25 @@
 """What matters on a large archive: narrow scans, few shuffles, and crowded keys spread over tasks."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from furrow.operators.collection import Collection
 from furrow.operators.cover import cropland_changes
-from furrow.operators.joins import lookup
 from furrow.operators.patches import with_patches
-from furrow.plans import composites, features, imagery, intervals, landcover, patches, places, series
-from tests.comparison import assert_same_rows, run_sql, tuples
+from furrow.operators.prefilters import BITMAP_BITS, near_cells, prefilter
+from furrow.operators.sizes import fits_broadcast
+from furrow.operators.skew import join_in_lanes, lookup, with_group_values
+from furrow.plans import composites, features, imagery, intervals, landcover, patches, places, regional_models, series
+from furrow.plans.study import Study
+from furrow.sources import workspace
+from furrow.sources.workspace import stage
+from tests.comparison import assert_same_rows, frame, run_sql, tuples
+from tests.made_up import as_table, awkward_tables
 from tests.test_sql_parity import STATEMENTS
 
 JOBS_WITH_JOINS = [
@@ -22,6 +30,11 @@ JOBS_WITH_JOINS = [
     intervals.raw_interval_composites,
     places.first_scene_values,
     composites.region_mean_index_map,
+    composites.district_ndvi_series,
+    imagery.spectral_indices,
+    places.points_in_units,
+    intervals.late_scene_refresh,
+    regional_models.mahalanobis_classifier,
 ]
 
 
@@ -68,7 +81,85 @@ def test_shuffled_joins_have_keys_and_give_the_same_results(spark, awkward_dir,
     with ThreadPoolExecutor(len(JOBS_WITH_JOINS)) as pool:
         results = list(pool.map(run, JOBS_WITH_JOINS))
     for result in results:
-        assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan_of(result))
+        plan = plan_of(result)
+        assert not re.search("NestedLoop|CartesianProduct|BatchEvalPython", plan)
+        # Bitmaps, lists of crowded keys and a classifier's rules, one per region, are bounded whatever the input.
+        bounded = {"word_number", "crowded_key"} | ({"region"} if "classification" in result.columns else set())
+        broadcast_inputs = re.findall(r"^\(\d+\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan, re.MULTILINE)
+        assert set(broadcast_inputs) <= bounded
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        imagery.spectral_indices,
+        composites.district_ndvi_series,
+        composites.region_mean_index_map,
+        regional_models.mahalanobis_classifier,
+        intervals.late_scene_refresh,
+        features.training_matrix,
+    ],
+)
+def test_the_archive_is_read_once_without_broadcasts(spark, awkward_dir, plan_of, without_broadcasts, monkeypatch, job):
+    computed, write = [], workspace._write_scratch_table
+    monkeypatch.setattr(workspace, "_write_scratch_table", lambda rows, *by: computed.append(rows) or write(rows, *by))
+    computed.append(job(spark, awkward_dir))
+    assert sum(plan_of(rows).count("pixel_obs.parquet") for rows in computed) == 1
+
+
+def test_a_region_reads_only_its_own_tiles_and_cells(spark, awkward_dir, tmp_path, plan_of):
+    tables = {name: as_table(name, rows) for name, rows in awkward_tables().items()}
+    pq.write_to_dataset(tables.pop("pixel_obs"), tmp_path / "pixel_obs.parquet", ["tile_id"])
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    (far_away,) = (tmp_path / "pixel_obs.parquet" / "tile_id=10").iterdir()
+    far_away.write_text("made unreadable by the test")
+
+    job = imagery.region_collections
+    assert_same_rows(job(spark, str(tmp_path)), run_sql(STATEMENTS[job], awkward_dir))
+    plan = plan_of(Study.open(spark, str(tmp_path)).collection().pixels)
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(gx,.*LessThanOrEqual\(gy,", plan)
+
+
+def test_many_cells_in_a_tiny_file_are_not_broadcast(spark, plan_of):
+    cells = stage(spark.range(4_000_000).selectExpr("id div 2000 AS gx", "id % 2000 AS gy"))
+    assert sum(os.path.getsize(path.removeprefix("file://")) for path in cells.inputFiles()) < 2 << 20
+    assert not fits_broadcast(cells) and fits_broadcast(cells.where("gx = 0"))
+    assert "Broadcast" not in plan_of(lookup(cells.where("gx = 0"), cells, ["gx", "gy"]))
+
+
+def test_nested_values_count_towards_the_size(spark):
+    row = spark.range(1).selectExpr("array(map('key', struct(repeat('x', 6000000) AS text))) AS nested", "NULL AS void")
+    assert fits_broadcast(row) and not fits_broadcast(row.union(row))
+
+
+def test_a_prefilter_matches_keys_of_another_integer_type(spark):
+    assert tuples(prefilter(spark.range(9), frame(spark, [(4,), (4,), (None,)], "id int"), ["id"])) == [(4,)]
+
+
+def test_a_prefilter_of_many_keys_still_drops_most_other_rows(spark, without_broadcasts):
+    n_wanted = BITMAP_BITS // 32
+    kept = prefilter(spark.range(-10_000, 10_000), spark.range(n_wanted), ["id"])
+    n_others, n_own = kept.selectExpr("count_if(id < 0)", "count_if(id >= 0)").first()
+    assert n_own == 10_000 and n_others < 500
+
+
+@pytest.mark.parametrize(("max_blocks", "n_kept"), [(100, 100), (30, 400), (1, 1024)])
+def test_too_many_wanted_cells_give_coarser_blocks_but_never_no_filter(spark, max_blocks, n_kept):
+    cells = spark.range(-5000, 5000).selectExpr("id AS gx", "0L AS gy")
+    wanted = cells.where("gx >= 0 AND gx < 400 AND gx % 4 = 0")
+    assert near_cells(cells, wanted, max_blocks=max_blocks).count() == n_kept
+
+
+def test_fixed_lanes_spread_a_crowded_key(spark, largest_task_share):
+    joined = join_in_lanes(spark.range(9000).selectExpr("id", "0L AS key"), spark.range(5).toDF("key"), ["key"], 64)
+    assert largest_task_share(joined) < 0.25 and joined.count() == 9000
+
+
+def test_group_values_reach_a_crowded_key_in_many_tasks(spark, largest_task_share):
+    rows = with_group_values(spark.range(9000).selectExpr("id", "id div 8000 AS key"), ["key"], last=F.max("id"))
+    assert largest_task_share(rows) < 0.25
+    assert tuples(rows.groupBy("last").count()) == [(7999, 8000), (8999, 1000)]
 
 
 def test_a_lookup_spreads_a_crowded_key(spark, largest_task_share):
@@ -86,7 +177,8 @@ def test_a_lookup_loses_no_row_whose_doubles_differ_between_two_readings(spark,
 
 def test_one_huge_scene_is_joined_by_many_tasks(spark, largest_task_share):
     pixels = spark.range(90_000).selectExpr("0L AS scene_id", "20 * (id % 300) AS gx", "id div 15 AS gy", "0 AS qa60")
-    joined = Collection.surface(pixels, spark.range(50).toDF("scene_id")).pixels
+    scenes = spark.range(50).selectExpr("id AS scene_id", "0D AS west", "0D AS south", "0.6D AS east", "2D AS north")
+    joined = Collection.surface(pixels, scenes).pixels
     assert largest_task_share(joined) < 0.2 and joined.count() == 90_000
 
 
