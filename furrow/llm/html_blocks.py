@@ -102,6 +102,8 @@ def flatten_page(html: str) -> list[tuple[str, Features]]:
     elements, blocks = parser.elements, parser.blocks
     headline = _headline(blocks)
     _mark_furniture(elements, blocks, headline)
+    if headline and headline.in_furniture and not headline.in_article:
+        headline = None
     story = _mark_story(elements, blocks, headline)
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     flattened = []
@@ -220,7 +222,7 @@ def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Eleme
                 container.parent.container.story_words += words / 2
 
     def weighted_words(element: _Element) -> float:
-        is_headed = headline is not None and not headline.in_furniture and element is headline.container
+        is_headed = headline is not None and element is headline.container
         return element.story_words * _STORY_BONUS ** (is_headed + (element.tag == "article"))
 
     titled = [element for element in elements if element.tag == "article" and element.holds_headline]

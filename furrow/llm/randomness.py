@@ -60,9 +60,9 @@ def lowest_safe_cut(n_above: Sequence[int], false_discovery_rate: float) -> floa
 
     `n_above` counts the strings of one encoding and length class above each cut. Ordinary strings crowd near 0, and
     random ones spread evenly. So those above the last cut tell how many are random (Storey, 2002), and any excess
-    above a lower cut is ordinary. Only an excess beyond the sampling error counts.
+    above a lower cut is ordinary. Only an excess beyond two standard errors counts.
     """
-    n_random = (n_above[-1] + 1 + math.sqrt(n_above[-1])) / (1 - CUTS[-1])
+    n_random = (n_above[-1] + 1 + 2 * math.sqrt(n_above[-1])) / (1 - CUTS[-1])
     counted_cuts = zip(CUTS, n_above, strict=True)
     return next(cut for cut, count in counted_cuts if n_random * (1 - cut) >= (1 - false_discovery_rate) * count)
 
