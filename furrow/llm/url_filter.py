@@ -30,7 +30,7 @@ def judge_urls(
     `rules` maps a host and the start of a path, such as `example.net/en/`, to a verdict. A rule fits its host and all
     subdomains, and the longest that fits wins; of equally long ones, that with the longer host. Without a rule, an
     address is blocked if its template is rejected in the tree that was learned from `labelled` (`url`,
-    `is_unwanted`). The result has `page_id`, `host`, `path`, the `rule`, the `verdict`, the `template` and its `purity`.
+    `is_unwanted`). The result has `page_id`, `host`, `path`, `rule`, `verdict`, the `template` and its `purity`.
 
     A null address, or one without `://`, has an empty host and path. A host without labels is allowed, and has no
     template. Addresses of any length count whole. Ids are passed through, null or repeated. Further columns are

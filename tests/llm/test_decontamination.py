@@ -40,7 +40,8 @@ def test_marks_match_brute_force_on_a_tiny_vocabulary(request, spark, window_wor
 
     items = [(number % 11, babble(length)) for number, length in enumerate([6, 7, 8, 9, 10, 11, 12, 15, 20, 30, 9, 14])]
     items += [(None, babble(10)), (20, None), (21, " ?! "), (22, "Lonely"), (23, "ab " * 14), items[0]]
-    texts = [*(babble(rng.randint(0, 40)) for _ in range(150)), babble(20_000), None, "so lonely!", "lonelyish", "AB " * 30]
+    texts = [*(babble(rng.randint(0, 40)) for _ in range(150)), babble(20_000)]
+    texts += [None, "so lonely!", "lonelyish", "AB " * 30]
     rows = [*enumerate(texts), (0, texts[1]), (None, texts[2]), (3, texts[3])]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window_words)
     expected = [(doc_id, *brute_force(text, items, window_words)) for doc_id, text in rows]

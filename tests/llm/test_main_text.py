@@ -20,9 +20,9 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav><main><article>{STORY}
         <footer>Filed under news</footer></article><section><h3>Replies</h3><article><p>{NOISE * 9}</p></article>
         </section></main><aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>""",
-    "named boxes": f"""<div id="siteHeader">Site</div><div class="cookie-bar">{NOISE}</div><div class="page has-sidebar">
-        <div class="post tag-social">{STORY}<div class="share">Tell a friend</div></div><div id="sidebar">{NOISE}</div>
-        </div><div class="comments"><p>{NOISE * 9}</p></div>""",
+    "named boxes": f"""<div id="siteHeader">Site</div><div class="cookie-bar">{NOISE}</div>
+        <div class="page has-sidebar"><div class="post tag-social">{STORY}<div class="share">Tell a friend</div></div>
+        <div id="sidebar">{NOISE}</div></div><div class="comments"><p>{NOISE * 9}</p></div>""",
     "nameless boxes": f"""<div><ul>{MENU}</ul></div><div><div>{STORY}</div><div><div><p>{NOISE}</p></div>
         <div><p>{NOISE}</p></div></div></div><div>All rights reserved</div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul></td><td>{STORY}</td></tr><tr><td>All rights reserved</table>",
@@ -39,7 +39,7 @@ def extract(spark):
     tree = train_block_tree(labelled_blocks(spark))
 
     def texts(pages):
-        rows = frame(spark, [(number, None, page) for number, page in enumerate(pages)], "page_id long, url string, html string")
+        rows = frame(spark, enumerate(pages), "page_id long, html string").selectExpr("*", "string(NULL) AS url")
         return [row[2] for row in tuples(extract_main_text(with_clashing_columns(rows), tree))]
 
     return texts

@@ -72,7 +72,8 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer):
     rows = [*enumerate(texts), (None, "no id"), (5, texts[5]), *((number, "a copy") for number in range(400, 600))]
     packing = Packing(capacity=64)
     packed = pack_documents(documents(spark, rows), tokenizer_path(), packing)
-    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed, packing).collect()}
+    pieces = packed.collect()
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed, packing).collect()}
     assert padding_share(pieces, 64) < 0.01
     assert all(len(row.ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 64) for row in sequences.values())
 

@@ -42,7 +42,7 @@ def test_paragraph_components_match_brute_force(spark):
 def cut(spark):
     passage, verse = line("passage", 60), "\n".join(line(f"verse {number}", 9) for number in range(6))
     texts = {
-        0: f"{line(0, 20)}\n{passage}\n{verse}\nAll rights reserved.\n{line(99, 20)} {line('inner', 50)} {line(98, 80)}",
+        0: f"{line(0, 20)}\n{passage}\n{verse}\nAll rights reserved.\n{line(9, 20)} {line('inner', 50)} {line(8, 80)}",
         1: f"{line(1, 20)}\n{passage}\n\n{line(11, 20)}",
         2: f"{line(2, 20)}\n{' '.join([*passage.split()[:30], 'changed', *passage.split()[31:]])}",
         3: f"{verse}\n{line(3, 20)}",

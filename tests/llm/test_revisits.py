@@ -105,10 +105,8 @@ def test_only_permitted_headers_are_updated(resolved):
 
 def test_a_crowded_address_matches_brute_force_across_stretches(spark, without_broadcasts, without_merged_partitions):
     rng = random.Random(4)
-    visits = [
-        (f"{number:04}", f"http://a.test/{max(0, rng.randint(-60, 40))}", rng.randrange(900), rng.choice([200] + [304] * 30))
-        for number in range(1500)
-    ]
+    urls, statuses = [f"http://a.test/{max(0, number)}" for number in range(-60, 40)], [200] + [304] * 30
+    visits = [(f"{number:04}", rng.choice(urls), rng.randrange(900), rng.choice(statuses)) for number in range(1500)]
     visits += visits[:50]
 
     def source(url, second):

@@ -84,7 +84,7 @@ def test_the_patterns_match_plain_regular_expressions(spark):
 
 def test_random_keys_are_found_and_names_are_not(spark):
     keys = [made_up_key(seed, 24 + seed % 40, alphabet) for alphabet in ALPHABETS.values() for seed in range(30)]
-    texts = [f"é see https://example.org/a/long/path/to/the/files/{key}" if key.isalnum() else f"é {key}." for key in keys]
+    texts = [f"é see https://example.org/a/long/path/to/files/{key}" if key.isalnum() else f"é {key}." for key in keys]
     names = "AbstractSingletonProxyFactoryBean2 test_that_the_1st_row_is_kept Donaudampfschifffahrt " + "0" * 30 + "1"
     found = dict(find_secrets(documents(spark, [*enumerate(texts), (-1, names)])).collect())
 

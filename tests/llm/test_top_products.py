@@ -60,7 +60,8 @@ def test_an_empty_table_on_either_side_gives_no_rows(spark):
 def test_pruning_drops_many_vectors_and_never_a_winner(shortest, threshold, most_kept):
     rng = np.random.default_rng(1)
     queries = as_vectors(100 * rng.normal(size=(200, 4)))
-    bucket = as_vectors(as_vectors(100 * rng.normal(size=(500, 4))).directions * np.linspace(1000, shortest, 500)[:, None])
+    directions = as_vectors(100 * rng.normal(size=(500, 4))).directions
+    bucket = as_vectors(directions * np.linspace(1000, shortest, 500)[:, None])
     is_candidate = candidates(queries, bucket, np.full(200, threshold))
     wins = queries.directions @ bucket.matrix.T >= threshold * 1000
     assert wins.any() and is_candidate[wins].all() and is_candidate.mean() < most_kept
