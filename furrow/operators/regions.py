@@ -67,6 +67,11 @@ class RegionSet:
         """The regions' polygons, ready to be joined."""
         return AreaIndex(self.units(), "region")
 
+    def indexed(self) -> "RegionSet":
+        """The same set with its `index` staged now, so that it outlives the scratch scopes in which it is used."""
+        _ = self.index
+        return self
+
     def with_settings(self, rows: DataFrame, *settings: str) -> DataFrame:
         """Add the named fields of each row's `region` as columns."""
         by_name = literal({region.name: asdict(region) for region in self}, f"map<string, {_REGION_TYPE}>")

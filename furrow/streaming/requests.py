@@ -45,9 +45,10 @@ def stream_point_predictions(
 
     study.progress(f"{folder}/answers.progress").run("features and models", prepare)
     models = {entry.region: entry.model for entry in model_store.load()}
+    regions = study.regions.indexed()
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        points = study.regions.place(requests.distinct())
+        points = regions.place(requests.distinct())
         sampled = stage(spread_join(points, near_cells(features.read(), points, ["region"]), REGION_CELL, "left"))
         predicted = classify_by_region(sampled, models).withColumnRenamed("classification", "prediction")
         answers.add(predicted.withColumn("request_day", F.to_date("request_ts")), batch_id)

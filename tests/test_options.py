@@ -20,7 +20,7 @@ from furrow.plans.landcover import landcover_sample_export
 from furrow.plans.mapping_run import merged_points_submission
 from furrow.plans.merged_models import merged_cart_map
 from furrow.plans.study_sql import STUDY_SQL
-from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, write_archive
 from tests.test_sql_parity import STATEMENTS
 
@@ -47,10 +47,10 @@ def test_training_rows_come_from_the_chosen_layers_and_composite(spark, awkward_
     assert training_matrix(spark, awkward_dir, features=["b8", "ndvi"], composite="mosaic").count() == len(rows)
 
 
-@pytest.mark.parametrize("choice", [{"features": []}, {"features": ["b2", "b2"]}, {"features": ["x"]}, {"composite": "x"}])
+@pytest.mark.parametrize("choice", [([], "max"), (["b2", "b2"], "max"), (["x"], "max"), (["b2"], "x")])
 def test_unknown_choices_are_refused(choice):
     with pytest.raises(ValueError):
-        Recipe(**choice)
+        Recipe(*choice)
 
 
 def test_models_trained_on_a_csv_keep_their_choices_and_answer_a_csv(spark, awkward_dir, tmp_path, seasonal_medians):

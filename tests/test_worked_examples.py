@@ -78,7 +78,8 @@ def test_pyramid(spark, folder):
 
 
 def test_transitions(spark, folder):
-    assert tuples(cover_transitions(spark, folder)) == [("all", Y2019, 12, 3, 1, 1 / 3), ("all", Y2019, 12, 12, 2, 2 / 3)]
+    transitions = tuples(cover_transitions(spark, folder))
+    assert transitions == [("all", Y2019, 12, 3, 1, 1 / 3), ("all", Y2019, 12, 12, 2, 2 / 3)]
 
 
 def test_product_agreement(spark, folder):
