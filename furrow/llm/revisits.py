@@ -7,11 +7,14 @@ response's, updated as a cache would update them (RFC 9111, sections 3.2 and 4.3
 The search for that response is an as-of join on addresses and times alone. Payloads are moved only afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.warc import canonical_url, header
-from furrow.operators.skew import counted_lookup, salted_join
+from furrow.operators.prefilters import prefilter
+from furrow.operators.skew import counted_lookup, spread_join
 from furrow.sources.workspace import stage, staged_result
 
 # Fields that a 304 never updates: those that describe the stored bytes, and those that concern one connection only.
@@ -34,7 +37,6 @@ PROTECTED_HEADERS = (
 _IS_FULL = "warc_type = 'response' AND status = 200 AND is_truncated IS NOT TRUE AND payload IS NOT NULL"
 _IS_REVISIT = """warc_type IN ('revisit', 'response') AND status = 304
     OR warc_type = 'revisit' AND endswith(profile, '/server-not-modified')"""
-_SOURCE = ["canonical_url", "source"]
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -52,27 +54,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     late ones, that with the greatest record id counts. A repeated response counts once, and a repeated revisit gives
     repeated rows. Null headers count as none. Further columns are ignored, and no records give no rows.
     """
-    captures = records.selectExpr(
-        "record_id",
-        "url",
-        "captured_at",
-        "payload_digest",
-        "filter(nvl(headers, array()), field -> field.name IS NOT NULL) AS headers",
-        "payload",
-        f"({_IS_FULL}) IS TRUE AS is_full",
-        f"({_IS_REVISIT}) IS TRUE AS is_revisit",
-        "struct(captured_at, record_id, xxhash64(headers, payload_digest, payload) AS version) AS source",
-    ).withColumn("canonical_url", canonical_url(F.col("url")))
-    revisits = _with_sources(captures)
-    uses = stage(revisits.where("source IS NOT NULL").groupBy(*_SOURCE).agg(F.count("*").alias("n_rows")))
-    repeat = F.row_number().over(Window.partitionBy(*_SOURCE).orderBy("canonical_url"))
-    responses = (
-        captures.where("is_full AND canonical_url IS NOT NULL")
-        .select(*_SOURCE, F.struct("payload_digest", "headers", "payload").alias("stored"), repeat.alias("repeat"))
-        .where("repeat = 1")
-        .join(uses, _SOURCE, "semi")
-    )
-    found = salted_join(revisits.where("source IS NOT NULL"), responses, _SOURCE, uses)
+    captures = stage(_captures(records), compression="zstd")
+    revisits = _with_sources(captures.drop("payload")).withColumn("capture", F.col("source.capture"))
+    matched = revisits.where("source IS NOT NULL")
+    responses = captures.selectExpr("source.capture", "struct(payload_digest, headers, payload) AS stored")
+    found = spread_join(matched, prefilter(responses, matched, ["capture"]), ["capture"])
     judged = found.unionByName(revisits.where("source IS NULL"), allowMissingColumns=True)
     is_resolved = F.col("outcome") == "resolved"
     return judged.withColumn("outcome", _outcome()).select(
@@ -92,23 +78,48 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     """The `stored` fields, with those that a 304 may update replaced by its `fresh` ones."""
     connection = F.filter(fresh, lambda field: F.lower(field["name"]) == "connection")["value"]
     protected = F.concat(F.lit(list(PROTECTED_HEADERS)), F.split(F.lower(F.array_join(connection, ",")), r"[\s,]+"))
-    updates = F.filter(fresh, lambda field: ~F.array_contains(protected, F.lower(field["name"])))
 
-    def is_updated(field: Column) -> Column:
-        return F.exists(updates, lambda update: F.lower(update["name"]) == F.lower(field["name"]))
+    def without(fields: Column, names: Column) -> Column:
+        return _given(names, lambda out: F.filter(fields, lambda field: ~F.array_contains(out, F.lower(field["name"]))))
+
+    def updated_with(updates: Column) -> Column:
+        return F.concat(without(stored, F.transform(updates["name"], lambda name: F.lower(name))), updates)
 
-    return F.concat(F.filter(stored, lambda field: ~is_updated(field)), updates)
+    return _given(without(fresh, protected), updated_with)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row and not anew for each element that `use` goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _captures(records: DataFrame) -> DataFrame:
+    """The full responses and the revisits. As a `source`, each is ordered by time and has a number of its own."""
+    content = "xxhash64(headers, payload_digest, payload) AS content"
+    return (
+        records.where(f"{_IS_FULL} OR {_IS_REVISIT}")
+        .selectExpr(
+            "record_id",
+            "url",
+            "captured_at",
+            "payload_digest",
+            "filter(nvl(headers, array()), field -> field.name IS NOT NULL) AS headers",
+            "payload",
+            f"({_IS_FULL}) IS TRUE AS is_full",
+            f"struct(captured_at, record_id, {content}, monotonically_increasing_id() AS capture) AS source",
+        )
+        .withColumn("canonical_url", canonical_url(F.col("url")))
+    )
 
 
 @staged_result
 def _with_sources(captures: DataFrame) -> DataFrame:
-    """The revisits, each with the `source` that names the latest earlier full response, or null."""
-    slim = stage(captures.drop("payload"))
-    moments = slim.where("(is_full OR is_revisit) AND canonical_url IS NOT NULL AND captured_at IS NOT NULL")
+    """The revisits, each with the `source` of the latest earlier full response, or null."""
+    moments = captures.where("canonical_url IS NOT NULL AND captured_at IS NOT NULL")
     moments = moments.groupBy("canonical_url", "captured_at").agg(
-        F.expr("max(source) FILTER (WHERE is_full) AS source"), F.count_if("is_revisit").alias("n_rows")
+        F.expr("max(source) FILTER (WHERE is_full) AS source"), F.expr("count_if(NOT is_full) AS n_rows")
     )
-    revisits = slim.where("is_revisit").drop("source", "is_full", "is_revisit")
+    revisits = captures.where("NOT is_full").drop("source", "is_full")
     return counted_lookup(revisits, _as_of(moments), ["canonical_url", "captured_at"], "left").drop("n_rows")
 
 

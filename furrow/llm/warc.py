@@ -1,10 +1,32 @@
 """Taking WARC records apart into their WARC header, their HTTP header and their payload."""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# One character per byte, so that a payload comes back exactly as it was.
-_BYTES_AS_TEXT = "ISO-8859-1"
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from furrow.llm.batches import pieces
+
+_RECORD_TYPE = pa.struct(
+    {
+        **dict.fromkeys(["record_id", "warc_type", "url", "captured_at", "profile", "payload_digest"], pa.string()),
+        "is_truncated": pa.bool_(),
+        "status": pa.int32(),
+        "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+        "payload": pa.binary(),
+    }
+)
+# The WARC fields behind the first columns.
+_WARC_FIELDS = ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-profile", "warc-payload-digest")
+
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_FIELD = re.compile(r"\n([^:\s]+)[ \t]*:[ \t]*([^\r\n]*)")
+_STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _URL_PARTS = r"(?s)\A\s*<?(?:([^:/?#]+)://(?:[^/?#]*@)?([^/?#>]*))?([^?#>]*)\??([^#>]*)"
 _WITH_DEFAULT_PORT = r"\A(http:.*):80\z|\A(https:.*):443\z"
 # Query parameters that only track the visitor.
@@ -18,30 +40,15 @@ def parse_records(raw: DataFrame) -> DataFrame:
     of an HTTP response its `status`, `headers` (`name`, `value`) and `payload`. What a record lacks, or has in a form
     that cannot be read, is null. A record that is shorter than it says counts as truncated.
     """
-    warc, http = F.col("warc"), F.col("http")
-    length = F.greatest(header(warc, "content-length").try_cast("int"), F.lit(0))
-    return (
-        raw.select(_split_at_blank_line(F.decode("record", _BYTES_AS_TEXT), "warc", "block"))
-        .withColumn("warc", _fields(warc))
-        .select(
-            warc,
-            (header(warc, "warc-truncated").isNotNull() | (F.length("block") < length)).alias("is_truncated"),
-            _split_at_blank_line(F.substr("block", F.lit(1), length), "http", "payload"),
-        )
-        .select(
-            header(warc, "warc-record-id").alias("record_id"),
-            F.lower(header(warc, "warc-type")).alias("warc_type"),
-            F.encode(header(warc, "warc-target-uri"), _BYTES_AS_TEXT).cast("string").alias("url"),
-            header(warc, "warc-date").try_cast("timestamp").alias("captured_at"),
-            header(warc, "warc-profile").alias("profile"),
-            header(warc, "warc-payload-digest").alias("payload_digest"),
-            "is_truncated",
-            F.regexp_extract(http, r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-            _fields(http).alias("headers"),
-            F.encode("payload", _BYTES_AS_TEXT).alias("payload"),
-        )
-        .withColumn("url", F.make_valid_utf8("url"))
-    )
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["record"]):
+                parsed = [_parse_record(record or b"") for record in batch["record"][piece].to_pylist()]
+                yield pa.RecordBatch.from_struct_array(pa.array(parsed, _RECORD_TYPE))
+
+    records = raw.select("record").mapInArrow(parse, from_arrow_schema(pa.schema(_RECORD_TYPE)))
+    return records.withColumns({"warc_type": F.lower("warc_type"), "captured_at": F.try_to_timestamp("captured_at")})
 
 
 def header(fields: Column, name: str) -> Column:
@@ -65,18 +72,25 @@ def canonical_url(url: Column) -> Column:
     )
 
 
-def _split_at_blank_line(message: Column, *names: str) -> Column:
-    """A generator of one row, which keeps Spark from splitting the message anew for every use of its two parts."""
-    halves = F.array(F.split(message, r"\r?\n\r?\n", 2))
-    return F.inline(F.transform(halves, lambda parts: F.struct(F.get(parts, 0), F.get(parts, 1)))).alias(*names)
+def _parse_record(record: bytes) -> tuple:
+    warc_head, block = _split_at_blank_line(record)
+    warc = {name.lower(): value for name, value in _fields(warc_head.decode(errors="replace"))}
+    block, stated = block or b"", warc.get("content-length", "")
+    length = int(stated) if _LENGTH.fullmatch(stated) else 0
+    http_head, payload = _split_at_blank_line(block[:length])
+    http = http_head.decode("latin-1")
+    status = _STATUS.match(http)
+    response = (int(status[1]), _fields(http), payload) if status else (None, None, None)
+    return *map(warc.get, _WARC_FIELDS), "warc-truncated" in warc or len(block) < length, *response
 
 
-def _fields(head: Column) -> Column:
-    """The named fields after a head's first line. A line that begins with a blank continues the one before it."""
-    lines = F.regexp_extract_all(F.regexp_replace(head, r"\r?\n[ \t]+", " "), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+def _split_at_blank_line(message: bytes) -> tuple[bytes, bytes | None]:
+    blank = _BLANK_LINE.search(message)
+    return (message[: blank.start()], message[blank.end() :]) if blank else (message, None)
 
-    def field(line: Column) -> Column:
-        name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
-        return F.struct(name.alias("name"), value.alias("value"))
 
-    return F.transform(lines, field)
+def _fields(head: str) -> list[tuple[str, str]]:
+    """The named fields after a head's first line. A line that begins with a blank continues the one before it."""
+    if "\n " in head or "\n\t" in head:
+        head = _FOLD.sub(" ", head)
+    return [(name, value.rstrip(" \t")) for name, value in _FIELD.findall(head)]
