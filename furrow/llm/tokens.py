@@ -5,12 +5,14 @@ words, and each different word needs to be encoded only once.
 """
 
 import json
+import os
 import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from furrow.llm.batches import bounds_of, from_binaries, from_lists, ranges
 
@@ -23,7 +25,11 @@ class TextEncoder:
     """Gives exactly the ids of the tokenizer's own `encode`, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. The tokenizer's threads would each keep a cache of words, which outlives the task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._works_word_by_word = _works_word_by_word(self._tokenizer)
