@@ -54,8 +54,7 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Patter
     lengths = np.array(sorted(histogram))
     # Slightly uneven demands keep the method from stalling on ties.
     demand = [histogram[length] for length in lengths] + np.random.default_rng(0).uniform(1e-5, 1e-4, len(lengths))
-    basis, shares = _greedy_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse, shares = _greedy_basis(lengths, demand, capacity)
     lower_bound = demand @ lengths / capacity
     for _ in range(_MAX_ROUNDS):
         prices = inverse.sum(axis=0)
@@ -75,18 +74,20 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Patter
     return {tuple(np.repeat(lengths, basis[row])[::-1].tolist()): float(shares[row]) for row in used}
 
 
-def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """As many patterns as lengths, and their shares: each is filled longest first, and used until a length runs out."""
-    basis, shares = np.zeros((len(lengths), len(lengths)), np.int64), np.zeros(len(lengths))
-    left, plenty = demand.copy(), dict.fromkeys(lengths.tolist(), capacity)
-    for row, column in enumerate(basis):
-        np.add.at(column, lengths.searchsorted(_longest_first(plenty, capacity)), 1)
-        own = np.flatnonzero(column)
-        scarcest = own[(left[own] / column[own]).argmin()]
-        shares[row] = left[scarcest] / column[scarcest]
-        left -= shares[row] * column
-        del plenty[lengths[scarcest]]
-    return basis, shares
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A first basis, its inverse and its shares.
+
+    At first every piece has a sequence to itself. Each pattern that comes in is filled longest first, and takes the
+    place of the length that it uses up.
+    """
+    basis, inverse, shares = np.eye(len(lengths), dtype=np.int64), np.eye(len(lengths)), demand.copy()
+    plenty = dict.fromkeys(lengths.tolist(), capacity)
+    while plenty:
+        column = np.bincount(lengths.searchsorted(_longest_first(plenty, capacity)), minlength=len(lengths))
+        used_up = _pivot(inverse, shares, column)
+        basis[used_up] = column
+        del plenty[lengths[used_up]]
+    return basis, inverse, shares
 
 
 def _best_columns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
