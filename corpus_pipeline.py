@@ -17,7 +17,6 @@ from furrow.llm.packing import pack_documents
 from furrow.llm.secret_scan import redact_secrets
 from furrow.llm.toxicity import drop_toxic
 from furrow.session import build_session
-from furrow.sources.tables import store
 from furrow.sources.workspace import output_folder
 
 
@@ -56,10 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each writes the table `<out_dir>/<name>`, which the next reads."""
+    """Apply the stages to the corpus's documents. Each writes the table `<out_dir>/<name>`, which the next reads.
+
+    An earlier run's tables are never overwritten, so give every run a new folder.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
