@@ -66,11 +66,12 @@ class _Element:
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
-    in_article: bool = False
+    in_margin: bool = False
     in_furniture: bool = False
     in_story: bool = False
     holds_main: bool = False
     holds_headline: bool = False
+    article: "_Element | None" = None
     container: "_Element | None" = None
     words: float = 0
     story_words: float = 0
@@ -100,9 +101,10 @@ def flatten_page(html: str) -> list[tuple[str, Features]]:
     parser.feed(html)
     parser.close()
     elements, blocks = parser.elements, parser.blocks
+    _count_words(elements, blocks)
     headline = _headline(blocks)
-    _mark_furniture(elements, blocks, headline)
-    if headline and headline.in_furniture and not headline.in_article:
+    _mark_furniture(elements, headline)
+    if headline and headline.in_furniture and not headline.article:
         headline = None
     story = _mark_story(elements, blocks, headline)
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
@@ -165,9 +167,10 @@ class _BlockParser(HTMLParser):
             is_furniture=tag in FURNITURE_TAGS or not is_inline and _is_named_as_furniture(attributes),
             is_unseen=parent.is_unseen or tag in UNSEEN_TAGS or is_hidden,
             in_link=parent.in_link or tag == "a" and "href" in attributes,
-            in_article=parent.in_article or tag in ("article", "main"),
+            in_margin=parent.in_margin or tag in ("aside", "footer", "nav"),
             holds_main=tag == "main",
         )
+        element.article = element if tag in ("article", "main") else parent.article
         element.container = parent.container if is_inline or tag in PROSE_TAGS else element
         self.elements.append(element)
         self._open.append(element)
@@ -188,19 +191,25 @@ def _is_named_as_furniture(attributes: dict[str, str | None]) -> bool:
     return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
 
 
+def _count_words(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Give each element the number of unlinked words in it, at any depth."""
+    for block in blocks:
+        block.holder.words += block.words * (1 - block.link_density)
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+
+
 def _headline(blocks: list[_Block]) -> _Element | None:
-    """The first top heading inside an article, or else the last of the page, as a site's name comes before it."""
-    headings = [block.holder for block in blocks if block.holder.tag == "h1"]
-    return next((heading for heading in headings if heading.in_article), headings[-1] if headings else None)
+    """The first top heading of the longest article, or else the last of the page, as a site's name comes before it."""
+    headings = [block.holder for block in blocks if block.holder.tag == "h1" and not block.holder.in_margin]
+    of_articles = (heading for heading in headings if heading.article)
+    return max(of_articles, key=lambda heading: heading.article.words, default=headings[-1] if headings else None)
 
 
-def _mark_furniture(elements: list[_Element], blocks: list[_Block], headline: _Element | None) -> None:
+def _mark_furniture(elements: list[_Element], headline: _Element | None) -> None:
     """An element that wraps the main element, or the headline with most of the text, is no furniture by any name."""
-    for block in blocks:
-        block.holder.words += block.words * (1 - block.link_density)
-        block.holder.holds_headline = block.holder is headline
     for element in reversed(elements[1:]):
-        element.parent.words += element.words
+        element.holds_headline |= element is headline
         element.parent.holds_main |= element.holds_main or element.tag == "article" and element.holds_headline
         element.parent.holds_headline |= element.holds_headline
     for element in elements[1:]:

@@ -27,6 +27,7 @@ LAYOUTS = {
         <div><p>{NOISE}</p></div></div></div><div>All rights reserved</div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul></td><td>{STORY}</td></tr><tr><td>All rights reserved</table>",
     "form around all": f"<form><div class=menu>Home</div><div>{STORY}</div><div class=footer>{NOISE}</div></form>",
+    "teaser first": f"<aside><article><h1>Elsewhere</h1><p>{NOISE * 9}</p></article></aside><article>{STORY}</article>",
     "bare": STORY,
     "interrupted": f"""<article><header><h1>The title</h1></header><p>{FIRST}<div class="advert">{NOISE}</div><p>Short.
         <form><label>Your address</label><input><button>Send</button></form><h2>More</h2><p hidden>{NOISE}</p>
