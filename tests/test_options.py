@@ -1,5 +1,6 @@
 """Jobs with other than their default settings."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -58,7 +59,10 @@ def test_models_trained_on_a_csv_keep_their_choices_and_answer_a_csv(spark, awkw
     asked = tmp_path / "asked.csv"
     asked.write_text("\n".join(["ID,Lat,Lon", *lines, "abroad,50,50", ""]))
     choices = {"features": ["b8", "ndvi"], "learners": [MinimumDistance(), NaiveBayes()]}
-    result = merged_points_submission(spark, awkward_dir, str(tmp_path), requests_csv=str(asked), **choices)
+    cells = itertools.product(range(-24, 24, 3), repeat=2)
+    exports = [(f"export {x}", (y + 0.5) / 1e4, (x + 0.5) / 1e4, (x // 8 + y // 8 + 1) % 2, "a.csv") for x, y in cells]
+    folder = write_archive(tmp_path / "in", awkward_tables() | {"extra_samples": exports})
+    result = merged_points_submission(spark, folder, str(tmp_path), requests_csv=str(asked), **choices)
     rows = {row.id: row for row in result.collect()}
     assert rows.pop("abroad").prediction is None
     assert sum(row.prediction == int(gx) // 8 % 2 for gx, row in rows.items()) >= 0.8 * len(lines)
