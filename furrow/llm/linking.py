@@ -19,9 +19,8 @@ from furrow.sources.workspace import stage
 # A block holds about so many shingles or so many sets, whichever comes first.
 BLOCK_SHINGLES = 400_000
 BLOCK_SETS = 800
-# A family of some hundreds would fit one block, but keep one task busy for long. So from this size on it is cut into
-# a number of parts that grows with the root of its size.
-_SMALLEST_CUT_FAMILY = 8
+# Smaller blocks would have to travel to more tiles. But each meets its hub only once, so there they can be small.
+_SPOKES_PER_BLOCK = 64
 
 _BLOCK = ["family", "part"]
 
@@ -52,17 +51,17 @@ def _families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared.select("key", "node"), stage(members)
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     """The `node` and `label` of each member, with its `family` and the `part` of it."""
-    weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    n_parts = F.ceil(F.greatest(F.sum(weight), F.sqrt(F.count("*") / _SMALLEST_CUT_FAMILY)))
-    counted = with_group_values(members, ["family"], n_parts=n_parts)
+    weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_sets))
+    counted = with_group_values(members, ["family"], n_parts=F.ceil(F.sum(weight)))
     return stage(counted.select("node", "label", "family", F.pmod(F.xxhash64("node"), "n_parts").alias("part")))
 
 
 def _links_to_hubs(sets: DataFrame, members: DataFrame, verifier: Verifier) -> DataFrame:
     """A link from each set `a` that is similar to its hub `b`."""
-    spokes = _in_blocks(members.where("node != hub").selectExpr("node", "size", "node AS label", "hub AS family"))
+    labelled = members.where("node != hub").selectExpr("node", "size", "node AS label", "hub AS family")
+    spokes = _in_blocks(labelled, _SPOKES_PER_BLOCK)
     hubs = spokes.selectExpr("family AS node", "family AS label", *_BLOCK).distinct()
     seats = spokes.withColumn("is_other", F.lit(False)).unionByName(hubs.withColumn("is_other", F.lit(True)))
     return _verify(sets, seats.selectExpr("*", "family AS other_family", "-1L AS other_part"), verifier, True)
@@ -73,7 +72,7 @@ def _links_between_blocks(
 ) -> DataFrame:
     # The members that are tied to their hub stand for it. The others form a family of their own, numbered below zero.
     labelled = members.selectExpr("node", "size", "IF(is_tied, hub, node) AS label", "IF(is_tied, hub, ~hub) AS family")
-    blocks = _in_blocks(labelled)
+    blocks = _in_blocks(labelled, BLOCK_SETS)
     entries = stage(postings.join(blocks, "node").select("key", *_BLOCK).distinct())
     sides = _tiles(entries).selectExpr(
         *TILE, "stack(2, false, family, part, true, other_family, other_part) AS (is_other, own_family, own_part)"
