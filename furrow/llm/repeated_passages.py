@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import from_binaries, from_lists, list_numbers, of_texts, pieces, ranges, to_lists, to_structs
+from furrow.llm.batches import from_binaries, from_lists, list_numbers, of_texts, pieces, to_lists, to_structs
 from furrow.llm.corpus import DOCUMENT, document_key
 from furrow.llm.linking import connecting_links
 from furrow.llm.minhash import Banding
@@ -113,7 +113,7 @@ def _repeats(docs: DataFrame, rules: PassageRules) -> DataFrame:
 def _repeated_excerpts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The document and first `word` of the excerpts that a document with a smaller id has too."""
     found = of_texts(partial(_excerpts, rules=rules), "text", "array<struct<excerpt bigint, word bigint>>")
-    excerpts = stage(docs.select(*document_key(), found.alias("found")).select(*DOCUMENT, F.inline("found")))
+    excerpts = stage(docs.select(*document_key(), "text").select(*DOCUMENT, F.inline(found)))
     holders = excerpts.groupBy("excerpt").agg(F.min("doc_rank").alias("first_rank"), F.count("*").alias("n_rows"))
     repeated = counted_lookup(excerpts, holders.where("n_rows > 1"), ["excerpt"])
     return repeated.where("doc_rank > first_rank").select(*DOCUMENT, "word")
@@ -134,7 +134,9 @@ def _cut(texts: pa.Array, lines: pa.Array, excerpts: pa.Array, rules: PassageRul
     words = Words.of(texts)
     is_repeated = _is_on_lines(words, texts, lines)
     offsets, bounds = from_lists(excerpts)
-    is_repeated[ranges(words.bounds[list_numbers(bounds)] + offsets, np.full(len(offsets), rules.min_words))] = True
+    begins_excerpt = np.zeros_like(is_repeated)
+    begins_excerpt[words.bounds[list_numbers(bounds)] + offsets] = True
+    is_repeated |= sliding(np.maximum, begins_excerpt[::-1], rules.min_words)[::-1]
 
     firsts, lasts = words.marked_runs(is_repeated)
     is_long = lasts - firsts + 1 >= rules.min_words
