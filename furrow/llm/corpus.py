@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
@@ -14,10 +14,17 @@ TABLE_SCHEMAS = {
 # Rows with the same `doc_id` and `text` are one document, and have the same values in these two columns.
 DOCUMENT = ["doc_rank", "text_hash"]
 _RANK_WITHOUT_ID = 2**63 - 1
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a Parquet file or a folder of them."""
+    """The table `<data_dir>/<name>.parquet`, a Parquet file or a folder of them.
+
+    Texts are long, and a batch of them is held twice, by Spark and by Python. So unless the session has a limit of
+    its own for Arrow batches, it gets a low one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
