@@ -33,6 +33,12 @@ def of_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, data_
     return F.arrow_udf(piece_by_piece, data_type)(text)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes outlive a step, and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def from_binaries(binaries: pa.Array, data_type: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The numbers whose bytes fill a column of binaries or texts, and their bounds. A null counts as empty."""
     binaries = binaries.cast(pa.large_binary()).fill_null(b"")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from furrow.functions.literals import literal, literal_table
-from furrow.llm.batches import as_binaries, from_binaries, pieces, ranges, to_lists
+from furrow.llm.batches import as_binaries, from_binaries, pieces, ranges, release_memory, to_lists
 from furrow.llm.cutting_stock import Pattern, plan_patterns
 from furrow.llm.tokens import TextEncoder
 from furrow.sources.workspace import stage
@@ -62,7 +62,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = DEFA
     ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = np.min_scalar_type(max(packing.end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    id_type = np.min_scalar_type(max(packing.end_id, Tokenizer.from_str(definition).get_vocab_size() - 1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
@@ -70,6 +70,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = DEFA
             for part in pieces(batch["text"], _TEXT_BYTES_AT_A_TIME):
                 ids, bounds = encoder.encode(batch["text"][part])
                 yield _cut_into_pieces(batch["doc_id"][part], ids.astype(id_type), bounds, packing)
+        del encoder
+        release_memory()
 
     def unpack(packed_ids: pa.Array) -> pa.Array:
         ids, bounds = from_binaries(packed_ids, id_type)
@@ -79,6 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = DEFA
     histogram = dict(loose.groupBy("length").count().collect())
     # There are at most three patterns per length, whatever the size of the corpus.
     slots = literal_table(docs.sparkSession, _slots(plan_patterns(histogram, packing.capacity), packing), _SLOT_SCHEMA)
+    release_memory()
     placed = _placed(_ranked(loose, histogram, packing.capacity), slots, packing.capacity, id_type.itemsize)
     return placed.withColumn("ids", F.arrow_udf(unpack, "array<int>")("packed_ids")).drop("packed_ids")
 

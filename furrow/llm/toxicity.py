@@ -1,14 +1,14 @@
 """Scoring documents for toxicity, and locating the offending words, with a conditional random field.
 
-The model is fitted on a bounded sample of the labelled documents. Scoring then needs no shuffle.
+One task fits the model on a bounded sample of the labelled documents. Scoring then needs no shuffle.
 """
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import of_texts
-from furrow.llm.toxicity_model import VERDICT_TYPE, ToxicityModel
+from furrow.llm.batches import of_texts, release_memory
+from furrow.llm.toxicity_model import MODEL_SCHEMA, VERDICT_TYPE, ToxicityModel
 
 THRESHOLD = 0.5
 # The training sample has at most so many documents and characters of each class.
@@ -29,7 +29,7 @@ def train_toxicity_model(
 
     The sample is drawn by a hash of the id, and takes whole texts only; very long ones come last. Labels with a null
     are ignored, and a document that is labelled both ways counts as toxic. Copies of a text count once. Without
-    examples of both classes, the model gives every text the same score, which is below one half.
+    examples of both classes, the model gives every text the same low score.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     draw = F.xxhash64("doc_id")
@@ -42,15 +42,18 @@ def train_toxicity_model(
         .agg(F.max("toxic").alias("toxic"), F.min(draw).alias("draw"))
         .withColumn("characters", F.sum(F.length("text")).over(in_turn))
         .where(F.col("characters") <= sample_characters)
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("text", "ascending")])
     )
-    is_toxic = sample["toxic"].to_numpy() == 1
     n_toxic, n_known = known.selectExpr("count_if(toxic = 1)", "count(*)").first()
-    toxic_share = (n_toxic + 0.5) / (n_known + 2)
-    if len(np.unique(is_toxic)) < 2:
-        toxic_share = min(toxic_share, THRESHOLD / 2)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, toxic_share)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("draw", "ascending"), ("text", "ascending")])
+        texts, is_toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy() == 1
+        model = ToxicityModel.fit(texts, is_toxic, n_toxic / n_known)
+        release_memory()
+        return model.as_table()
+
+    fitted = sample.groupBy(F.lit("sample").alias("sample")).applyInArrow(fit, MODEL_SCHEMA).collect()
+    return ToxicityModel.from_row(*fitted[0]) if fitted else ToxicityModel.untrained()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """From labelled texts to labelled tokens, to a tagger of toxic spans, to a score per text."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,6 +14,7 @@ from furrow.llm.batches import list_numbers, ranges, to_lists, to_structs
 from furrow.llm.crf import Chains, Crf, minimise
 from furrow.llm.words import NON_ALPHANUMERIC, Words, hash_bytes, mix
 
+MODEL_SCHEMA = "features array<bigint>, weights array<double>, bias double, cohesion double, calibration array<double>"
 VERDICT_TYPE = "score double, spans array<struct<start bigint, end bigint>>"
 
 # The blocks of non-ASCII spaces and punctuation: Latin-1, general, and East Asian.
@@ -21,6 +23,7 @@ _SHORTEST_STEM, _LONGEST_STEM = 4, 12
 # A cue is at least this many times as common in toxic texts as in others.
 _CUE_LIFT = 10
 _SMALLEST_WEIGHT = 0.01
+_UNTRAINED_LOG_ODDS = -3.0
 _CALIBRATION_PENALTY = 0.3
 
 
@@ -45,6 +48,8 @@ class ToxicityModel:
         """
         is_original = _originals(_words(texts))
         words, is_toxic = _words(texts.filter(is_original)), is_toxic[is_original]
+        if is_toxic.all() or not is_toxic.any():
+            return cls.untrained()
         hashed = _hashed_chains(words)
         numbers, features = pd.factorize(hashed.feature_numbers)
         chains = hashed._replace(feature_numbers=numbers)
@@ -54,6 +59,23 @@ class ToxicityModel:
         calibration = _calibrate(_summary(words, marginals), is_toxic, toxic_share)
         return cls(pd.Index(features[matters]), replace(tagger, weights=tagger.weights[matters]), calibration)
 
+    @classmethod
+    def untrained(cls) -> Self:
+        """A model that marks no word."""
+        return cls.from_row([], [], _UNTRAINED_LOG_ODDS, 0.0, [_UNTRAINED_LOG_ODDS, 0, 0, 0])
+
+    @classmethod
+    def from_row(
+        cls, features: Sequence[int], weights: Sequence[float], bias: float, cohesion: float, scales: Sequence[float]
+    ) -> Self:
+        """The model behind the row of `as_table`."""
+        return cls(pd.Index(features, np.int64), Crf(np.array(weights, float), bias, cohesion), np.array(scales))
+
+    def as_table(self) -> pa.Table:
+        """The model as one row of the `MODEL_SCHEMA`, to pass it on or to store it."""
+        values = self.features.to_numpy(), self.tagger.weights, self.tagger.bias, self.tagger.cohesion, self.calibration
+        return pa.table([[value] for value in values], ["features", "weights", "bias", "cohesion", "calibration"])
+
     def verdicts(self, texts: pa.Array) -> pa.Array:
         """Each text's `score`, and the `spans` of the tokens that are more likely toxic than not."""
         words = _words(texts)
@@ -124,8 +146,6 @@ def _summary(words: Words, marginals: np.ndarray) -> np.ndarray:
 def _calibrate(summary: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     """Logistic regression, with the two classes weighted as in the corpus rather than as in the sample."""
     start = np.append(math.log(toxic_share / (1 - toxic_share)), np.zeros(summary.shape[1] - 1))
-    if is_toxic.all() or not is_toxic.any():
-        return start
     weights = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean()))
 
     def loss(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
