@@ -21,6 +21,8 @@ BLOCK_SHINGLES = 400_000
 BLOCK_SETS = 800
 # Smaller blocks would have to travel to more tiles. But each meets its hub only once, so there they can be small.
 _SPOKES_PER_BLOCK = 64
+# From so many on, the sets that are similar to their hub are worth blocks of their own.
+MIN_TIED_SETS = 64
 
 _BLOCK = ["family", "part"]
 
@@ -39,7 +41,7 @@ def connecting_links(sets: DataFrame, verifier: Verifier) -> DataFrame:
     tied = members.join(spokes.selectExpr("a AS node", "true AS has_spoke"), "node", "left").selectExpr(
         *members.columns, "node = hub OR has_spoke IS NOT NULL AS is_tied"
     )
-    return spokes.unionByName(_links_between_blocks(sets, postings, tied, verifier, every_link=False))
+    return spokes.unionByName(_links_between_blocks(sets, postings, stage(tied), verifier, every_link=False))
 
 
 def _families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +72,7 @@ def _links_to_hubs(sets: DataFrame, members: DataFrame, verifier: Verifier) -> D
 def _links_between_blocks(
     sets: DataFrame, postings: DataFrame, members: DataFrame, verifier: Verifier, every_link: bool
 ) -> DataFrame:
-    # The members that are tied to their hub stand for it. The others form a family of their own, numbered below zero.
-    labelled = members.selectExpr("node", "size", "IF(is_tied, hub, node) AS label", "IF(is_tied, hub, ~hub) AS family")
-    blocks = _in_blocks(labelled, BLOCK_SETS)
+    blocks = _in_blocks(_regrouped(members), BLOCK_SETS)
     entries = stage(postings.join(blocks, "node").select("key", *_BLOCK).distinct())
     sides = _tiles(entries).selectExpr(
         *TILE, "stack(2, false, family, part, true, other_family, other_part) AS (is_other, own_family, own_part)"
@@ -81,6 +81,22 @@ def _links_between_blocks(
     return _verify(sets, sides.join(own_blocks, ["own_family", "own_part"]), verifier, every_link)
 
 
+def _regrouped(members: DataFrame) -> DataFrame:
+    """Each member's `label`, which is its hub if it `is_tied` to that, and its `family` for comparing blocks.
+
+    Many sets that are tied to one hub stay a family. All others go by their hub's own hub, numbered below zero. That
+    gathers the many small families at the edge of a large one, each of which would else need a copy of its blocks.
+    """
+    families = members.groupBy("hub").agg(F.count("*").alias("n_rows"), F.count_if("is_tied").alias("n_tied"))
+    uppers = members.selectExpr("node AS hub", "hub AS upper_hub")
+    return counted_lookup(members, families.join(uppers, "hub"), ["hub"]).selectExpr(
+        "node",
+        "size",
+        "IF(is_tied, hub, node) AS label",
+        f"IF(is_tied AND n_tied >= {MIN_TIED_SETS}, hub, ~upper_hub) AS family",
+    )
+
+
 def _tiles(entries: DataFrame) -> DataFrame:
     """The pairs of blocks that share a key. Families are paired first, so that the parts of a tied one never meet."""
     others = entries.selectExpr("key", "family AS other_family", "part AS other_part")

@@ -33,6 +33,7 @@ def awkward_texts():
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_SETS", 7)
+    monkeypatch.setattr(linking, "MIN_TIED_SETS", 5)
     monkeypatch.setattr(screening, "KEYS_IN_MEMORY", 5000)
 
 
