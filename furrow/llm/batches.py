@@ -28,7 +28,9 @@ def of_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, data_
     """A column that holds the result of `function`, which maps a piece of texts to one value each."""
 
     def piece_by_piece(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts)])
+        result = pa.concat_arrays([function(texts[piece]) for piece in pieces(texts)])
+        release_memory()
+        return result
 
     return F.arrow_udf(piece_by_piece, data_type)(text)
 
