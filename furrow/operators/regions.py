@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from furrow.functions.literals import literal, literal_table
 from furrow.functions.periods import in_season
 from furrow.operators.points import with_cell
 from furrow.operators.polygons import AreaIndex
+from furrow.parallel import shared_property
 from furrow.region import Region
 from furrow.sources.workspace import stage
 
@@ -62,7 +62,7 @@ class RegionSet:
             .selectExpr(f"explode({owners}.name) AS region", "unit_id", "rings")
         )
 
-    @cached_property
+    @shared_property
     def index(self) -> AreaIndex:
         """The regions' polygons, ready to be joined."""
         return AreaIndex(self.units(), "region")

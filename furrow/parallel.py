@@ -1,8 +1,9 @@
 """Keeping all executors busy."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,16 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+class shared_property(cached_property):
+    """A cached property for concurrent steps: the first to ask computes the value, and the others wait for it."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
+
+
 def full_parallelism(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far greater than its input suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from furrow.operators.collection import Collection
 from furrow.operators.points import with_known_target
 from furrow.operators.regions import RegionSet
 from furrow.operators.scenes import FOOTPRINT, in_collection, low_cloud, where_scenes_lie, with_scene_order
-from furrow.parallel import run_concurrently
+from furrow.parallel import run_concurrently, shared_property
 from furrow.region import Region
 from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.archive import Archive
@@ -71,7 +70,7 @@ class Study:
             raise ValueError(f"unknown regions {sorted(unknown)}; choose from {self.regions.names}")
         return replace(self, regions=self.regions.only(lambda region: region.name in names))
 
-    @cached_property
+    @shared_property
     def usable_scenes(self) -> DataFrame:
         """Each region's surface scenes with little cloud that touch it in its season.
 
@@ -80,7 +79,7 @@ class Study:
         """
         return stage(self.regions.join_scenes(clear_scenes(self.archive)))
 
-    @cached_property
+    @shared_property
     def labelled_points(self) -> DataFrame:
         """The `known_points` that lie in a region, with that region and their cell."""
         return self.place(known_points(self.archive)).where("region IS NOT NULL")
@@ -109,6 +108,6 @@ class Study:
         study = {"input": self.archive.folder, "cloud": self.archive.max_cloud_pct, "regions": list(self.regions)}
         return Progress(self.spark, folder, {**study, "fingerprint": inputs, **settings})
 
-    @cached_property
+    @shared_property
     def _where_usable_scenes_lie(self) -> Column:
         return where_scenes_lie(self.usable_scenes)

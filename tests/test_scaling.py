@@ -47,6 +47,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def scans_by(spark, awkward_dir, plan_of, monkeypatch):
+    """Counts how often a job scans a table, for its result and for everything that it stages on the way."""
+    computed, write = [], workspace._write_scratch_table
+    monkeypatch.setattr(workspace, "_write_scratch_table", lambda rows, *by: computed.append(rows) or write(rows, *by))
+
+    def count(job, table):
+        computed.append(job(spark, awkward_dir))
+        return sum(plan_of(rows).count(f"{table}.parquet") for rows in computed)
+
+    return count
+
+
 @pytest.fixture
 def largest_task_share(spark, without_broadcasts):
     """Measures how evenly rows are spread when adaptive execution neither merges nor splits partitions."""
@@ -100,11 +113,13 @@ def test_shuffled_joins_have_keys_and_give_the_same_results(spark, awkward_dir,
         features.training_matrix,
     ],
 )
-def test_the_archive_is_read_once_without_broadcasts(spark, awkward_dir, plan_of, without_broadcasts, monkeypatch, job):
-    computed, write = [], workspace._write_scratch_table
-    monkeypatch.setattr(workspace, "_write_scratch_table", lambda rows, *by: computed.append(rows) or write(rows, *by))
-    computed.append(job(spark, awkward_dir))
-    assert sum(plan_of(rows).count("pixel_obs.parquet") for rows in computed) == 1
+def test_the_archive_is_read_once_without_broadcasts(scans_by, without_broadcasts, job):
+    assert scans_by(job, "pixel_obs") == 1
+
+
+@pytest.mark.parametrize("job", [features.training_matrix, patches.raw_labeled_patches])
+def test_concurrent_steps_share_one_index_of_the_regions(scans_by, job):
+    assert scans_by(job, "admin_units") == 1
 
 
 def test_a_region_reads_only_its_own_tiles_and_cells(spark, awkward_dir, tmp_path, plan_of):
