@@ -58,10 +58,15 @@ def least_cloudy_scenes(
 
 
 def interval_calendar(
-    spark: SparkSession, data_dir: str, *, interval_days: int = INTERVAL_DAYS, gap_days: int = GAP_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_days: int = INTERVAL_DAYS,
+    gap_days: int = GAP_DAYS,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Lay out each region's intervals, with the usable scenes in each and those lost on the unused day after it."""
-    study, intervals = Study.open(spark, data_dir), Intervals(interval_days, gap_days)
+    study, intervals = Study.open(spark, data_dir, max_cloud_pct), Intervals(interval_days, gap_days)
     counts = (
         study.regions.join_scenes(clear_scenes(study.archive).drop("tile_id", "ingest_ts", "cloud_pct"))
         .withColumns({"interval_start": intervals.start_for_scene(), "is_used": intervals.covers_scene()})

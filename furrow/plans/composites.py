@@ -42,38 +42,48 @@ def approx_median_composite(spark: SparkSession, data_dir: str, *, max_cloud_pct
     return composites.median(surface_archive(Archive(spark, data_dir, max_cloud_pct)))
 
 
-def merged_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_mosaic(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Pool all regions' observations into one image, with each layer's latest unmasked value on top."""
-    return composites.mosaic(Study.open(spark, data_dir).merged_collection())
+    return composites.mosaic(Study.open(spark, data_dir, max_cloud_pct).merged_collection())
 
 
-def region_mean_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_mean_index_map(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Map each region's mean vegetation and water index over its season, clipped to the region."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     return study.regions.clip(composites.mean(study.collection().select(["ndvi", "ndwi"]), ["region"]))
 
 
 def composite_chip_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, chip_size: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    chip_size: int = 32,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Pack the maximum NDVI image into square chips for raster tools, in the table `ndvi_chips`."""
-    chips = pack_chips(_peak_ndvi(Archive(spark, data_dir)), "ndvi", chip_size)
+    chips = pack_chips(_peak_ndvi(Archive(spark, data_dir, max_cloud_pct)), "ndvi", chip_size)
     return store(chips, f"{output_folder(spark, out_dir)}/ndvi_chips")
 
 
-def neighbourhood_statistics(spark: SparkSession, data_dir: str, *, radius: int = PATCH_RADIUS) -> DataFrame:
+def neighbourhood_statistics(
+    spark: SparkSession, data_dir: str, *, radius: int = PATCH_RADIUS, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Describe the square around every cell of the maximum NDVI image. Cells without a value are left out."""
-    return window_statistics(_peak_ndvi(Archive(spark, data_dir)), "ndvi", radius)
+    return window_statistics(_peak_ndvi(Archive(spark, data_dir, max_cloud_pct)), "ndvi", radius)
 
 
-def ndvi_pyramid(spark: SparkSession, data_dir: str, *, top_level: int = 10) -> DataFrame:
+def ndvi_pyramid(
+    spark: SparkSession, data_dir: str, *, top_level: int = 10, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Resample the mean NDVI image to ever coarser levels, for maps at any zoom. Every cell weighs the same."""
-    return pyramid(composites.mean(surface_archive(Archive(spark, data_dir)).known("ndvi")), "ndvi", top_level)
+    collection = surface_archive(Archive(spark, data_dir, max_cloud_pct))
+    return pyramid(composites.mean(collection.known("ndvi")), "ndvi", top_level)
 
 
-def district_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_ndvi_series(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Track each district's mean NDVI by month. Every cell weighs the same, however often it was seen."""
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir, max_cloud_pct)
     monthly = composites.mean(_archive_by(archive, month_start=month_start("acq_ts")).known("ndvi"), ["month_start"])
     districts = AreaIndex(archive.table("admin_units"), "unit_id")
     return (

@@ -19,7 +19,7 @@ from furrow.operators.scenes import with_scene_order
 from furrow.parallel import map_concurrently, run_concurrently
 from furrow.plans.features import training_rows, with_seasonal_features
 from furrow.plans.study import Study
-from furrow.settings import MODEL_FEATURES
+from furrow.settings import MAX_CLOUD_PCT, MODEL_FEATURES
 from furrow.sources.workspace import stage
 
 MERGED = "merged"
@@ -28,9 +28,9 @@ FOREST_SIZES = (50, 250, 350)
 _SWEEP_SCHEMA = "n_trees int, n_rows bigint, n_test bigint, train_accuracy double, test_accuracy double"
 
 
-def temporal_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_transfer(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Score each region's minimum-distance rule on its own season, and without refitting on the season a year later."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     next_year = study.changed(lambda region: region.years_later(1))
     points, later_scenes = run_concurrently(spark, lambda: study.labelled_points, lambda: next_year.usable_scenes)
     shifts = {0: study.usable_scenes, 1: later_scenes}
@@ -42,9 +42,9 @@ def temporal_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cross_region_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_region_transfer(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Score each region's minimum-distance rule, and one 'merged' from all regions, on the points of every region."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     rows = stage(training_rows(study)).withColumnRenamed("region", "tested_on")
     rules = _fit(rows.selectExpr("*", f"explode(array(tested_on, '{MERGED}')) AS trained_on"), ["trained_on"])
     every_rule = F.explode(literal([*study.regions.names, MERGED], "array<string>"))
@@ -53,9 +53,11 @@ def cross_region_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*groups.columns, "n_points", "n_correct", "accuracy")
 
 
-def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_method_comparison(
+    spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Compare maximum, mean, median and mosaic composites as features, by how well a minimum-distance rule fits."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     points, scenes = study.labelled_points, with_scene_order(study.usable_scenes)
     collection = study.collection(scenes).select(MODEL_FEATURES).under(points)
     collection = collection.staged(["region", "scene_order"])
@@ -70,10 +72,16 @@ def composite_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forest_size_sweep(
-    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = FOREST_SIZES, depth: int = Forest.depth, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sizes: Sequence[int] = FOREST_SIZES,
+    depth: int = Forest.depth,
+    seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Compare random forests of several sizes on the same training and held-out points of all regions."""
-    labelled = LabelledRows.of(training_rows(Study.open(spark, data_dir)), MODEL_FEATURES, seed)
+    labelled = LabelledRows.of(training_rows(Study.open(spark, data_dir, max_cloud_pct)), MODEL_FEATURES, seed)
 
     def try_size(trees: int) -> dict[str, object]:
         forest = Forest(trees, depth, seed=seed).fit(labelled.train)

@@ -92,14 +92,18 @@ def scene_cloud_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_band_percentiles(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERCENTILES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percentiles: Sequence[int] = PERCENTILES,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Estimate percentiles of every layer per region, within 0.1% in rank, to compare regions and stretch displays."""
-    observations = Study.open(spark, data_dir).collection().distinct_observations(["region"])
+    observations = Study.open(spark, data_dir, max_cloud_pct).collection().distinct_observations(["region"])
     return approximate_percentiles(observations, LAYERS, ["region"], percentiles)
 
 
-def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_coverage(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Estimate how many different cells got a clear view in each month, and in all months up to it."""
-    pixels = surface_archive(Archive(spark, data_dir)).pixels
+    pixels = surface_archive(Archive(spark, data_dir, max_cloud_pct)).pixels
     return approximate_coverage(pixels.withColumn("month_start", month_start("acq_ts")), "month_start")

@@ -20,7 +20,7 @@ from furrow.operators.points import sample_image, with_cell
 from furrow.operators.prefilters import near_cells
 from furrow.parallel import map_concurrently, run_concurrently
 from furrow.plans.study import Study, known_points
-from furrow.settings import LAYERS, MODEL_FEATURES
+from furrow.settings import LAYERS, MAX_CLOUD_PCT, MODEL_FEATURES
 from furrow.sources.workspace import stage
 
 TREES = 250
@@ -33,24 +33,38 @@ _SELECTION_SCHEMA = (
 
 
 def merged_forest_map(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Forest.depth, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    depth: int = Forest.depth,
+    seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Map cropland everywhere with one random forest, trained on the mosaic of all regions' observations."""
-    study, forest = Study.open(spark, data_dir), Forest(trees, depth, seed=seed)
+    study, forest = Study.open(spark, data_dir, max_cloud_pct), Forest(trees, depth, seed=seed)
     return _classify_image(mosaic(study.merged_collection().select(MODEL_FEATURES)), study, forest)
 
 
-def merged_cart_map(spark: SparkSession, data_dir: str, *, depth: int | None = None, seed: int = 0) -> DataFrame:
+def merged_cart_map(
+    spark: SparkSession, data_dir: str, *, depth: int | None = None, seed: int = 0, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Map cropland everywhere with one unpruned decision tree, trained on the maximum of all regions' observations."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, Cart(depth, seed=seed))
 
 
 def merged_boosting_map(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Boosting.depth, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    depth: int = Boosting.depth,
+    seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Map cropland everywhere with gradient-boosted trees, trained on the maximum of all regions' observations."""
-    study, boosting = Study.open(spark, data_dir), Boosting(trees, depth, seed=seed)
+    study, boosting = Study.open(spark, data_dir, max_cloud_pct), Boosting(trees, depth, seed=seed)
     return _classify_image(maximum(study.collection().select(MODEL_FEATURES)), study, boosting)
 
 
@@ -62,12 +76,13 @@ def merged_accuracy_report(
     forest_depth: int = Forest.depth,
     boosting_depth: int = Boosting.depth,
     seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Score the models of the three merged maps on their training and their held-out points, to reveal overfitting.
 
     `nAP` counts the points with target A that were classified as P. There are no rows if training lacks a class.
     """
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     points = _points(study)
     collection = study.merged_collection().select(MODEL_FEATURES).under(points).staged(["scene_order"])
     images = [mosaic(collection), maximum(collection)]
@@ -87,10 +102,16 @@ def merged_accuracy_report(
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, *, trees: int = TREES, depth: int = Forest.depth, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    depth: int = Forest.depth,
+    seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Rank the seven layers of the merged mosaic by their importance in a random forest; ties go by name."""
-    labelled = _labelled_mosaic(Study.open(spark, data_dir), seed)
+    labelled = _labelled_mosaic(Study.open(spark, data_dir, max_cloud_pct), seed)
     forest = Forest(trees, depth, seed=seed).fit(labelled.train)
     importances = {} if forest is None else feature_importances(forest)
     rows = [
@@ -108,6 +129,7 @@ def backward_feature_selection(
     trees: int = TREES,
     depth: int = Forest.depth,
     seed: int = 0,
+    max_cloud_pct: float = MAX_CLOUD_PCT,
 ) -> DataFrame:
     """Narrow the seven layers down to `keep` features, by fitting a forest and dropping its least important one.
 
@@ -116,7 +138,7 @@ def backward_feature_selection(
     """
     if not 1 <= keep <= len(LAYERS):
         raise ValueError(f"between 1 and {len(LAYERS)} features can be kept, got {keep}")
-    labelled, steps = _labelled_mosaic(Study.open(spark, data_dir), seed), []
+    labelled, steps = _labelled_mosaic(Study.open(spark, data_dir, max_cloud_pct), seed), []
     while labelled.train.has_both_classes and len(labelled.features) >= keep:
         forest = Forest(trees, depth, seed=seed).fit(labelled.train)
         importances = feature_importances(forest)

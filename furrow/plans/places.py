@@ -9,6 +9,7 @@ from furrow.operators.points import sample_terrain, with_cell
 from furrow.operators.polygons import AreaIndex, dissolve
 from furrow.operators.skew import lookup, spread_join
 from furrow.plans.study import Study, requested_points, surface_archive
+from furrow.settings import MAX_CLOUD_PCT
 from furrow.sources.archive import Archive
 from furrow.sources.workspace import stage
 
@@ -35,9 +36,9 @@ def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("id", is_located().alias("is_located"), "n_regions", "region")
 
 
-def first_scene_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_scene_values(spark: SparkSession, data_dir: str, *, max_cloud_pct: float = MAX_CLOUD_PCT) -> DataFrame:
     """Look up the archive's earliest clear observation under each labelled point; all null if there is none."""
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir, max_cloud_pct)
     points = stage(with_cell(archive.table("label_points")).select("id", *CELL).distinct())
     first = first_observation(surface_archive(archive).under(points))
     return spread_join(points, first, CELL, "left").drop(*CELL)

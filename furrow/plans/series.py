@@ -1,7 +1,7 @@
 """Jobs that follow the interval composites through the season.
 
 Each builds the composites that it needs, unless `composites_dir` names the table of `region_interval_composites`, with
-its default intervals.
+its default intervals. Stored composites keep the cloud limit that they were made with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +14,29 @@ from furrow.operators.quantiles import weighted_medians
 from furrow.operators.series import carry_forward, growth_cycles, with_series
 from furrow.plans.intervals import surface_composites
 from furrow.plans.study import Study
-from furrow.settings import INDICES, LAYERS
+from furrow.settings import INDICES, LAYERS, MAX_CLOUD_PCT
 from furrow.sources.workspace import stage
 
 
-def point_index_series(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
+def point_index_series(
+    spark: SparkSession, data_dir: str, *, composites_dir: str | None = None, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Give each labelled point in a region its three index series: one value per interval, with gaps left null."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     points = study.place(study.archive.table("label_points").distinct()).where("region IS NOT NULL")
     composites = surface_composites(study, INDICES, composites_dir, points)
     series = with_series(study.regions.with_season(points), composites, INDICES, Intervals())
     return series.select("id", "region", "target", *INDICES)
 
 
-def class_signatures(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
+def class_signatures(
+    spark: SparkSession, data_dir: str, *, composites_dir: str | None = None, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Show how cropland and other land differ: each layer's mean, range and exact median under the labelled points.
 
     There is one row per region, interval, class and layer. Points that share a cell each count.
     """
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     points = study.labelled_points
     signature = ["region", "interval_start", "target", "layer"]
     composites = surface_composites(study, LAYERS, composites_dir, points)
@@ -50,14 +54,18 @@ def class_signatures(spark: SparkSession, data_dir: str, *, composites_dir: str
     )
 
 
-def ndvi_phenology(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
+def ndvi_phenology(
+    spark: SparkSession, data_dir: str, *, composites_dir: str | None = None, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Describe each cell's growth cycle over the season: peak and low NDVI, the peak's time and the fastest rise."""
-    return growth_cycles(_known_ndvi(Study.open(spark, data_dir), composites_dir), "ndvi")
+    return growth_cycles(_known_ndvi(Study.open(spark, data_dir, max_cloud_pct), composites_dir), "ndvi")
 
 
-def running_mosaic(spark: SparkSession, data_dir: str, *, composites_dir: str | None = None) -> DataFrame:
+def running_mosaic(
+    spark: SparkSession, data_dir: str, *, composites_dir: str | None = None, max_cloud_pct: float = MAX_CLOUD_PCT
+) -> DataFrame:
     """Show the NDVI mosaic as it stood after every interval, so that cloud gaps take the cell's last clear value."""
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir, max_cloud_pct)
     return carry_forward(study.regions.with_season(_known_ndvi(study, composites_dir)), "ndvi", Intervals())
 
 

@@ -3,8 +3,11 @@
 import itertools
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from inspect import signature
 
+import numpy as np
 import pytest
 
 from furrow.functions.grid import grid_at_scale
@@ -20,12 +23,19 @@ from furrow.plans.intervals import region_interval_composites
 from furrow.plans.landcover import landcover_sample_export
 from furrow.plans.mapping_run import merged_points_submission
 from furrow.plans.merged_models import merged_cart_map
+from furrow.plans.regional_models import mahalanobis_classifier
 from furrow.plans.study_sql import STUDY_SQL
+from furrow.settings import MODEL_FEATURES
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, write_archive
 from tests.test_sql_parity import STATEMENTS
 
 
+def at_cloud_limit(sql, limit):
+    assert "cloud_pct < 20" in sql
+    return sql.replace("cloud_pct < 20", f"cloud_pct < {limit}")
+
+
 @pytest.fixture(scope="module")
 def seasonal_medians(awkward_dir):
     observations = run_sql(REGION_COLLECTIONS_SQL, awkward_dir).to_pandas()
@@ -39,6 +49,34 @@ def test_the_cloud_limit_chooses_the_scenes(spark, awkward_dir):
     assert {clouds[scene_id] for (scene_id,) in scenes} == {0, 1, 3, 5, 19.99, 20}
 
 
+def test_jobs_match_their_sql_at_another_cloud_limit(spark, awkward_dir):
+    def compare(job):
+        # The strict limit leaves one region a singular covariance, which SQL cannot invert; the next test covers that.
+        limit = 50 if "determinant" in STATEMENTS[job] else 4
+        expected = run_sql(at_cloud_limit(STATEMENTS[job], limit), awkward_dir)
+        assert_same_rows(job(spark, awkward_dir, max_cloud_pct=limit), expected)
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(compare, (job for job in STATEMENTS if "max_cloud_pct" in signature(job).parameters)))
+
+
+def test_a_region_left_with_few_points_gets_distances_by_the_pseudo_inverse(spark, awkward_dir):
+    region, names, study = "east/../x", list(MODEL_FEATURES), at_cloud_limit(STUDY_SQL, 4)
+    points, cells = (
+        run_sql(f"{study} SELECT * FROM {table} WHERE region = '{region}' ORDER BY ALL", awkward_dir).to_pandas()
+        for table in ("training", "features")
+    )
+    deviations = (points[names] - points.groupby("target")[names].transform("mean")).to_numpy()
+    covariance = deviations.T @ deviations / (len(points) - 2)
+    assert np.linalg.matrix_rank(covariance) < len(names)
+    classified = mahalanobis_classifier(spark, awkward_dir, max_cloud_pct=4)
+    distances = classified.where(classified.region == region).orderBy("gx", "gy").toPandas()
+    for target, mean in points.groupby("target")[names].mean().iterrows():
+        offsets = (cells[names] - mean).to_numpy()
+        expected = (offsets @ np.linalg.pinv(covariance, 1e-11) * offsets).sum(axis=1)
+        assert distances[f"distance_{target}"].to_numpy() == pytest.approx(expected)
+
+
 def test_training_rows_come_from_the_chosen_layers_and_composite(spark, awkward_dir, seasonal_medians):
     points = run_sql(f"{STUDY_SQL} SELECT id, region, gx, gy FROM points WHERE target IN (0, 1)", awkward_dir)
     expected = points.to_pandas().join(seasonal_medians, ["region", "gx", "gy"]).dropna().sort_values("id")
