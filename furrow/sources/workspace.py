@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup_lock = threading.Lock()
+# Per session, the earlier value of the cleanup setting, once for each running function that has changed it.
+_cleanup_to_restore: dict[SparkSession, list[str]] = {}
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
@@ -91,12 +93,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Concurrent jobs share the session's setting, so only the last of them to finish puts it back."""
+    with _setup_lock:
+        running = _cleanup_to_restore.setdefault(spark, [])
+        running.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _setup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, running.pop())
+            if not running:
+                del _cleanup_to_restore[spark]
 
 
 def _write_scratch_table(
