@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.literals import literal
-from furrow.llm.url_templates import TemplateRules, learn_templates, with_templates
+from furrow.llm.url_templates import TemplateRules, with_templates
 
 DEFAULT_TEMPLATE_RULES = TemplateRules()
 
@@ -36,8 +36,8 @@ def judge_urls(
     template. Addresses of any length count whole. Ids are passed through, null or repeated. Further columns are
     ignored, and no pages give no rows.
     """
-    trees = learn_templates(labelled.select(*host_and_path(F.col("url")), "is_unwanted"), template_rules)
-    placed = with_templates(pages.select("page_id", *host_and_path(F.col("url"))), trees, template_rules)
+    labels = labelled.select(*host_and_path(F.col("url")), "is_unwanted")
+    placed = with_templates(pages.select("page_id", *host_and_path(F.col("url"))), labels, template_rules)
     by_template = F.when(F.col("purity") >= template_rules.reject_purity, "block").otherwise("allow")
     return placed.withColumn("fitting", _longest_rule(rules)).select(
         "page_id",

@@ -1,52 +1,62 @@
 """A tree of path templates for each host, learned from labelled addresses.
 
-The tree is grown level by level, for all hosts at once. Under each template, numbers and ids in the next path segment
-become placeholders, rare segments become the wildcard `*`, and branches whose shares of unwanted pages do not differ
-significantly are merged, so that they pool their evidence further down: `/{de|fr}/ads/{n}.html`.
+Under each template, numbers and ids in the next path segment become placeholders, rare segments become the wildcard
+`*`, and branches whose shares of unwanted pages do not differ significantly are merged, so that they pool their
+evidence further down: `/{de|fr}/ads/{n}.html`.
 
-A branch needs a set share of its host's labels to stay apart, so a host's tree is small however many pages it has.
+A tree may be of any size, so it is never held in one place: the shapes of the paths move down it while it grows. A
+crowded node is split by joins with its edges, one level at a time, and any other grows its whole subtree in one task.
 """
 
+import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.skew import counted_lookup
+from furrow.operators.skew import counted_lookup, with_group_values
 from furrow.sources.workspace import stage, staged_result
 
 WILDCARD = "*"
 
-_NODE_TYPE = "struct<template string, depth int, n_labelled bigint, n_unwanted bigint, prior double>"
+_NODE_TYPE = "struct<template string, depth bigint, n_labelled bigint, n_unwanted bigint, prior double>"
 _ID = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+\d)[0-9a-f-]{16,}+(?![0-9a-z])"
+# Every page carries its template's name, so a branch of more segments is named by its first, its last and their number.
+_SPELLED_SEGMENTS = 512
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """How a tree is grown and read.
 
-    A segment stays literal if it has `min_support` labelled addresses and `min_share` of its host's. Two branches
-    stay apart if the G statistic of their labels reaches `significance`; the default is the 1% level. The segment at
-    `depth` is the whole rest of the path. A template's purity is its share of unwanted pages after adding `smoothing`
-    pages that go by its siblings, and from `reject_purity` on the template is rejected.
+    A segment stays literal if it has `min_support` labelled addresses, however many its host has. Two branches stay
+    apart if their shares differ and the G statistic of their labels reaches `significance`; the default is the 1%
+    level. A template's purity is its share of unwanted pages after adding `smoothing` pages that go by its siblings,
+    and from `reject_purity` on the template is rejected.
+    The segment at `depth` is the whole rest of the path.
+
+    A node with more than `shapes_per_task` shapes of paths is spread over several tasks. That never changes the result.
     """
 
     min_support: int = 3
-    min_share: float = 0.002
     significance: float = 6.63
     depth: int = 4
     smoothing: float = 2.0
     reject_purity: float = 0.7
+    shapes_per_task: int = 20_000
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or self.smoothing <= 0 or self.min_share <= 0:
-            raise ValueError(f"the depth, the smoothing and the least share must be positive; got {self}")
+        if self.depth < 1 or self.min_support < 1 or self.smoothing <= 0:
+            raise ValueError(f"the depth, the least support and the smoothing must be positive; got {self}")
 
-    def purity(self, n_unwanted: Column, n_labelled: Column, prior: Column) -> Column:
+    def purity(self, n_unwanted: Column | int, n_labelled: Column | int, prior: Column | float) -> Column | float:
         """The smoothed share of unwanted pages."""
         return (n_unwanted + self.smoothing * prior) / (n_labelled + self.smoothing)
 
@@ -59,30 +69,22 @@ class Branch(NamedTuple):
     n_unwanted: int
 
 
-@staged_result
-def learn_templates(labelled: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Per `host` of the labelled (`host`, `path`, `is_unwanted`), its tree: the `root`, and `edges` to the other nodes.
+class _Node(NamedTuple):
+    template: str
+    depth: int
+    n_labelled: int
+    n_unwanted: int
+    prior: float
+
+
+def with_templates(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Add the deepest `template` that fits each row's `host` and `path`, and its `purity`; null on an unknown host.
 
-    An edge is named by its parent's template, a slash and a segment. A path counts once, as unwanted if any of its
+    The trees are learned from `labelled` (`host`, `path`, `is_unwanted`). A path counts once, as unwanted if any of its
     rows says so; rows without a label are ignored.
     """
-    paths = labelled.where("is_unwanted IS NOT NULL").groupBy("host", "path").agg(F.expr("max(is_unwanted) AS is_bad"))
-    shapes = paths.groupBy("host", _segments(F.col("path"), rules).alias("segments"))
-    shapes = stage(shapes.agg(F.expr("count(*) AS n_labelled"), F.expr("count_if(is_bad) AS n_unwanted")))
-    prior, depth = shapes.selectExpr("nvl(sum(n_unwanted) / sum(n_labelled), 0)", "nvl(max(size(segments)), 0)").first()
-    root = F.struct(F.lit(""), F.lit(0), F.sum("n_labelled"), F.sum("n_unwanted"), F.lit(prior)).cast(_NODE_TYPE)
-    trees = shapes.groupBy("host").agg(F.count("*").alias("n_rows"), root.alias("root"))
-    trees = stage(trees.withColumn("edges", F.create_map().cast(f"map<string, {_NODE_TYPE}>")))
-    for level in range(depth):
-        grown = trees.join(_next_edges(shapes, trees, level, rules), "host", "left")
-        trees = stage(grown.selectExpr("host", "n_rows", "root", "nvl(map_concat(edges, new_edges), edges) AS edges"))
-    return trees.drop("n_rows")
-
-
-def with_templates(rows: DataFrame, trees: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Add the deepest `template` that fits each row's `host` and `path`, and its `purity`; null on an unknown host."""
-    counted = trees.join(rows.groupBy("host").agg(F.count("*").alias("n_rows")), "host")
-    placed = counted_lookup(rows, counted, ["host"], "left").withColumn("node", _walk(_segments(F.col("path"), rules)))
+    shaped = rows.withColumn("segments", _segments(F.col("path"), rules))
+    placed = counted_lookup(shaped, _deepest_nodes(shaped, labelled, rules), ["host", "segments"], "left")
     node = F.col("node")
     purity = rules.purity(node.n_unwanted, node.n_labelled, node.prior)
     return placed.select(*rows.columns, "node.template", purity.alias("purity"))
@@ -90,13 +92,28 @@ def with_templates(rows: DataFrame, trees: DataFrame, rules: TemplateRules) -> D
 
 def merge_similar(branches: Sequence[Branch], significance: float) -> list[Branch]:
     """Order branches by their share of unwanted pages, and merge the most alike neighbours until all differ."""
-    merged = sorted(branches, key=lambda branch: (branch.n_unwanted / branch.n_labelled, branch.segments))
-    while len(merged) > 1:
-        statistic, place = min((_g_statistic(*merged[place : place + 2]), place) for place in range(len(merged) - 1))
-        if statistic >= significance:
-            break
-        merged[place : place + 2] = [_pooled(*merged[place : place + 2])]
-    return merged
+    ordered = [_pooled(list(equal)) for _, equal in groupby(sorted(branches, key=_share), key=_share)]
+    labelled = [0, *accumulate(branch.n_labelled for branch in ordered)]
+    unwanted = [0, *accumulate(branch.n_unwanted for branch in ordered)]
+    end_of = {start: start + 1 for start in range(len(ordered))}
+    start_of = {end: start for start, end in end_of.items()}
+
+    def likelihood(start: int, end: int) -> float:
+        return _log_likelihood(labelled[end] - labelled[start], unwanted[end] - unwanted[start])
+
+    def tested(border: int) -> tuple[float, int, int, int]:
+        start, end = start_of[border], end_of[border]
+        return 2 * (likelihood(start, border) + likelihood(border, end) - likelihood(start, end)), start, border, end
+
+    tests = sorted(map(tested, range(1, len(ordered))))
+    while tests and tests[0][0] < significance:
+        _, start, border, end = heapq.heappop(tests)
+        if (start_of.get(border), end_of.get(border)) == (start, end):
+            del start_of[border], end_of[border]
+            start_of[end], end_of[start] = start, end
+            for neighbour in {start, end} - {0, len(ordered)}:
+                heapq.heappush(tests, tested(neighbour))
+    return [_pooled(ordered[start:end]) for start, end in end_of.items()]
 
 
 def _segments(path: Column, rules: TemplateRules) -> Column:
@@ -104,62 +121,139 @@ def _segments(path: Column, rules: TemplateRules) -> Column:
     return F.split(F.substr(generalised, F.lit(2)), "/", rules.depth)
 
 
-def _walk(segments: Column) -> Column:
-    """The node that the segments lead to from `root` along `edges`, or the last one on their way."""
+@staged_result
+def _deepest_nodes(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Per known `host` and `segments` of `rows`: the `node` that they lead to, and in `n_rows` how many have them."""
+
+    def grow(shapes: pa.Table) -> pa.Table:
+        return _grow_subtree(shapes, rules)
 
-    def step(node: Column, numbered: Column) -> Column:
-        names = (F.concat(node.template, F.lit("/"), segment) for segment in (numbered.segment, F.lit(WILDCARD)))
-        children = F.coalesce(*(F.try_element_at("edges", name) for name in names))
-        return F.coalesce(F.when(node.depth == numbered.level, children), node)
+    columns = ["host", "segments", "n_pages", "node"]
+    is_crowded = F.col("n_shapes") > rules.shapes_per_task
+    goes_on = F.col("node_key").isNotNull() & (F.size("segments") > F.col("node.depth"))
+    levels = [_at_roots(rows, labelled, rules)]
+    while not (crowded := levels[-1].where(goes_on & is_crowded)).isEmpty():
+        levels.append(_one_level_down(crowded, rules))
+    shapes = reduce(DataFrame.unionByName, levels)
+    subtrees = shapes.where(goes_on & ~is_crowded).groupBy("node_key")
+    grown = subtrees.applyInArrow(grow, f"host string, segments array<string>, n_pages bigint, node {_NODE_TYPE}")
+    placed = grown.unionByName(shapes.where(~goes_on).select(*columns))
+    return placed.where("n_pages > 0").withColumnRenamed("n_pages", "n_rows")
 
-    levels = F.transform(segments, lambda segment, level: F.struct(segment.alias("segment"), level.alias("level")))
-    return F.aggregate(levels, F.col("root"), step)
 
+@staged_result
+def _at_roots(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The shapes (`host`, `segments`) on hosts with labels, each with the counts of its pages and labels.
+
+    A shape stands at a `node`, which has a unique `node_key` and holds `n_shapes` of them.
+    """
+    paths = labelled.where("is_unwanted IS NOT NULL").groupBy("host", "path").agg(F.expr("max(is_unwanted) AS is_bad"))
+    labels = paths.select("host", _segments(F.col("path"), rules).alias("segments"), "is_bad")
+    both = labels.unionByName(rows.select("host", "segments"), allowMissingColumns=True)
+    counts = "count_if(is_bad IS NULL) AS n_pages", "count(is_bad) AS n_labelled", "count_if(is_bad) AS n_unwanted"
+    shapes = stage(both.groupBy("host", "segments").agg(*map(F.expr, counts)))
+    (prior,) = shapes.selectExpr("nvl(try_divide(sum(n_unwanted), sum(n_labelled)), 0)").first()
+    root = F.struct(F.lit(""), F.lit(0), F.sum("n_labelled"), F.sum("n_unwanted"), F.lit(prior)).cast(_NODE_TYPE)
+    rooted = with_group_values(shapes, ["host"], node=root, n_shapes=F.count("*"))
+    return rooted.where("node.n_labelled > 0").withColumn("node_key", F.col("host"))
+
+
+@staged_result
+def _one_level_down(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Move each shape to the child that its next segment leads to. Without one it stays, and loses its `node_key`."""
+
+    def split(groups: pa.Table) -> pa.Table:
+        return _split_node(groups, rules)
 
-def _next_edges(shapes: DataFrame, trees: DataFrame, level: int, rules: TemplateRules) -> DataFrame:
-    """Per `host`, the `new_edges` from its nodes at depth `level`."""
     totals = F.sum("n_labelled").alias("n_labelled"), F.sum("n_unwanted").alias("n_unwanted")
-    is_common = F.col("n_labelled") >= F.greatest(F.lit(rules.min_support), rules.min_share * F.col("n_on_host"))
-    branch = F.struct(F.array("segment").alias("segments"), "n_labelled", "n_unwanted")
-    parent = F.col("parent")
-    name = F.expr("IF(size(segments) = 1, segments[0], '{' || array_join(segments, '|') || '}')")
-    # A branch's prior comes from its siblings alone, so that its own labels do not count again on every level.
-    prior = rules.purity(parent.n_unwanted - F.col("n_unwanted"), parent.n_labelled - F.col("n_labelled"), parent.prior)
-    node = F.struct(F.concat_ws("/", parent.template, name), F.lit(level + 1), "n_labelled", "n_unwanted", prior)
+    stepping = shapes.withColumn("segment", F.get("segments", F.col("node.depth").cast("int")))
+    supported = with_group_values(stepping, ["node_key", "segment"], support=F.sum("n_labelled"))
+    edge = F.when(F.col("support") >= rules.min_support, F.col("segment")).otherwise(WILDCARD)
+    on_edges = stage(supported.withColumn("segment", edge))
+    edges = on_edges.groupBy("node_key", "node", "segment").agg(F.count("*").alias("n_shapes"), *totals)
+    edges = stage(edges.withColumn("share", F.expr("nvl(try_divide(n_unwanted, n_labelled), -1)")))
+
+    # Edges with equal shares always merge, so only one row for each different share has to reach the node's task.
+    spelled = F.collect_list(F.when(F.col("n_edges") <= _SPELLED_SEGMENTS, F.col("segment")))
+    named = F.array_union(spelled, F.array(F.min("segment"), F.max("segment")))
+    child_type = f"child_key string, child {_NODE_TYPE}, child_shapes bigint"
+    children = (
+        with_group_values(edges, ["node_key", "share"], n_edges=F.count("*"))
+        .groupBy("node_key", "node", "share", "n_edges")
+        .agg(named.alias("segments"), F.sum("n_shapes").alias("n_rows"), *totals)
+        .groupBy("node_key")
+        .applyInArrow(split, f"node_key string, share double, n_rows bigint, {child_type}")
+    )
+    shares = edges.selectExpr("node_key", "segment", "share", "n_shapes AS n_rows")
+    with_shares = counted_lookup(on_edges, shares, ["node_key", "segment"]).drop("n_rows")
+    moved = counted_lookup(with_shares, children, ["node_key", "share"]).drop("node_key", "node", "n_shapes")
+    renamed = moved.withColumnsRenamed({"child_key": "node_key", "child": "node", "child_shapes": "n_shapes"})
+    return renamed.select(*shapes.columns)
+
+
+def _split_node(groups: pa.Table, rules: TemplateRules) -> pa.Table:
+    """The child for each of a node's groups of edges with equal shares. A group without labels keeps the node."""
+    parent, rows = _Node(**groups["node"][0].as_py()), groups.drop_columns("node").to_pylist()
+    branches = [Branch(row["segments"], row["n_labelled"], row["n_unwanted"]) for row in rows if row["n_labelled"]]
+    merged = merge_similar(branches, rules.significance)
+    number_of = {segment: number for number, branch in enumerate(merged) for segment in branch.segments}
+    numbers, n_edges, n_shapes = [number_of.get(row["segments"][0]) for row in rows], Counter(), Counter()
+    for number, row in zip(numbers, rows, strict=True):
+        n_edges[number] += row["n_edges"]
+        n_shapes[number] += row["n_rows"]
+    keys = {number: f"{rows[0]['node_key']}/{branch.segments[0]}" for number, branch in enumerate(merged)}
+    nodes = {number: _child(parent, branch, n_edges[number], rules) for number, branch in enumerate(merged)}
     return (
-        counted_lookup(shapes.where(F.size("segments") > level), trees, ["host"])
-        .withColumns({"parent": _walk(F.col("segments")), "segment": F.get("segments", level)})
-        .groupBy("host", "parent", "segment", F.col("root.n_labelled").alias("n_on_host"))
-        .agg(*totals)
-        .groupBy("host", "parent", F.when(is_common, F.col("segment")).otherwise(WILDCARD).alias("segment"))
-        .agg(*totals)
-        .groupBy("host", "parent")
-        .agg(F.collect_list(branch).alias("branches"))
-        .select("host", "parent", F.inline(_merged(F.col("branches"), rules.significance)))
-        .select("host", "parent", node.cast(_NODE_TYPE).alias("node"), F.explode("segments").alias("segment"))
-        .groupBy("host")
-        .agg(F.expr("map_from_entries(collect_list(struct(parent.template || '/' || segment, node))) AS new_edges"))
+        groups.select(["node_key", "share", "n_rows"])
+        .append_column("child_key", pa.array(map(keys.get, numbers), pa.string()))
+        .append_column("child", pa.array([nodes.get(number, parent) for number in numbers], groups["node"].type))
+        .append_column("child_shapes", pa.array([n_shapes[number] for number in numbers]))
     )
 
 
-def _merged(branches: Column, significance: float) -> Column:
-    def merge_each(families: pa.Array) -> Iterator[list[Branch]]:
-        for family in families.to_pylist():
-            yield merge_similar([Branch(**branch) for branch in family], significance)
-
-    data_type = "array<struct<segments array<string>, n_labelled bigint, n_unwanted bigint>>"
-    return F.arrow_udf(lambda families: pa.array(merge_each(families), families.type), data_type)(branches)
+def _grow_subtree(shapes: pa.Table, rules: TemplateRules) -> pa.Table:
+    """Move the shapes that stand at one node as far down as they go."""
+    rows = shapes.select(["segments", "n_labelled", "n_unwanted"]).to_pylist()
+
+    def labels_of(members: list[dict]) -> tuple[int, int]:
+        return sum(row["n_labelled"] for row in members), sum(row["n_unwanted"] for row in members)
+
+    pending = [(_Node(**shapes["node"][0].as_py()), rows)]
+    while pending:
+        node, members = pending.pop()
+        by_segment, by_edge = defaultdict(list), defaultdict(list)
+        for row in members:
+            row["node"] = node
+            if len(row["segments"]) > node.depth:
+                by_segment[row["segments"][node.depth]].append(row)
+        for segment, own in by_segment.items():
+            by_edge[segment if labels_of(own)[0] >= rules.min_support else WILDCARD] += own
+        branches = (Branch([edge], *labels_of(own)) for edge, own in by_edge.items())
+        for branch in merge_similar([branch for branch in branches if branch.n_labelled], rules.significance):
+            below = [row for edge in branch.segments for row in by_edge[edge]]
+            pending.append((_child(node, branch, len(branch.segments), rules), below))
+    nodes = pa.array([row["node"] for row in rows], shapes["node"].type)
+    return shapes.select(["host", "segments", "n_pages"]).append_column("node", nodes)
+
+
+def _child(parent: _Node, branch: Branch, n_segments: int, rules: TemplateRules) -> _Node:
+    if n_segments > _SPELLED_SEGMENTS:
+        name = f"{{{branch.segments[0]}|...{n_segments - 2} more...|{branch.segments[-1]}}}"
+    else:
+        name = branch.segments[0] if n_segments == 1 else f"{{{'|'.join(branch.segments)}}}"
+    # A branch's prior comes from its siblings alone, so that its own labels do not count again on every level.
+    prior = rules.purity(parent.n_unwanted - branch.n_unwanted, parent.n_labelled - branch.n_labelled, parent.prior)
+    return _Node(f"{parent.template}/{name}", parent.depth + 1, branch.n_labelled, branch.n_unwanted, prior)
 
 
-def _pooled(first: Branch, second: Branch) -> Branch:
-    segments = sorted(first.segments + second.segments)
-    return Branch(segments, first.n_labelled + second.n_labelled, first.n_unwanted + second.n_unwanted)
+def _share(branch: Branch) -> float:
+    return branch.n_unwanted / branch.n_labelled
 
 
-def _g_statistic(first: Branch, second: Branch) -> float:
-    return 2 * (_log_likelihood(first) + _log_likelihood(second) - _log_likelihood(_pooled(first, second)))
+def _pooled(branches: Sequence[Branch]) -> Branch:
+    segment_lists, labelled, unwanted = zip(*branches, strict=True)
+    return Branch(sorted(segment for segments in segment_lists for segment in segments), sum(labelled), sum(unwanted))
 
 
-def _log_likelihood(branch: Branch) -> float:
-    counts = branch.n_unwanted, branch.n_labelled - branch.n_unwanted
-    return sum(count * math.log(count / branch.n_labelled) for count in counts if count)
+def _log_likelihood(n_labelled: int, n_unwanted: int) -> float:
+    return sum(count * math.log(count / n_labelled) for count in (n_unwanted, n_labelled - n_unwanted) if count)

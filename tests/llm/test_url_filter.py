@@ -1,20 +1,21 @@
 """Rules and path templates. All addresses here are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
 from furrow.llm.jobs import URL_RULES, url_verdicts
 from furrow.llm.url_filter import judge_urls, seed_labels
-from furrow.llm.url_templates import Branch, merge_similar
+from furrow.llm.url_templates import Branch, TemplateRules, merge_similar
 from tests.comparison import frame, tuples
 from tests.llm.texts import prose, with_clashing_columns
 
 
-def judge(spark, urls, labelled=(), rules=URL_RULES):
+def judge(spark, urls, labelled=(), rules=URL_RULES, **options):
     pages = with_clashing_columns(frame(spark, enumerate(urls), "page_id long, url string"))
     labels = with_clashing_columns(frame(spark, labelled, "url string, is_unwanted boolean"))
-    return judge_urls(pages, labels, rules).orderBy("page_id").collect()
+    return judge_urls(pages, labels, rules, TemplateRules(**options)).orderBy("page_id").collect()
 
 
 def site(seed, n_pages):
@@ -55,6 +56,23 @@ def test_templates_carry_noisy_labels_over_to_unseen_pages(spark, without_broadc
     assert unknown[-3:] == ("allow", None, None)
 
 
+@pytest.mark.parametrize("options", [{}, {"shapes_per_task": 1000}], ids=["in one task", "by joins"])
+def test_a_small_unwanted_section_of_a_large_host_is_blocked(spark, options):
+    sections = ["casino", *map("".join, product("klmnopqrst", repeat=3))]
+    labelled = [(f"http://big.test/{name}/{number}", name == "casino") for name in sections for number in range(8)]
+    casino, *others = judge(spark, [f"http://big.test/{name}/99" for name in sections], labelled, {}, **options)
+    assert (casino.verdict, casino.template) == ("block", "/casino/{n}")
+    assert [(row.verdict, row.template) for row in others] == [("allow", "/{kkk|...998 more...|ttt}/{n}")] * 1000
+
+
+def test_spreading_a_node_over_tasks_does_not_change_the_result(spark, without_broadcasts):
+    rng = random.Random(1)
+    labelled = [(url, is_unwanted != (rng.random() < 0.2)) for url, is_unwanted in site("training", 900)]
+    labelled += [("https://site.test/de", True), ("https://small.test/a", False)]
+    urls = [*dict(site("held out", 200)), *dict(labelled), "https://site.test/unseen/ads", "https://site.test/de/x/1"]
+    assert judge(spark, urls, labelled, {}, shapes_per_task=60) == judge(spark, urls, labelled, {})
+
+
 def test_only_branches_that_do_not_differ_significantly_are_merged():
     branches = [Branch(["a"], 100, 10), Branch(["b"], 100, 50), Branch(["c"], 100, 13), Branch(["d"], 2, 2)]
     assert merge_similar(branches, 6.63) == [Branch(["a", "c"], 200, 23), Branch(["b", "d"], 102, 52)]
