@@ -3,8 +3,9 @@
 Paragraphs are lines. Those whose MinHash bands collide are joined, their exact Jaccard index is verified, and of each
 connected component of similar paragraphs only the first stays.
 
-A passage that was pasted into the middle of a longer paragraph does not make two paragraphs similar. For those, texts
-also offer overlapping excerpts, which begin at places that their content decides, and are matched word for word.
+A passage that was pasted into the middle of a longer paragraph does not make two paragraphs similar. For those, the
+excerpts of `min_words` words from each word on are matched word for word. An excerpt's anchor is the one of its n-grams
+with the lowest hash. Equal excerpts have equal anchors, so only those whose anchor comes twice need to be compared.
 """
 
 from dataclasses import dataclass
@@ -15,18 +16,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import from_binaries, from_lists, list_numbers, of_texts, pieces, to_lists, to_structs
+from furrow.llm.batches import (
+    from_binaries,
+    from_lists,
+    list_numbers,
+    of_texts,
+    pieces,
+    release_memory,
+    run_starts,
+    to_lists,
+    to_structs,
+)
 from furrow.llm.corpus import DOCUMENT, document_key
 from furrow.llm.linking import connecting_links
 from furrow.llm.minhash import Banding
 from furrow.llm.near_duplicates import Similarity, candidate_sets, different_texts, text_id, with_groups
 from furrow.llm.verification import Verifier
 from furrow.llm.words import Words, sliding
+from furrow.operators.prefilters import prefilter
 from furrow.operators.sizes import as_join_side
 from furrow.operators.skew import counted_lookup
 from furrow.sources.workspace import stage, staged_result
 
 _CUT_TYPE = "text string, n_words bigint, n_removed_words bigint, removed array<struct<start bigint, end bigint>>"
+_RUNS_TYPE = "array<struct<anchor bigint, content bigint, word bigint, n_excerpts bigint>>"
 
 
 @dataclass(frozen=True)
@@ -35,24 +48,28 @@ class PassageRules:
 
     The bands are tuned so that paragraphs right at the threshold of `similarity` collide with a chance of `recall`;
     more similar ones do so more surely, and exact copies always. Nothing shorter than `min_words` consecutive words is
-    cut, so headings and stock phrases stay. A word-for-word repeat of `sure_words` or more is always found.
+    cut, so headings and stock phrases stay. A word-for-word repeat of that length or more is always found.
     """
 
     similarity: Similarity = Similarity()
     recall: float = 0.995
     max_hashes: int = 96
     min_words: int = 40
-    sure_words: int = 50
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_words <= self.sure_words:
-            raise ValueError(f"min_words must lie between 1 and sure_words, got {self}")
+        if self.min_words < 1:
+            raise ValueError(f"min_words must be positive, got {self}")
 
     @property
     def banding(self) -> Banding:
         """The bands that reach the recall."""
         return Banding.tuned(self.similarity.threshold, self.recall, self.max_hashes)
 
+    @property
+    def anchor_words(self) -> int:
+        """The length of an anchor. It decides how much work the search is, but not what is found."""
+        return self.min_words - self.min_words // 4
+
 
 DEFAULT_RULES = PassageRules()
 
@@ -61,8 +78,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULE
     """Cut the repeated passages out of documents (`doc_id`, `text`). The one with the smallest id keeps a passage.
 
     There is one row per input row, with `doc_id`, the remaining `text`, `n_words` before the cut, `n_removed_words`,
-    and `removed`, the spans of the old text in code points. The white space after a span goes with it. Up to
-    `sure_words` - `min_words` words may remain at each end of a passage that lay inside a longer paragraph.
+    and `removed`, the spans of the old text in code points. The white space after a span goes with it. A
+    word-for-word repeat is cut from its first word to its last, also inside a longer paragraph.
 
     A null text stays null, and a text without repeats stays exactly as it is. Texts of any length count whole.
     Repeated rows are one document and get equal results. A null id comes after all others; rows that share an id are
@@ -111,23 +128,74 @@ def _repeats(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _repeated_excerpts(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """The document and first `word` of the excerpts that a document with a smaller id has too."""
-    found = of_texts(partial(_excerpts, rules=rules), "text", "array<struct<excerpt bigint, word bigint>>")
-    excerpts = stage(docs.select(*document_key(), "text").select(*DOCUMENT, F.inline(found)))
-    holders = excerpts.groupBy("excerpt").agg(F.min("doc_rank").alias("first_rank"), F.count("*").alias("n_rows"))
-    repeated = counted_lookup(excerpts, holders.where("n_rows > 1"), ["excerpt"])
-    return repeated.where("doc_rank > first_rank").select(*DOCUMENT, "word")
-
-
-def _excerpts(texts: pa.Array, rules: PassageRules) -> pa.Array:
-    """Of every stretch of `sure_words`, the run of `min_words` with the lowest hash."""
-    words, width = Words.of(texts), rules.sure_words - rules.min_words + 1
-    hashes = words.ngrams(rules.min_words)
-    lowest = sliding(np.minimum, hashes, width)
-    lowest[words.words_left() < rules.sure_words] = np.iinfo(np.int64).min
-    chosen = np.flatnonzero(hashes == sliding(np.maximum, lowest[::-1], width)[::-1])
-    bounds = chosen.searchsorted(words.bounds)
-    return to_lists(to_structs(excerpt=hashes[chosen], word=chosen - words.bounds[list_numbers(bounds)]), bounds)
+    """The document and first `word` of excerpts that cover all those which a document with a smaller id has too."""
+    runs = _comparable_runs(docs, rules)
+    holders = runs.groupBy("content").agg(F.min("doc_rank").alias("first_rank"), F.count("*").alias("n_rows"))
+    repeated = counted_lookup(runs, holders.where("n_rows > 1"), ["content"]).where("doc_rank > first_rank")
+    # A run is short enough for its first and its last excerpt to cover it.
+    return repeated.selectExpr(*DOCUMENT, "explode(array_distinct(array(word, word + n_excerpts - 1))) AS word")
+
+
+@staged_result
+def _comparable_runs(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The excerpts that may be repeated, in runs of `n_excerpts` from a `word` on, with a hash of their `content`.
+
+    Two of these runs are either equal or have no excerpt in common. That is so where all runs of an anchor are equal,
+    as inside a copied passage; the others are taken apart into single excerpts.
+    """
+
+    def hashed(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        result = pa.concat_arrays([_excerpts(texts[piece], firsts[piece], rules) for piece in pieces(texts)])
+        release_memory()
+        return result
+
+    runs = _runs_with_shared_anchors(docs, rules)
+    firsts = F.expr("flatten(collect_set(sequence(word, word + n_excerpts - 1))) AS firsts")
+    wanted = stage(runs.where("NOT all_equal").groupBy(*DOCUMENT).agg(firsts))
+    texts = prefilter(docs.select(*document_key(), "text"), wanted, DOCUMENT).join(as_join_side(wanted), DOCUMENT)
+    found = F.arrow_udf(hashed, "array<struct<content bigint, word bigint>>")("text", "firsts")
+    singles = texts.select(*DOCUMENT, F.inline(found)).withColumn("n_excerpts", F.lit(1))
+    return runs.where("all_equal").drop("all_equal").unionByName(singles)
+
+
+@staged_result
+def _runs_with_shared_anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The runs of excerpts whose anchor comes more than once, and whether that anchor's runs are `all_equal`."""
+    found = of_texts(partial(_anchored_runs, rules=rules), "text", _RUNS_TYPE)
+    runs = stage(docs.select(*document_key(), "text").select(*DOCUMENT, F.inline(found)))
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n_rows"))
+    candidates = stage(prefilter(runs, anchors.where("n_rows > 1"), ["anchor"]))
+    all_equal = F.expr("min(content) = max(content) AS all_equal")
+    shared = candidates.groupBy("anchor").agg(all_equal, F.count("*").alias("n_rows")).where("n_rows > 1")
+    return counted_lookup(candidates, shared, ["anchor"]).drop("anchor", "n_rows")
+
+
+def _anchored_runs(texts: pa.Array, rules: PassageRules) -> pa.Array:
+    """All excerpts of each text, in runs that have their anchor in the same place. Of equal hashes the first counts."""
+    words = Words.of(texts)
+    hashes = words.ngrams(rules.anchor_words)
+    anchors = sliding(np.minimum, hashes, rules.min_words - rules.anchor_words + 1)
+    is_excerpt = words.words_left() >= rules.min_words
+    begins_run = run_starts(anchors)
+    begins_run[1:] |= ((hashes == anchors) | ~is_excerpt)[:-1]
+    excerpts = np.flatnonzero(is_excerpt)
+    starts = np.flatnonzero(begins_run[excerpts])
+    firsts, counts = excerpts[starts], np.diff(starts, append=len(excerpts))
+    bounds = firsts.searchsorted(words.bounds)
+    runs = to_structs(
+        anchor=anchors[firsts],
+        content=words.hash_runs(firsts, counts + rules.min_words - 1),
+        word=firsts - words.bounds[list_numbers(bounds)],
+        n_excerpts=counts,
+    )
+    return to_lists(runs, bounds)
+
+
+def _excerpts(texts: pa.Array, firsts: pa.Array, rules: PassageRules) -> pa.Array:
+    """The excerpts that begin at the listed words of each text."""
+    words, (offsets, bounds) = Words.of(texts), from_lists(firsts)
+    hashes = words.hash_runs(words.bounds[list_numbers(bounds)] + offsets, rules.min_words)
+    return to_lists(to_structs(content=hashes, word=offsets), bounds)
 
 
 def _cut(texts: pa.Array, lines: pa.Array, excerpts: pa.Array, rules: PassageRules) -> pa.Array:

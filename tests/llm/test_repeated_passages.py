@@ -78,5 +78,15 @@ def test_a_passage_inside_a_very_long_paragraph_is_cut(cut):
     assert texts[5][start:end] in line("inner", 50) and rows[5].n_removed_words >= 40
 
 
+def test_repeats_of_the_least_length_or_more_are_cut_from_end_to_end(spark):
+    lengths = range(38, 71)
+    firsts = [(n, f"{line(f'a{n}', 90)} {line(n, n)} {line(f'b{n}', 90)}") for n in lengths]
+    copies = [(100 + n, f"{line(f'c{n}', 90)} {line(n, n)} {line(f'd{n}', 90)}") for n in lengths]
+    expected = {doc_id: (text, 0) for doc_id, text in firsts + copies}
+    expected |= {100 + n: (f"{line(f'c{n}', 90)} {line(f'd{n}', 90)}", n) for n in lengths if n >= 40}
+    rows = remove_repeated_passages(documents(spark, firsts + copies)).collect()
+    assert {row.doc_id: (row.text, row.n_removed_words) for row in rows} == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
