@@ -4,8 +4,9 @@ Under each template, numbers and ids in the next path segment become placeholder
 `*`, and branches whose shares of unwanted pages do not differ significantly are merged, so that they pool their
 evidence further down: `/{de|fr}/ads/{n}.html`.
 
-A tree may be of any size, so it is never held in one place: the shapes of the paths move down it while it grows. A
-crowded node is split by joins with its edges, one level at a time, and any other grows its whole subtree in one task.
+A tree is as deep as its labelled paths and may be of any size, so it is never held in one place: the shapes of the
+paths move down it while it grows. A crowded node is split by joins with its edges, one level at a time, and any other
+grows its whole subtree in one task.
 """
 
 import heapq
@@ -40,21 +41,19 @@ class TemplateRules:
     apart if their shares differ and the G statistic of their labels reaches `significance`; the default is the 1%
     level. A template's purity is its share of unwanted pages after adding `smoothing` pages that go by its siblings,
     and from `reject_purity` on the template is rejected.
-    The segment at `depth` is the whole rest of the path.
 
     A node with more than `shapes_per_task` shapes of paths is spread over several tasks. That never changes the result.
     """
 
     min_support: int = 3
     significance: float = 6.63
-    depth: int = 4
     smoothing: float = 2.0
     reject_purity: float = 0.7
     shapes_per_task: int = 20_000
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or self.min_support < 1 or self.smoothing <= 0:
-            raise ValueError(f"the depth, the least support and the smoothing must be positive; got {self}")
+        if self.min_support < 1 or self.smoothing <= 0:
+            raise ValueError(f"the least support and the smoothing must be positive; got {self}")
 
     def purity(self, n_unwanted: Column | int, n_labelled: Column | int, prior: Column | float) -> Column | float:
         """The smoothed share of unwanted pages."""
@@ -83,7 +82,7 @@ def with_templates(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -
     The trees are learned from `labelled` (`host`, `path`, `is_unwanted`). A path counts once, as unwanted if any of its
     rows says so; rows without a label are ignored.
     """
-    shaped = rows.withColumn("segments", _segments(F.col("path"), rules))
+    shaped = rows.withColumn("segments", _segments(F.col("path")))
     placed = counted_lookup(shaped, _deepest_nodes(shaped, labelled, rules), ["host", "segments"], "left")
     node = F.col("node")
     purity = rules.purity(node.n_unwanted, node.n_labelled, node.prior)
@@ -116,9 +115,9 @@ def merge_similar(branches: Sequence[Branch], significance: float) -> list[Branc
     return [_pooled(ordered[start:end]) for start, end in end_of.items()]
 
 
-def _segments(path: Column, rules: TemplateRules) -> Column:
+def _segments(path: Column) -> Column:
     generalised = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), r"\d+", "{n}")
-    return F.split(F.substr(generalised, F.lit(2)), "/", rules.depth)
+    return F.split(F.substr(generalised, F.lit(2)), "/")
 
 
 @staged_result
@@ -131,7 +130,7 @@ def _deepest_nodes(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -
     columns = ["host", "segments", "n_pages", "node"]
     is_crowded = F.col("n_shapes") > rules.shapes_per_task
     goes_on = F.col("node_key").isNotNull() & (F.size("segments") > F.col("node.depth"))
-    levels = [_at_roots(rows, labelled, rules)]
+    levels = [_at_roots(rows, labelled)]
     while not (crowded := levels[-1].where(goes_on & is_crowded)).isEmpty():
         levels.append(_one_level_down(crowded, rules))
     shapes = reduce(DataFrame.unionByName, levels)
@@ -142,13 +141,13 @@ def _deepest_nodes(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -
 
 
 @staged_result
-def _at_roots(rows: DataFrame, labelled: DataFrame, rules: TemplateRules) -> DataFrame:
+def _at_roots(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """The shapes (`host`, `segments`) on hosts with labels, each with the counts of its pages and labels.
 
     A shape stands at a `node`, which has a unique `node_key` and holds `n_shapes` of them.
     """
     paths = labelled.where("is_unwanted IS NOT NULL").groupBy("host", "path").agg(F.expr("max(is_unwanted) AS is_bad"))
-    labels = paths.select("host", _segments(F.col("path"), rules).alias("segments"), "is_bad")
+    labels = paths.select("host", _segments(F.col("path")).alias("segments"), "is_bad")
     both = labels.unionByName(rows.select("host", "segments"), allowMissingColumns=True)
     counts = "count_if(is_bad IS NULL) AS n_pages", "count(is_bad) AS n_labelled", "count_if(is_bad) AS n_unwanted"
     shapes = stage(both.groupBy("host", "segments").agg(*map(F.expr, counts)))

@@ -73,6 +73,15 @@ def test_spreading_a_node_over_tasks_does_not_change_the_result(spark, without_b
     assert judge(spark, urls, labelled, {}, shapes_per_task=60) == judge(spark, urls, labelled, {})
 
 
+def test_sections_are_told_apart_at_any_depth(spark):
+    stems = ["http://a.test/en/site/blog", "http://b.test" + "/x" * 5000]
+    sections = {f"{stem}/{name}": name == "ads" for stem in stems for name in ("ads", "news")}
+    labelled = [(f"{section}/{slug}", label) for section, label in sections.items() for slug in prose(section, 20)]
+    rows = judge(spark, [f"{section}/unseen" for section in sections], labelled, {})
+    assert [row.verdict == "block" for row in rows] == list(sections.values())
+    assert [f"http://{row.host}{row.template}" for row in rows] == [f"{section}/*" for section in sections]
+
+
 def test_only_branches_that_do_not_differ_significantly_are_merged():
     branches = [Branch(["a"], 100, 10), Branch(["b"], 100, 50), Branch(["c"], 100, 13), Branch(["d"], 2, 2)]
     assert merge_similar(branches, 6.63) == [Branch(["a", "c"], 200, 23), Branch(["b", "d"], 102, 52)]
