@@ -1,4 +1,4 @@
-"""Cutting passages out of documents where an earlier document, or an earlier paragraph, already has them.
+"""Cutting passages out of documents where an earlier document, or an earlier part of the same one, already has them.
 
 Paragraphs are lines. Those whose MinHash bands collide are joined, their exact Jaccard index is verified, and of each
 connected component of similar paragraphs only the first stays.
@@ -79,12 +79,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULE
 
     There is one row per input row, with `doc_id`, the remaining `text`, `n_words` before the cut, `n_removed_words`,
     and `removed`, the spans of the old text in code points. The white space after a span goes with it. A
-    word-for-word repeat is cut from its first word to its last, also inside a longer paragraph.
+    word-for-word repeat is cut from its first word to its last, also inside a longer paragraph. Within one document, an
+    excerpt is cut wherever it comes again without overlapping its first occurrence.
 
     A null text stays null, and a text without repeats stays exactly as it is. Texts of any length count whole.
     Repeated rows are one document and get equal results. A null id comes after all others; rows that share an id are
-    ordered by a hash of their text and lose only whole paragraphs to each other. Further columns are ignored, and no
-    rows give no rows.
+    ordered by a hash of their text. Further columns are ignored, and no rows give no rows.
     """
 
     def cut(texts: pa.Array, lines: pa.Array, excerpts: pa.Array) -> pa.Array:
@@ -128,10 +128,11 @@ def _repeats(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _repeated_excerpts(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """The document and first `word` of excerpts that cover all those which a document with a smaller id has too."""
+    """The document and first `word` of excerpts that cover all those which begin after their first occurrence ends."""
     runs = _comparable_runs(docs, rules)
-    holders = runs.groupBy("content").agg(F.min("doc_rank").alias("first_rank"), F.count("*").alias("n_rows"))
-    repeated = counted_lookup(runs, holders.where("n_rows > 1"), ["content"]).where("doc_rank > first_rank")
+    start, end = F.struct(*DOCUMENT, "word"), F.struct(*DOCUMENT, (F.col("word") + rules.min_words).alias("word"))
+    holders = runs.groupBy("content").agg(F.min(end).alias("first_end"), F.count("*").alias("n_rows"))
+    repeated = counted_lookup(runs, holders.where("n_rows > 1"), ["content"]).where(start >= F.col("first_end"))
     # A run is short enough for its first and its last excerpt to cover it.
     return repeated.selectExpr(*DOCUMENT, "explode(array_distinct(array(word, word + n_excerpts - 1))) AS word")
 

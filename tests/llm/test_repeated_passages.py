@@ -88,5 +88,15 @@ def test_repeats_of_the_least_length_or_more_are_cut_from_end_to_end(spark):
     assert {row.doc_id: (row.text, row.n_removed_words) for row in rows} == expected
 
 
+def test_a_repeat_within_one_document_is_cut_unless_it_overlaps_its_first_occurrence(spark):
+    once = f"{line(1, 30)} {line('twice', 55)} {line(2, 30)}"
+    # The runs of a few words over and over are junk that is made up for the test.
+    long_run, short_run = (" ".join([line(seed, 4)] * times) for seed, times in [("long", 500), ("short", 19)])
+    texts = [(0, f"{once} {line('twice', 55)} {line(3, 30)}"), (1, long_run), (2, short_run)]
+    rows = remove_repeated_passages(documents(spark, texts * 2)).select("doc_id", "text", "n_removed_words")
+    expected = [(0, f"{once} {line(3, 30)}", 55), (1, " ".join(long_run.split()[:40]), 1960), (2, short_run, 0)]
+    assert sorted(map(tuple, rows.collect())) == sorted(expected * 2)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
