@@ -31,3 +31,7 @@ def test_a_heap_of_copies_shrinks_before_the_shuffle(spark):
 def test_regional_collections_hold_no_file_split_in_a_hash_table(spark, awkward_dir, capsys, monkeypatch):
     monkeypatch.setattr(imagery, "store", lambda rows, *_: rows)
     assert step_before_the_pixel_shuffle(imagery.region_collections(spark, awkward_dir), capsys) == "MapInArrow"
+
+
+def test_percentiles_hold_no_file_split_in_a_hash_table(spark, awkward_dir, capsys):
+    assert step_before_the_pixel_shuffle(imagery.approx_band_percentiles(spark, awkward_dir), capsys) == "MapInArrow"
