@@ -35,3 +35,7 @@ def test_regional_collections_hold_no_file_split_in_a_hash_table(spark, awkward_
 
 def test_percentiles_hold_no_file_split_in_a_hash_table(spark, awkward_dir, capsys):
     assert step_before_the_pixel_shuffle(imagery.approx_band_percentiles(spark, awkward_dir), capsys) == "MapInArrow"
+
+
+def test_spectral_indices_hold_no_file_split_in_a_hash_table(spark, awkward_dir, capsys):
+    assert step_before_the_pixel_shuffle(imagery.spectral_indices(spark, awkward_dir), capsys) == "MapInArrow"
