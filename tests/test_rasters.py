@@ -104,3 +104,10 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     links = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1000, 1200)), (7000, 7000), (9, 5), (5, 9)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 2000]]
     assert tuples(component_roots(frame(spark, links, "a long, b long"))) == expected
+
+
+def test_overlapping_patches_come_out_one_after_the_other(spark):
+    points = spark.range(50).selectExpr("id", "'here' AS region", "id * 7 % 50 AS gx", "0L AS gy")
+    cells = spark.range(50).selectExpr("'here' AS region", "id AS gx", "0L AS gy", "0.5D AS a")
+    patches = with_patches(points, cells, ["a"], radius=1)
+    assert [row.gx for row in patches.collect()] == list(range(50))
