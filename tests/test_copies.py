@@ -16,6 +16,12 @@ def step_before_the_pixel_shuffle(rows, capsys):
     return re.search(r"Exchange hashpartitioning\([^\n]*\bgx#.*\n\W*(\w+)", capsys.readouterr().out)[1]
 
 
+def streams_pixels_past_the_scenes(rows, capsys):
+    rows.explain()
+    plan = capsys.readouterr().out
+    return bool(re.search(r"ShuffledHashJoin \[scene_id.*BuildRight", plan)) and "Sort [scene_id" not in plan
+
+
 def test_larger_files_get_more_tasks(spark, tmp_path, monkeypatch):
     rows = store(spark.range(5000), str(tmp_path / "a b%"))
     monkeypatch.setattr(copies, "STORED_BYTES_PER_TASK", stored_bytes(rows) // 20)
@@ -39,3 +45,7 @@ def test_percentiles_hold_no_file_split_in_a_hash_table(spark, awkward_dir, caps
 
 def test_spectral_indices_hold_no_file_split_in_a_hash_table(spark, awkward_dir, capsys):
     assert step_before_the_pixel_shuffle(imagery.spectral_indices(spark, awkward_dir), capsys) == "MapInArrow"
+
+
+def test_percentiles_sort_no_pixels_to_join_a_large_catalog(spark, awkward_dir, capsys, without_broadcasts):
+    assert streams_pixels_past_the_scenes(imagery.approx_band_percentiles(spark, awkward_dir), capsys)
