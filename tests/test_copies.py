@@ -4,7 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from furrow.operators import copies
+from furrow.operators import copies, sizes
+from furrow.operators.collection import Collection
 from furrow.plans import imagery
 from furrow.sources.files import stored_bytes
 from furrow.sources.tables import store
@@ -49,3 +50,17 @@ def test_spectral_indices_hold_no_file_split_in_a_hash_table(spark, awkward_dir,
 
 def test_percentiles_sort_no_pixels_to_join_a_large_catalog(spark, awkward_dir, capsys, without_broadcasts):
     assert streams_pixels_past_the_scenes(imagery.approx_band_percentiles(spark, awkward_dir), capsys)
+
+
+def test_spectral_indices_sort_no_pixels_to_join_a_large_catalog(spark, awkward_dir, capsys, without_broadcasts):
+    assert streams_pixels_past_the_scenes(imagery.spectral_indices(spark, awkward_dir), capsys)
+
+
+def test_a_larger_catalog_is_joined_by_more_tasks(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(sizes, "HASHED_BYTES_PER_TASK", 10_000)
+    pixels = spark.range(3000).selectExpr("id % 1500 AS scene_id", "id div 1500 AS gx", "id % 3 AS gy", "0 AS qa60")
+    footprint = ["0D AS west", "0D AS south", "0.001D AS east", "0.001D AS north"]
+    scenes = spark.range(1000).selectExpr("id AS scene_id", *footprint)
+    joined = Collection.surface(pixels, scenes).pixels
+    assert joined.select(F.spark_partition_id()).distinct().count() >= 20
+    assert tuples(joined.select(*pixels.columns)) == tuples(pixels.where("scene_id < 1000"))
